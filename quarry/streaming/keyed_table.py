@@ -1,0 +1,75 @@
+"""A table with one row per key, updated batch by batch with exactly-once effect.
+
+Each merged batch writes a complete new version of the table under ``<root>/v=<batch id>``,
+committed by Spark's ``_SUCCESS`` marker. A merge reads the newest committed version older than the
+batch, so replaying a batch after a failure (as Structured Streaming does for the last batch it
+did not commit) rewrites the same version from the same inputs instead of applying it twice.
+Readers always see a committed version.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from quarry.session import list_subdirs, path_exists
+
+_PREFIX = "v="
+
+
+class KeyedTable:
+    """One row per ``keys`` value; ``values`` are added to (``mode="add"``) or replaced by
+    (``mode="replace"``) each batch's rows. Key columns compare null-safely."""
+
+    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], values: Sequence[str], schema: StructType):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.keys = list(keys)
+        self.values = list(values)
+        self.schema = schema
+
+    def _path(self, version: int) -> str:
+        return f"{self.root}/{_PREFIX}{version:020d}"
+
+    def versions(self) -> list[int]:
+        out = []
+        for name in list_subdirs(self.spark, self.root):
+            if name.startswith(_PREFIX) and path_exists(self.spark, f"{self.root}/{name}/_SUCCESS"):
+                out.append(int(name[len(_PREFIX):]))
+        return sorted(out)
+
+    def _read_version(self, version: int | None) -> DataFrame:
+        if version is None:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(self._path(version))
+
+    def read(self) -> DataFrame:
+        """The newest committed version (empty before the first merge)."""
+        versions = self.versions()
+        return self._read_version(versions[-1] if versions else None)
+
+    def merge(self, batch: DataFrame, batch_id: int, mode: str = "add") -> None:
+        """Merge one batch (at most one row per key) and commit it as version ``batch_id``."""
+        older = [v for v in self.versions() if v < batch_id]
+        current = self._read_version(older[-1] if older else None)
+        old = current.select(*[F.col(c).alias(f"_o_{c}") for c in current.columns])
+        new = batch.select(*[F.col(c).alias(f"_n_{c}") for c in self.keys + self.values], F.lit(True).alias("_in_batch"))
+        cond = reduce(lambda a, b: a & b, [F.col(f"_o_{k}").eqNullSafe(F.col(f"_n_{k}")) for k in self.keys])
+        joined = old.join(new, cond, "full")
+        in_batch = F.coalesce(F.col("_in_batch"), F.lit(False))
+        out = []
+        for f in self.schema.fields:
+            c = f.name
+            if c in self.keys:
+                out.append(F.when(in_batch, F.col(f"_n_{c}")).otherwise(F.col(f"_o_{c}")).cast(f.dataType).alias(c))
+            elif c in self.values and mode == "add":
+                out.append((F.coalesce(F.col(f"_o_{c}"), F.lit(0)) + F.coalesce(F.col(f"_n_{c}"), F.lit(0))).cast(f.dataType).alias(c))
+            elif c in self.values:
+                out.append(F.when(in_batch, F.col(f"_n_{c}")).otherwise(F.col(f"_o_{c}")).cast(f.dataType).alias(c))
+            else:
+                out.append(F.col(f"_o_{c}").cast(f.dataType).alias(c))
+        joined.select(*out).write.mode("overwrite").parquet(self._path(batch_id))
