@@ -22,6 +22,9 @@ from quarry.session import default_parallelism
 
 MAX_DICTIONARY_PASS = 500_000
 
+# First pass bound for the nearest-word search.
+NEAR_DISTANCE = 2
+
 
 def _dictionary_chunks(dictionary: DataFrame, max_words: int) -> list[DataFrame]:
     words = word_set(dictionary)
@@ -75,12 +78,27 @@ def nearest_word(words: DataFrame, dictionary: DataFrame, word: str = "word", ma
     distinct = _spread(_distinct_words(words, word))
     best_per_chunk = []
     for chunk in _dictionary_chunks(dictionary, max_words):
-        best = F.array_min(
+        near = F.array_min(
+            F.filter(
+                F.transform(
+                    "_dict",
+                    lambda d: F.struct(
+                        F.levenshtein(F.col("word"), d, NEAR_DISTANCE).alias("distance"), d.alias("correction")
+                    ),
+                ),
+                lambda s: s["distance"] >= 0,
+            )
+        )
+        full = F.array_min(
             F.transform(
                 "_dict",
                 lambda d: F.struct(F.levenshtein(F.col("word"), d).alias("distance"), d.alias("correction")),
             )
         )
+        # Bounded distances are cheap (a length check, then a band of the table). Every dictionary
+        # word within the bound is found, so when one exists the least distance and its ties are
+        # exact; only words with no near candidate pay for full distances.
+        best = F.coalesce(near, full)
         # Filter on the dictionary, not on the result: a filter on the result would be pushed
         # below the repartition and compute every distance twice, before the words are spread.
         with_dict = _with_dictionary(distinct, chunk).where(F.size("_dict") > 0)

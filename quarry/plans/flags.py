@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.text import is_decimal, to_double
+from quarry.operators.filters import filter_flag
 from quarry.sources.records import MIN_FLAG_FIELDS, flagged_fields, parse_flagged
 from quarry.sources.tables import read_table
 
@@ -36,7 +37,7 @@ def flagged_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 def combo_average(fields: DataFrame, keep: str = KEEP_FLAG) -> tuple[DataFrame, DataFrame]:
     """Mean value per combo over lines whose flag equals ``keep``, and the kept lines that could
     not be parsed. A NaN value makes its group NaN."""
-    kept = fields.where(F.col("flag") == keep)
+    kept = filter_flag(fields, "flag", keep)
     ok = F.col("keyed") & is_decimal("value_text")
     result = kept.where(ok).groupBy("combo").agg(F.avg(to_double("value_text")).alias("avg_value"))
     bad = kept.where(~ok).select("line", F.lit("kept line cannot be parsed").alias("reason"))

@@ -11,6 +11,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.operators.filters import drop_header_rows
 from quarry.operators.clustering import assign_clusters, fit_kmeans, kmeans_costs
 from quarry.operators.scaling import global_min_max as _global_min_max
 from quarry.operators.scaling import minmax_scale
@@ -46,7 +47,7 @@ TEXT_COLUMNS = (
 
 def data_rows(raw: DataFrame) -> DataFrame:
     """Rows that are not header lines and have an npi, with the declared column types."""
-    kept = raw.where(F.col("npi").isNotNull() & (F.col("npi") != HEADER_NPI))
+    kept = drop_header_rows(raw, "npi", HEADER_NPI)
     return kept.select(
         *[F.col(c).cast("string") for c in TEXT_COLUMNS], *[F.col(m).cast("double") for m in MEASURES]
     )

@@ -218,7 +218,6 @@ class IncrementalWordCount:
         )
         (
             counts.unionByName(markers)
-            .repartition("fbucket")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("fbucket")

@@ -80,3 +80,41 @@ def test_centroid_history(spark, scratch):
     h = spark.createDataFrame([(0, 1, [0.0]), (1, 1, [0.5])], "iteration int, cluster bigint, center array<double>")
     sinks.write_centroid_history(h, f"{scratch}/h")
     assert sorted(d for d in os.listdir(f"{scratch}/h") if d.startswith("iteration")) == ["iteration=0", "iteration=1"]
+
+
+def test_positional_policies(spark, scratch):
+    from quarry.sources.text import scan_positional
+
+    _write(f"{scratch}/p.txt", "a,1.5,x,,\nb,zz,y\nc\n")
+    spec = {"k": (0, "string"), "v": (1, "double"), "last": (-1, "string")}
+    assert [tuple(r) for r in scan_positional(spark, f"{scratch}/p.txt", ",", spec, "drop").collect()] == [("a", 1.5, "x")]
+    assert len(scan_positional(spark, f"{scratch}/p.txt", ",", spec, "null").collect()) == 3
+    with pytest.raises(Exception):
+        scan_positional(spark, f"{scratch}/p.txt", ",", spec, "fail").collect()
+
+
+def test_fixed_width_and_multi_layout(spark, scratch):
+    from quarry.sources.text import scan_fixed_width_file, scan_multi_layout
+
+    _write(f"{scratch}/f.txt", "abcdef\nab\n")
+    layout = {"x": (0, 2), "y": (2, 6)}
+    assert [tuple(r) for r in scan_fixed_width_file(spark, f"{scratch}/f.txt", layout, "drop").collect()] == [("ab", "cdef")]
+    assert [tuple(r) for r in scan_fixed_width_file(spark, f"{scratch}/f.txt", layout, "null").collect()] == [("ab", "cdef"), (None, None)]
+    _write(f"{scratch}/u.tsv", "cat\t1900\t1\t4\n")
+    _write(f"{scratch}/b.tsv", "red\that\t1901\t1\t7\n")
+    rows = scan_multi_layout(spark, [
+        (f"{scratch}/u.tsv", "\t", {"gram": 0, "year": 1, "volume": 3}),
+        (f"{scratch}/b.tsv", "\t", {"gram": [0, 1], "year": 2, "volume": 4}),
+    ]).collect()
+    assert sorted(tuple(r) for r in rows) == [("cat", "1900", "4"), ("red hat", "1901", "7")]
+
+
+def test_filters(spark):
+    from quarry.operators.filters import filter_year_range, mask_invalid_readings, split_by_sign
+
+    years = spark.createDataFrame([(y,) for y in ("2000", "2010", "2011", "20O1", "1999 ", "+200")], "y string")
+    assert sorted(r.y for r in filter_year_range(years, "y", 2000, 2010).collect()) == ["2000", "2010"]
+    readings = spark.createDataFrame([("+", "0022", "1"), ("-", "9999", "1"), ("+", "0010", "2")], "s string, m string, q string")
+    assert [r.reading for r in mask_invalid_readings(readings, "s", "m", "q").collect()] == [22, None, None]
+    pos, neg = split_by_sign(spark.createDataFrame([(1,), (0,), (-2,)], "v int"), "v")
+    assert (pos.count(), neg.count()) == (1, 1)
