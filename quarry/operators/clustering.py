@@ -19,16 +19,22 @@ from quarry.session import path_exists
 MAX_CENTRES = 100_000
 
 
-def _centres_array(centres: DataFrame):
-    n = centres.limit(MAX_CENTRES + 1).count()
-    if n > MAX_CENTRES:
+def check_centres(centres: DataFrame) -> None:
+    """Refuse more than ``MAX_CENTRES`` centres, since every task receives all of them."""
+    if centres.limit(MAX_CENTRES + 1).count() > MAX_CENTRES:
         raise ValueError(f"more than {MAX_CENTRES} centres; k-means here expects a small k")
+
+
+def _centres_array(centres: DataFrame):
     return centres.select(F.array_sort(F.collect_list(F.struct(F.col("cluster"), F.col("center"))))).scalar()
 
 
-def assign_clusters(points: DataFrame, centres: DataFrame, features: str = "features") -> DataFrame:
+def assign_clusters(points: DataFrame, centres: DataFrame, features: str = "features", checked: bool = False) -> DataFrame:
     """Points with ``cluster`` (nearest centre by squared Euclidean distance, ties to the smallest
-    cluster id) and ``distance`` (that squared distance)."""
+    cluster id) and ``distance`` (that squared distance). ``checked`` skips the size check when
+    the centres descend from centres already checked."""
+    if not checked:
+        check_centres(centres)
     with_centres = points.withColumn("_centres", _centres_array(centres))
     best = nearest_centre(F.col(features), F.col("_centres"))
     return with_centres.withColumn("_best", best).select(
@@ -64,6 +70,7 @@ def fit_kmeans(
     """
     if points.limit(1).count() == 0:
         raise ValueError("k-means has no points: every row has a null feature (a constant measure?)")
+    check_centres(seeds)
     dim = seeds.select(F.max(F.size("center"))).first()[0]
     if not path_exists(spark, _iteration_path(state_dir, 0) + "/_SUCCESS"):
         seeds.select(F.col("cluster").cast("bigint"), F.col("center").cast("array<double>")).write.mode(
@@ -73,7 +80,8 @@ def fit_kmeans(
         if path_exists(spark, _iteration_path(state_dir, i) + "/_SUCCESS"):
             continue
         previous = spark.read.parquet(_iteration_path(state_dir, i - 1))
-        assigned = assign_clusters(points, previous, features)
+        # Each round has at most as many centres as the seeds, which were checked.
+        assigned = assign_clusters(points, previous, features, checked=True)
         update_centroids(assigned, dim, features).select("cluster", "center").write.mode("overwrite").parquet(
             _iteration_path(state_dir, i)
         )
@@ -86,6 +94,7 @@ def fit_kmeans(
 def kmeans_costs(points: DataFrame, history: DataFrame, iterations: int, features: str = "features") -> DataFrame:
     """(iteration, cost): sum over points of the squared distance to the nearest centre of each
     iteration, all iterations computed in one pass over the points."""
+    check_centres(history.where(F.col("iteration") == 0))
     cols = []
     for i in range(iterations + 1):
         centres = history.where(F.col("iteration") == i).select("cluster", "center")

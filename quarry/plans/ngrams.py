@@ -107,3 +107,10 @@ SELECT year, rank::INTEGER AS rank, gram, volume_count FROM (
         WHERE year IS NOT NULL AND volume_count IS NOT NULL GROUP BY 1, 2)
 ) WHERE rank <= {TOP_GRAMS}
 """
+
+
+def write_ngrams(spark: SparkSession, tables_dir: str, out_path: str, quarantine_path: str) -> None:
+    """Write the unified n-gram rows and the rows set aside for a null year or volume."""
+    rows, bad = _ngrams(spark, tables_dir)
+    rows.write.mode("overwrite").parquet(out_path)
+    bad.write.mode("overwrite").parquet(quarantine_path)

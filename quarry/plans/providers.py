@@ -164,7 +164,7 @@ class KMeansRun:
 
     def final_assignment(self) -> DataFrame:
         final = self.history().where(F.col("iteration") == self.rounds).select("cluster", "center")
-        return assign_clusters(self.points(), final)
+        return assign_clusters(self.points(), final, checked=True)
 
 
 def kmeans_fit(spark: SparkSession, tables_dir: str) -> DataFrame:

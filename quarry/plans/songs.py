@@ -179,3 +179,10 @@ SELECT year_text::INTEGER AS year, count(*)::BIGINT AS songs FROM ({_FIELDS_SQL}
 WHERE n_fields >= {MIN_SONG_FIELDS} AND regexp_full_match(year_text, '[0-9]{{4}}') AND year_text <> '0000'
 GROUP BY 1
 """
+
+
+def write_song_records(spark: SparkSession, tables_dir: str, out_path: str, quarantine_path: str) -> None:
+    """Write the typed song records and the unparseable lines with their reason."""
+    rows, bad = parse_songs(read_table(spark, tables_dir, "song_lines"))
+    rows.write.mode("overwrite").parquet(out_path)
+    bad.write.mode("overwrite").parquet(quarantine_path)

@@ -185,6 +185,7 @@ def stream_hashtag_counts(spark: SparkSession, tables_dir: str, state_dir: str |
 # ---------------------------------------------------------------------------------------------
 
 FILE_BUCKETS = 64
+FILES_PER_BUCKET = 4
 
 
 class IncrementalWordCount:
@@ -216,8 +217,12 @@ class IncrementalWordCount:
         markers = self.spark.createDataFrame([(b,) for b in bucket_ids], "fbucket int").select(
             "fbucket", F.lit(None).cast("string").alias("word"), F.lit(0).cast("bigint").alias("n")
         )
+        # A few files per bucket, split by word hash: a heavy bucket is written by several tasks
+        # and a batch does not leave one small file per bucket in every shuffle partition.
+        salt = F.pmod(F.xxhash64("word"), F.lit(FILES_PER_BUCKET))
         (
             counts.unionByName(markers)
+            .repartition(len(bucket_ids) * FILES_PER_BUCKET, F.col("fbucket"), salt)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("fbucket")
