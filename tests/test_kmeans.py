@@ -1,4 +1,4 @@
-"""k-means: the hand-worked case, resuming after a stop, and a NumPy reference on real tables."""
+"""k-means: the hand-worked case, resuming after a stop, and a NumPy recomputation on real tables."""
 
 from __future__ import annotations
 
