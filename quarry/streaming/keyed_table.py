@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quarry.session import list_subdirs, path_exists
+from quarry.session import delete_path, list_subdirs, path_exists
 
 _PREFIX = "v="
 
@@ -25,22 +25,29 @@ class KeyedTable:
     """One row per ``keys`` value; ``values`` are added to (``mode="add"``) or replaced by
     (``mode="replace"``) each batch's rows. Key columns compare null-safely."""
 
-    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], values: Sequence[str], schema: StructType):
+    def __init__(
+        self, spark: SparkSession, root: str, keys: Sequence[str], values: Sequence[str], schema: StructType, keep: int = 2
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.keys = list(keys)
         self.values = list(values)
         self.schema = schema
+        self.keep = keep
+        self._written: list[int] = []
 
     def _path(self, version: int) -> str:
         return f"{self.root}/{_PREFIX}{version:020d}"
 
-    def versions(self) -> list[int]:
-        out = []
-        for name in list_subdirs(self.spark, self.root):
-            if name.startswith(_PREFIX) and path_exists(self.spark, f"{self.root}/{name}/_SUCCESS"):
-                out.append(int(name[len(_PREFIX):]))
-        return sorted(out)
+    def _latest(self, below: int | None = None) -> int | None:
+        # Newest first; only versions until the first committed one are checked.
+        names = [n for n in list_subdirs(self.spark, self.root) if n.startswith(_PREFIX)]
+        for v in sorted((int(n[len(_PREFIX):]) for n in names), reverse=True):
+            if below is not None and v >= below:
+                continue
+            if path_exists(self.spark, self._path(v) + "/_SUCCESS"):
+                return v
+        return None
 
     def _read_version(self, version: int | None) -> DataFrame:
         if version is None:
@@ -49,13 +56,19 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The newest committed version (empty before the first merge)."""
-        versions = self.versions()
-        return self._read_version(versions[-1] if versions else None)
+        return self._read_version(self._latest())
+
+    def _retire(self, version: int) -> None:
+        # Versions this object wrote earlier in this run are removed once two newer ones exist;
+        # a replayed batch only needs the version just before it.
+        self._written.append(version)
+        while len(self._written) > self.keep:
+            old = self._written.pop(0)
+            delete_path(self.spark, self._path(old))
 
     def merge(self, batch: DataFrame, batch_id: int, mode: str = "add") -> None:
         """Merge one batch (at most one row per key) and commit it as version ``batch_id``."""
-        older = [v for v in self.versions() if v < batch_id]
-        current = self._read_version(older[-1] if older else None)
+        current = self._read_version(self._latest(below=batch_id))
         old = current.select(*[F.col(c).alias(f"_o_{c}") for c in current.columns])
         new = batch.select(*[F.col(c).alias(f"_n_{c}") for c in self.keys + self.values], F.lit(True).alias("_in_batch"))
         cond = reduce(lambda a, b: a & b, [F.col(f"_o_{k}").eqNullSafe(F.col(f"_n_{k}")) for k in self.keys])
@@ -73,3 +86,4 @@ class KeyedTable:
             else:
                 out.append(F.col(f"_o_{c}").cast(f.dataType).alias(c))
         joined.select(*out).write.mode("overwrite").parquet(self._path(batch_id))
+        self._retire(batch_id)
