@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from quarry.functions.text import NGRAM_PATTERNS, matching_patterns
 from quarry.operators.aggregates import top_k_per_group
 from quarry.sources.records import load_ngrams as _load_ngrams
+from quarry.sources.records import unify_ngrams
 from quarry.sources.tables import read_table
 
 TOP_GRAMS = 10
@@ -23,6 +24,10 @@ def _ngrams(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]
     return _load_ngrams(read_table(spark, tables_dir, "ngram_unigrams"), read_table(spark, tables_dir, "ngram_bigrams"))
 
 
+def _unified(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return unify_ngrams(read_table(spark, tables_dir, "ngram_unigrams"), read_table(spark, tables_dir, "ngram_bigrams"))
+
+
 def load_ngrams(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unigram and bigram rows in one schema: gram, n (1 or 2), year, volume_count."""
     rows, _ = _ngrams(spark, tables_dir)
@@ -50,7 +55,7 @@ def ngram_volume_stddev(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     ``stddev_pop`` merges centred moments, so large values do not cancel; no rows gives null.
     """
-    rows = load_ngrams(spark, tables_dir)
+    rows = _unified(spark, tables_dir).where(F.col("volume_count").isNotNull())
     return rows.agg(F.stddev_pop(F.col("volume_count").cast("double")).alias("stddev"))
 
 
@@ -72,8 +77,9 @@ def ngram_top_grams_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_distinct_grams_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Approximate number of distinct lowercased gram texts per year (HyperLogLog++)."""
-    rows = load_ngrams(spark, tables_dir)
+    """Approximate number of distinct lowercased gram texts per year (HyperLogLog++); rows with a
+    null volume still count, only a null year is left out."""
+    rows = _unified(spark, tables_dir).where(F.col("year").isNotNull())
     return rows.groupBy("year").agg(F.approx_count_distinct(F.lower("gram"), DISTINCT_RSD).alias("distinct_grams"))
 
 
@@ -93,7 +99,11 @@ WHERE contains(lower(r.gram), p.pattern)
 
 NGRAM_PATTERN_AVG_SQL = f"SELECT year, pattern, avg(volume_count) AS avg_volume FROM ({TAG_SUBSTRINGS_SQL}) GROUP BY 1, 2"
 
-NGRAM_VOLUME_STDDEV_SQL = f"SELECT stddev_pop(volume_count::DOUBLE) AS stddev FROM ({_ROWS_SQL})"
+NGRAM_VOLUME_STDDEV_SQL = """
+SELECT stddev_pop(volume_count::DOUBLE) AS stddev FROM (
+  SELECT volume_count FROM ngram_unigrams UNION ALL SELECT volume_count FROM ngram_bigrams
+) WHERE volume_count IS NOT NULL
+"""
 
 NGRAM_VOLUME_BY_YEAR_SQL = f"""
 SELECT year, n::INTEGER AS n, sum(volume_count)::BIGINT AS total_volume, count(*)::BIGINT AS rows

@@ -104,8 +104,8 @@ def weather_readings(df: DataFrame, line: str = "line") -> tuple[DataFrame, Data
 def parse_weather(df: DataFrame, line: str = "line") -> tuple[DataFrame, DataFrame]:
     """Typed observations: station, observed_at, year, air_temp, quality, valid.
 
-    A line needs the usable test plus digits in the station and date-time ranges and a real
-    calendar date and time.
+    A line needs the usable test plus digits in the station and date-time ranges. When those
+    digits do not form a real calendar date and time, ``observed_at`` is null and the row stays.
     """
     w = weather_fields(df, line)
     digits = (
@@ -121,15 +121,12 @@ def parse_weather(df: DataFrame, line: str = "line") -> tuple[DataFrame, DataFra
         F.lit(0),
     )
     w = w.withColumn("_digits", F.coalesce(F.col("usable") & digits, F.lit(False)))
-    w = w.withColumn("_ts_ok", F.col("_digits") & ts.isNotNull())
-    reason = (
-        F.when(~F.col("usable"), F.lit("unusable: short line or non-digit year or magnitude"))
-        .when(~F.col("_digits"), F.lit("non-digit station, date or time"))
-        .when(~F.col("_ts_ok"), F.lit("invalid date or time"))
+    reason = F.when(~F.col("usable"), F.lit("unusable: short line or non-digit year or magnitude")).when(
+        ~F.col("_digits"), F.lit("non-digit station, date or time")
     )
-    rows = w.where("_ts_ok").select(
+    rows = w.where("_digits").select(
         F.concat(F.col("station_a"), F.lit("-"), F.col("station_b")).alias("station"),
-        observed.alias("observed_at"),
+        F.when(ts.isNotNull(), observed).alias("observed_at"),
         F.col("year").cast("int").alias("year"),
         F.when(F.col("valid"), F.col("reading")).alias("air_temp"),
         F.col("quality"),

@@ -40,7 +40,7 @@ def test_parse_weather_matches_python(spark, folder):
         try:
             ts = dt.datetime.strptime(t[15:27], "%Y%m%d%H%M")
         except ValueError:
-            continue
+            ts = None
         expected.append((f"{t[4:10]}-{t[10:15]}", ts, int(t[15:19]), p[2], t[92], p[2] is not None))
     rows, bad = parse_weather(read_table(spark, f"{data_root()}/{folder}", "weather_lines"))
     assert sorted(map(tuple, rows.collect()), key=str) == sorted(expected, key=str)
@@ -68,7 +68,7 @@ def test_approx_median_rank_bounds(spark, folder):
 def test_approx_distinct_grams(spark, folder):
     d = f"{data_root()}/{folder}"
     exact = defaultdict(set)
-    for r in ngrams.load_ngrams(spark, d).collect():
+    for r in ngrams._unified(spark, d).where("year is not null").collect():
         exact[r.year].add(r.gram.lower())
     got = {r.year: r.distinct_grams for r in ngrams.approx_distinct_grams_by_year(spark, d).collect()}
     assert set(got) == set(exact)

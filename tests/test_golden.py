@@ -56,8 +56,15 @@ def test_max_temperature_by_year(spark, scratch):
     assert {r.valid for r in rows if r.year == 1952} == {False}
 
 
+def test_weather_line_with_impossible_date_keeps_its_row(spark, scratch):
+    lines = [weather_line("1950", "+", "0022", "1", date_rest="02301200"), weather_line("1950", "+", "0010", "1")]
+    d = write_tables(spark, scratch, {"weather_lines": ([(x,) for x in lines], "line string")})
+    rows = sorted(weather.parse_weather_records(spark, d).collect(), key=lambda r: r.air_temp)
+    assert [(r.air_temp, r.observed_at is None) for r in rows] == [(10, False), (22, True)]
+
+
 def test_ngram_pattern_avg_and_stddev(spark, scratch):
-    uni = [("Nudie", 1900, 1, 2), ("nunu", 1900, 1, 4), ("cat", 1900, 1, 4), ("Oklahoma", 1901, 1, 4), ("x", None, 1, 3)]
+    uni = [("Nudie", 1900, 1, 2), ("nunu", 1900, 1, 4), ("cat", 1900, 1, 4), ("Oklahoma", 1901, 1, 4), ("nux", 1900, 1, None)]
     bi = [("in", "use", 1900, 1, 5), ("the", "diet", 1900, 1, 5), ("red", "hat", 1901, 1, 7), ("a", "menu", 1900, 1, 9)]
     d = write_tables(spark, scratch, {
         "ngram_unigrams": (uni, "gram string, year int, match_count bigint, volume_count bigint"),
@@ -69,6 +76,16 @@ def test_ngram_pattern_avg_and_stddev(spark, scratch):
     assert_same_rows(ngrams.ngram_volume_stddev(spark, d).collect(), [(2.0,)])
 
 
+def test_stddev_keeps_rows_without_year(spark, scratch):
+    uni = [("a", 1900, 1, 2), ("b", None, 1, 4), ("c", 1900, 1, None)]
+    d = write_tables(spark, scratch, {
+        "ngram_unigrams": (uni, "gram string, year int, match_count bigint, volume_count bigint"),
+        "ngram_bigrams": ([], "word1 string, word2 string, year int, match_count bigint, volume_count bigint"),
+    })
+    assert_same_rows(ngrams.ngram_volume_stddev(spark, d).collect(), [(1.0,)])
+    assert_same_rows(ngrams.approx_distinct_grams_by_year(spark, d).collect(), [(1900, 2)])
+
+
 def test_stddev_does_not_cancel_on_large_values(spark, scratch):
     uni = [("a", 1, 1, 10**9 + 1), ("b", 1, 1, 10**9 + 2), ("c", 1, 1, 10**9 + 3)]
     d = write_tables(spark, scratch, {
