@@ -57,8 +57,11 @@ def scan_centroids(spark: SparkSession, path: str, skip: int = 2, dim: int = 9)
     The cluster id is the 1-based line position. A seed file holds k lines, so numbering them
     through a single ordered window is cheap.
     """
+    from quarry.operators.clustering import check_centres
+
     tokens = F.split(F.trim(F.col("value")), r"\s+", -1)
     lines = spark.read.text(path).where(F.trim(F.col("value")) != "")
+    check_centres(lines)
     lines = lines.withColumn("_order", F.monotonically_increasing_id())
     return lines.select(
         F.row_number().over(Window.orderBy("_order")).cast("bigint").alias("cluster"),
