@@ -159,6 +159,23 @@ def clean_descriptions(spark: SparkSession, tables_dir: str, drop_empty: bool =
     return words.groupBy("id").agg(F.array_sort(F.collect_list("word")).alias("words"))
 
 
+def stemmed_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each distinct word left after stop-word removal with its stem, occurrences and postings.
+
+    Words are made distinct first, so the stemmer runs once per word of the vocabulary.
+    """
+    per_id = Inputs(spark, tables_dir).remaining().groupBy("word", "id").agg(F.count(F.lit(1)).alias("n"))
+    vocab = per_id.groupBy("word").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("postings"))
+    return vocab.select("word", stem_column("word").alias("stem"), "n", "postings")
+
+
+def clean_word_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Occurrences and postings of each word of the cleaned descriptions."""
+    bags = clean_descriptions(spark, tables_dir)
+    per_id = bags.select("id", F.explode("words").alias("word")).groupBy("word", "id").agg(F.count(F.lit(1)).alias("n"))
+    return per_id.groupBy("word").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("postings"))
+
+
 def write_clean_descriptions(spark: SparkSession, tables_dir: str, out_path: str) -> None:
     """Write ``id<TAB>{(w1),(w2),...}`` lines."""
     write_bags(clean_descriptions(spark, tables_dir), "id", "words", out_path, mode="overwrite")

@@ -15,12 +15,13 @@ from quarry.operators.filters import drop_header_rows
 from quarry.operators.clustering import assign_clusters, fit_kmeans, kmeans_costs
 from quarry.operators.scaling import global_min_max as _global_min_max
 from quarry.operators.scaling import minmax_scale
-from quarry.session import new_work_dir, path_exists
+from quarry.session import checkpoint_root, input_fingerprint, path_exists
 from quarry.sources.sinks import write_tsv
-from quarry.sources.tables import read_table
+from quarry.sources.tables import read_table, table_path
 
 HEADER_NPI = "npi"
 KMEANS_ROUNDS = 5
+FIT_LAYOUT = "points+centres/v2"  # names the layout of a saved fit; change it when the layout changes
 
 # The nine measures, in the order used for scaling and as k-means coordinates.
 MEASURES = (
@@ -94,13 +95,16 @@ def write_minmax_normalize(spark: SparkSession, tables_dir: str, out_path: str)
 
 
 def points_of(rows: DataFrame) -> DataFrame:
-    """(npi, provider_type, features): scaled rows with all nine values present, as vectors."""
-    norm = normalize(rows, keep=("npi", "provider_type"))
+    """(npi, provider_type, features, measures): rows whose nine scaled values are all present;
+    ``features`` holds the scaled values and ``measures`` the original ones, in measure order."""
+    norm = normalize(rows, keep=("npi", "provider_type", *MEASURES))
     cols = [F.col(f"norm_{m}") for m in MEASURES]
     complete = norm
     for c in cols:
         complete = complete.where(c.isNotNull())
-    return complete.select("npi", "provider_type", F.array(*cols).alias("features"))
+    return complete.select(
+        "npi", "provider_type", F.array(*cols).alias("features"), F.array(*[F.col(m) for m in MEASURES]).alias("measures")
+    )
 
 
 def seeds_of(seeds: DataFrame) -> DataFrame:
@@ -136,13 +140,20 @@ class KMeansRun:
 
     The scaled points are written once under ``state_dir/points`` and the centres of every round
     under ``state_dir/centres``; running again with the same ``state_dir`` reuses both and
-    continues from the last finished round.
+    continues from the last finished round. Without a ``state_dir`` the folder is named by a
+    fingerprint of the input files, the round count and the Spark application, so the jobs of one
+    application that read the same fit (costs, cluster sizes, provider types) share it, and changed
+    inputs get a fit of their own.
     """
 
     def __init__(self, spark: SparkSession, tables_dir: str, state_dir: str | None = None, rounds: int = KMEANS_ROUNDS):
         self.spark = spark
         self.tables_dir = tables_dir
-        self.state_dir = state_dir or new_work_dir(spark, "kmeans")
+        if state_dir is None:
+            inputs = [table_path(tables_dir, "provider_services"), table_path(tables_dir, "kmeans_seeds")]
+            key = input_fingerprint(spark, inputs, rounds, MEASURES, FIT_LAYOUT, spark.sparkContext.applicationId)
+            state_dir = f"{checkpoint_root(spark)}/quarry/kmeans-{key}"
+        self.state_dir = state_dir
         self.rounds = rounds
         self._points: DataFrame | None = None
         self._history: DataFrame | None = None
@@ -189,6 +200,14 @@ def cluster_provider_types(spark: SparkSession, tables_dir: str) -> DataFrame:
     return assigned.groupBy("cluster", "provider_type").agg(F.count(F.lit(1)).alias("points"))
 
 
+def cluster_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per final cluster: its points and the mean of each original (unscaled) measure."""
+    assigned = KMeansRun(spark, tables_dir).final_assignment()
+    return assigned.groupBy("cluster").agg(
+        F.count(F.lit(1)).alias("points"), *[F.avg(F.col("measures")[i]).alias(f"mean_{m}") for i, m in enumerate(MEASURES)]
+    )
+
+
 def provider_type_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per provider type: rows, distinct providers, total services and mean allowed amount.
 

@@ -188,6 +188,27 @@ def hashtag_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return count_hashtags(hashtags(_tweets(spark, tables_dir)))
 
 
+def hashtag_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per hashtag: message keys using it, and how many of those score positive, negative or 0.
+
+    A key's score is its score over all its rows, as in the labels; a key counts once per tag.
+    """
+    t, wl = _tweets(spark, tables_dir), _word_lists(spark, tables_dir)
+    keyed = keyed_messages(t).select(F.col("msg_key").alias("id"), "text")
+    key_tags = hashtags(keyed).select(F.col("id").alias("msg_key"), "tag").distinct()
+    key_scores = all_key_scores(t, wl)
+    return (
+        key_tags.join(key_scores, "msg_key")
+        .groupBy("tag")
+        .agg(
+            F.count(F.lit(1)).alias("messages"),
+            F.count_if(F.col("score") > 0).alias("positive"),
+            F.count_if(F.col("score") < 0).alias("negative"),
+            F.count_if(F.col("score") == 0).alias("neutral"),
+        )
+    )
+
+
 def tweet_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Frequency of lowercased word tokens over all message texts."""
     t = _tweets(spark, tables_dir).where(F.col("text").isNotNull())
@@ -263,3 +284,12 @@ SELECT word, count(*)::BIGINT AS n FROM (
   SELECT unnest(regexp_extract_all(lower(text), '[^ ",()*\n\r]+')) AS word FROM tweets WHERE text IS NOT NULL
 ) GROUP BY word
 """
+
+HASHTAG_SENTIMENT_SQL = f"""
+SELECT tag, count(*)::BIGINT AS messages, count(*) FILTER (WHERE score > 0)::BIGINT AS positive,
+       count(*) FILTER (WHERE score < 0)::BIGINT AS negative, count(*) FILTER (WHERE score = 0)::BIGINT AS neutral
+FROM (SELECT DISTINCT msg_key, tag FROM (SELECT msg_key, unnest(toks) AS tag FROM ({_KEYED_SQL}))
+      WHERE starts_with(tag, '#') AND length(tag) >= 2) t
+JOIN ({_ALL_SCORES_SQL}) a USING (msg_key)
+GROUP BY tag
+"""

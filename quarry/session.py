@@ -7,6 +7,7 @@ FileSystem API so that the same code runs on a local disk, HDFS or an object sto
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -29,6 +30,27 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/quarry/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def input_fingerprint(spark: SparkSession, paths: list[str], *extra: object) -> str:
+    """A short digest of the files under ``paths`` (name, size, modification time) and ``extra``.
+
+    Changes whenever an input file is added, removed or rewritten, so work saved under a folder
+    named by it is reused only for the same inputs.
+    """
+    digest = hashlib.sha1()
+    for path in paths:
+        fs, jpath = _fs(spark, path)
+        files = fs.listFiles(jpath, True)
+        entries = []
+        while files.hasNext():
+            st = files.next()
+            entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
+        for e in sorted(entries):
+            digest.update(e.encode("utf-8"))
+    for e in extra:
+        digest.update(repr(e).encode("utf-8"))
+    return digest.hexdigest()[:16]
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)

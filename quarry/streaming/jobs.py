@@ -214,8 +214,10 @@ class IncrementalWordCount:
         )
         # One empty marker row per processed bucket, so a bucket whose files became blank is
         # still replaced.
-        markers = self.spark.createDataFrame([(b,) for b in bucket_ids], "fbucket int").select(
-            "fbucket", F.lit(None).cast("string").alias("word"), F.lit(0).cast("bigint").alias("n")
+        markers = (
+            self.spark.range(self.buckets)
+            .where(F.col("id").isin(bucket_ids))
+            .select(F.col("id").cast("int").alias("fbucket"), F.lit(None).cast("string").alias("word"), F.lit(0).cast("bigint").alias("n"))
         )
         # A few files per bucket, split by word hash: a heavy bucket is written by several tasks
         # and a batch does not leave one small file per bucket in every shuffle partition.
@@ -241,7 +243,7 @@ class IncrementalWordCount:
         return self.spark.read.parquet(f"{self.state_dir}/totals")
 
 
-def incremental_word_count(spark: SparkSession, tables_dir: str, state_dir: str | None = None, batches: int = 4) -> DataFrame:
+def incremental_word_count(spark: SparkSession, tables_dir: str, state_dir: str | None = None, batches: int = 2) -> DataFrame:
     """Word totals built by merging per-file counts in batches; the first batch is then processed
     a second time, which leaves the totals unchanged."""
     state_dir = state_dir or new_work_dir(spark, "incremental-word-count")

@@ -59,6 +59,22 @@ def test_clean_descriptions_on_tables(spark, folder):
     expected = [(i, sorted(ws)) for i, ws in words.items()]
     got = [(r.id, list(r.words)) for r in postings.clean_descriptions(spark, d).collect()]
     assert_same_rows(got, expected)
+    freq, ids = Counter(), defaultdict(set)
+    for i, ws in words.items():
+        for w in ws:
+            freq[w] += 1
+            ids[w].add(i)
+    assert_same_rows(postings.clean_word_frequency(spark, d).collect(), [(w, n, len(ids[w])) for w, n in freq.items()])
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_stemmed_vocabulary_on_tables(spark, folder):
+    d, remaining, _ = _postings(folder)
+    n, ids = Counter(w for _, w in remaining), defaultdict(set)
+    for i, w in remaining:
+        ids[w].add(i)
+    expected = [(w, stem(w), c, len(ids[w])) for w, c in n.items()]
+    assert_same_rows(postings.stemmed_vocabulary(spark, d).collect(), expected)
 
 
 def test_kmeans_queries_on_tables(spark, scratch):
@@ -85,3 +101,9 @@ def test_kmeans_queries_on_tables(spark, scratch):
     types = Counter((int(c), p.provider_type) for c, p in zip(final, pts))
     got = {(r.cluster, r.provider_type): r.points for r in providers.cluster_provider_types(spark, d).collect()}
     assert got == dict(types)
+    raw = np.array([r.measures for r in pts])
+    for r in providers.cluster_profiles(spark, d).collect():
+        members = raw[final == r.cluster]
+        assert r.points == len(members)
+        means = [getattr(r, f"mean_{m}") for m in providers.MEASURES]
+        assert np.allclose(means, members.mean(axis=0), rtol=1e-9)

@@ -49,6 +49,7 @@ CASES = [
     (tweets.handle_sentiment, tweets.HANDLE_SENTIMENT_SQL),
     (tweets.hashtag_counts, tweets.HASHTAG_COUNTS_SQL),
     (tweets.tweet_word_count, tweets.TWEET_WORD_COUNT_SQL),
+    (tweets.hashtag_sentiment, tweets.HASHTAG_SENTIMENT_SQL),
     (streaming.stream_sentiment_counts, tweets.SENTIMENT_COUNTS_SQL),
     (streaming.stream_tweet_scores_upsert, tweets.TWEET_SCORES_SQL),
     (streaming.stream_hashtag_counts, tweets.HASHTAG_COUNTS_SQL),
