@@ -62,14 +62,17 @@ def scan_fixed_width(df: DataFrame, line: str, layout: dict[str, tuple[int, int]
 def weather_fields(df: DataFrame, line: str = "line") -> DataFrame:
     """Slice weather lines and derive usability and validity.
 
-    Adds: ``text`` (the line without one trailing CR), the layout columns, ``usable`` (length at
-    least 93 and digits at the year and magnitude), ``reading`` (signed tenths), ``missing``
-    (magnitude 9999) and ``valid`` (not missing and an accepted quality code).
+    Adds: ``text`` (the line), the layout columns, ``usable`` (length at least 93, not counting
+    one trailing CR, and digits at the year and magnitude), ``reading`` (signed tenths),
+    ``missing`` (magnitude 9999) and ``valid`` (not missing and an accepted quality code). A
+    trailing CR can only change the length test, since every field lies before position 93, so the
+    line is not copied to remove it.
     """
-    text = F.regexp_replace(F.col(line), "\r$", "")
+    text = F.col(line)
+    length = F.length(text) - F.when(text.endswith("\r"), 1).otherwise(0)
     sliced = scan_fixed_width(df.withColumn("text", text), "text", WEATHER_LAYOUT)
     usable = (
-        (F.length("text") >= MIN_WEATHER_LENGTH)
+        (length >= MIN_WEATHER_LENGTH)
         & F.col("year").rlike("^[0-9]{4}$")
         & F.col("magnitude").rlike("^[0-9]{4}$")
     )
@@ -111,13 +114,13 @@ def parse_weather(df: DataFrame, line: str = "line") -> tuple[DataFrame, DataFra
     digits = (
         F.substring("text", 5, 11).rlike("^[0-9]{11}$") & F.substring("text", 16, 12).rlike("^[0-9]{12}$")
     )
-    ts = F.try_to_timestamp(F.substring("text", 16, 12), F.lit("yyyyMMddHHmm"))
-    observed = F.make_timestamp_ntz(
-        F.col("year").cast("int"),
-        F.col("month").cast("int"),
-        F.substring("text", 22, 2).cast("int"),
-        F.substring("text", 24, 2).cast("int"),
-        F.substring("text", 26, 2).cast("int"),
+    # Built from its digit fields; null when they are not a real date and time.
+    observed = F.try_make_timestamp_ntz(
+        F.col("year").try_cast("int"),
+        F.col("month").try_cast("int"),
+        F.substring("text", 22, 2).try_cast("int"),
+        F.substring("text", 24, 2).try_cast("int"),
+        F.substring("text", 26, 2).try_cast("int"),
         F.lit(0),
     )
     w = w.withColumn("_digits", F.coalesce(F.col("usable") & digits, F.lit(False)))
@@ -126,7 +129,7 @@ def parse_weather(df: DataFrame, line: str = "line") -> tuple[DataFrame, DataFra
     )
     rows = w.where("_digits").select(
         F.concat(F.col("station_a"), F.lit("-"), F.col("station_b")).alias("station"),
-        F.when(ts.isNotNull(), observed).alias("observed_at"),
+        observed.alias("observed_at"),
         F.col("year").cast("int").alias("year"),
         F.when(F.col("valid"), F.col("reading")).alias("air_temp"),
         F.col("quality"),
