@@ -54,6 +54,25 @@ class Inputs:
         return joins.unknown_words(self.remaining(), self.dictionary).select("id", "word")
 
 
+# Vocabularies up to this many distinct words are stemmed once and broadcast as a word -> stem map.
+MAX_STEM_MAP = 5_000_000
+
+
+def stem_tokens(tokens: DataFrame, word: str = "word", max_vocabulary: int = MAX_STEM_MAP) -> DataFrame:
+    """Tokens with a ``stem`` column.
+
+    When the distinct vocabulary has at most ``max_vocabulary`` words, each word is stemmed once
+    and the word -> stem map is broadcast and joined back, so no token goes through Python and
+    none is shuffled. A larger vocabulary is stemmed token by token, each Arrow batch stemming its
+    distinct words once.
+    """
+    vocab = tokens.select(F.col(word).alias("_w")).where(F.col("_w").isNotNull()).distinct()
+    if vocab.limit(max_vocabulary + 1).count() <= max_vocabulary:
+        stem_map = vocab.select("_w", stem_column("_w").alias("stem"))
+        return tokens.join(F.broadcast(stem_map), tokens[word] == stem_map["_w"], "left").drop("_w")
+    return tokens.withColumn("stem", stem_column(word))
+
+
 def load_word_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct (list, word) pairs with a non-empty word, and how many rows hold each."""
     wl = read_table(spark, tables_dir, "word_lists")
@@ -147,7 +166,7 @@ def clean_descriptions(spark: SparkSession, tables_dir: str, drop_empty: bool =
     an empty dictionary gives no rows at all.
     """
     i = Inputs(spark, tables_dir)
-    stems = i.remaining().select("id", stem_column("word").alias("word")).where(F.col("word").isNotNull())
+    stems = stem_tokens(i.remaining()).select("id", F.col("stem").alias("word")).where(F.col("word").isNotNull())
     if drop_empty:
         stems = stems.where(F.col("word") != "")
     dictionary = bounded_broadcast(i.dictionary)
