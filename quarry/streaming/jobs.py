@@ -78,25 +78,25 @@ YEAR_MAXIMA = StructType([StructField("year", StringType()), StructField("max_va
 
 def run_stream_max_temperature(spark: SparkSession, lines: DataFrame, state_dir: str, available_now: bool = True):
     """Keep ``state_dir/years`` holding every year seen and its highest valid reading so far, and
-    append unusable lines to ``state_dir/quarantine``.
+    write the unusable lines of each batch to ``state_dir/quarantine/batch=<id>``.
 
-    No watermark: a line for an old year may arrive at any time and still counts; the state is one
-    row per year.
+    One scan per micro-batch feeds both outputs. No watermark: a line for an old year may arrive
+    at any time and still counts; the table has one row per year. Both writes are keyed by the
+    batch id, so a replayed batch rewrites its own output.
     """
-    rows, bad = weather_readings(lines)
     table = KeyedTable(spark, f"{state_dir}/years", ["year"], ["max_valid"], YEAR_MAXIMA)
-    maxima = rows.groupBy("year").agg(F.max("temp").cast("bigint").alias("max_valid"))
-    q1 = _run(
-        maxima.writeStream.outputMode("update").foreachBatch(lambda df, bid: table.merge(df, bid, mode="replace")),
-        f"{state_dir}/checkpoint",
-        available_now,
-    )
-    q2 = _run(
-        bad.writeStream.format("parquet").option("path", f"{state_dir}/quarantine"),
-        f"{state_dir}/quarantine-checkpoint",
-        available_now,
-    )
-    return (q1, q2), table
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            rows, bad = weather_readings(batch)
+            bad.write.mode("overwrite").parquet(f"{state_dir}/quarantine/batch={batch_id}")
+            maxima = rows.groupBy("year").agg(F.max("temp").cast("bigint").alias("max_valid"))
+            table.merge(maxima, batch_id, mode="max")
+        finally:
+            batch.unpersist()
+
+    return _run(lines.writeStream.foreachBatch(merge), f"{state_dir}/checkpoint", available_now), table
 
 
 def year_maxima_result(table: KeyedTable) -> DataFrame:

@@ -22,8 +22,9 @@ _PREFIX = "v="
 
 
 class KeyedTable:
-    """One row per ``keys`` value; ``values`` are added to (``mode="add"``) or replaced by
-    (``mode="replace"``) each batch's rows. Key columns compare null-safely."""
+    """One row per ``keys`` value; each batch's values are added (``mode="add"``), replace the
+    stored ones (``mode="replace"``) or keep the greater (``mode="max"``, nulls ignored). Key
+    columns compare null-safely."""
 
     def __init__(
         self, spark: SparkSession, root: str, keys: Sequence[str], values: Sequence[str], schema: StructType, keep: int = 2
@@ -81,6 +82,8 @@ class KeyedTable:
                 out.append(F.when(in_batch, F.col(f"_n_{c}")).otherwise(F.col(f"_o_{c}")).cast(f.dataType).alias(c))
             elif c in self.values and mode == "add":
                 out.append((F.coalesce(F.col(f"_o_{c}"), F.lit(0)) + F.coalesce(F.col(f"_n_{c}"), F.lit(0))).cast(f.dataType).alias(c))
+            elif c in self.values and mode == "max":
+                out.append(F.greatest(F.col(f"_o_{c}"), F.col(f"_n_{c}")).cast(f.dataType).alias(c))
             elif c in self.values:
                 out.append(F.when(in_batch, F.col(f"_n_{c}")).otherwise(F.col(f"_o_{c}")).cast(f.dataType).alias(c))
             else:
