@@ -20,6 +20,9 @@ from quarry.session import delete_path, list_subdirs, path_exists
 
 _PREFIX = "v="
 
+# Batches up to this many keys are broadcast, so merging never shuffles the stored table.
+MAX_BROADCAST_BATCH = 1_000_000
+
 
 class KeyedTable:
     """One row per ``keys`` value; each batch's values are added (``mode="add"``), replace the
@@ -68,12 +71,25 @@ class KeyedTable:
             delete_path(self.spark, self._path(old))
 
     def merge(self, batch: DataFrame, batch_id: int, mode: str = "add") -> None:
-        """Merge one batch (at most one row per key) and commit it as version ``batch_id``."""
+        """Merge one batch (at most one row per key) and commit it as version ``batch_id``.
+
+        When the batch fits a broadcast, the stored table is never shuffled: rows whose key is not
+        in the batch are copied through a broadcast anti-join, and only the stored rows of the
+        batch's keys (a broadcast semi-join) meet the batch in a small join. A larger batch is
+        merged with one full outer join.
+        """
         current = self._read_version(self._latest(below=batch_id))
         old = current.select(*[F.col(c).alias(f"_o_{c}") for c in current.columns])
         new = batch.select(*[F.col(c).alias(f"_n_{c}") for c in self.keys + self.values], F.lit(True).alias("_in_batch"))
         cond = reduce(lambda a, b: a & b, [F.col(f"_o_{k}").eqNullSafe(F.col(f"_n_{k}")) for k in self.keys])
-        joined = old.join(new, cond, "full")
+        if new.limit(MAX_BROADCAST_BATCH + 1).count() <= MAX_BROADCAST_BATCH:
+            small = F.broadcast(new)
+            untouched = old.join(small, cond, "left_anti")
+            touched = old.join(small, cond, "left_semi").join(small, cond, "right")
+            kept = untouched.select(*[F.col(c) for c in old.columns], *[F.lit(None).cast(t).alias(c) for c, t in new.dtypes])
+            joined = kept.unionByName(touched.select(*old.columns, *new.columns))
+        else:
+            joined = old.join(new, cond, "full")
         in_batch = F.coalesce(F.col("_in_batch"), F.lit(False))
         out = []
         for f in self.schema.fields:

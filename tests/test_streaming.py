@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
+from quarry.streaming import keyed_table
+
 from quarry.streaming.jobs import (
     IncrementalWordCount,
     run_stream_hashtags,
@@ -74,7 +77,9 @@ def test_hashtags_and_temperatures_stream(spark, scratch):
     assert_same_rows(year_maxima_result(table).collect(), [("1950", 20), ("1949", -9000)])
 
 
-def test_keyed_table_replay_applies_once(spark, scratch):
+@pytest.mark.parametrize("broadcast_limit", [1_000_000, 0])
+def test_keyed_table_replay_applies_once(spark, scratch, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(keyed_table, "MAX_BROADCAST_BATCH", broadcast_limit)
     t = KeyedTable(spark, scratch, ["k"], ["v"], spark.createDataFrame([], "k string, v bigint").schema)
     batch0 = spark.createDataFrame([("a", 1), (None, 2)], "k string, v bigint")
     batch1 = spark.createDataFrame([("a", 5), ("b", 1), (None, 1)], "k string, v bigint")
@@ -84,6 +89,8 @@ def test_keyed_table_replay_applies_once(spark, scratch):
     assert_same_rows(t.read().collect(), [("a", 6), ("b", 1), (None, 3)])
     t.merge(batch1, 2, mode="replace")
     assert_same_rows(t.read().collect(), [("a", 5), ("b", 1), (None, 1)])
+    t.merge(spark.createDataFrame([("a", 3), ("c", 7)], "k string, v bigint"), 3, mode="max")
+    assert_same_rows(t.read().collect(), [("a", 5), ("b", 1), (None, 1), ("c", 7)])
 
 
 def test_incremental_word_count_reprocessing_replaces(spark, scratch):
