@@ -43,15 +43,32 @@ class Inputs:
         self.stopwords = list_words(self.word_lists, STOPWORDS_LIST)
         self.dictionary_rows = list_words(self.word_lists, DICTIONARY_LIST)
         self.dictionary = word_set(self.dictionary_rows)
+        self._stop_side: DataFrame | None = None
+        self._dictionary_side: DataFrame | None = None
+
+    def stop_side(self) -> DataFrame:
+        """The stop-word set, size-checked once per run and broadcast when it fits."""
+        if self._stop_side is None:
+            self._stop_side = bounded_broadcast(word_set(self.stopwords))
+        return self._stop_side
+
+    def dictionary_side(self) -> DataFrame:
+        """The dictionary set, size-checked once per run and broadcast when it fits."""
+        if self._dictionary_side is None:
+            self._dictionary_side = bounded_broadcast(self.dictionary)
+        return self._dictionary_side
 
     def tokens(self) -> DataFrame:
         return tokens_of(self.postings)
 
     def remaining(self) -> DataFrame:
-        return joins.remove_stopwords(self.tokens(), self.stopwords).select("id", "word")
+        return self.tokens().join(self.stop_side(), "word", "left_anti").select("id", "word")
+
+    def known(self) -> DataFrame:
+        return self.remaining().join(self.dictionary_side(), "word", "left_semi").select("id", "word")
 
     def unknown(self) -> DataFrame:
-        return joins.unknown_words(self.remaining(), self.dictionary).select("id", "word")
+        return self.remaining().join(self.dictionary_side(), "word", "left_anti").select("id", "word")
 
 
 # Vocabularies up to this many distinct words are stemmed once and broadcast as a word -> stem map.
@@ -93,8 +110,7 @@ def remove_stopwords(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def known_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token occurrences, stop words removed, that are dictionary words."""
-    i = Inputs(spark, tables_dir)
-    return joins.known_words(i.remaining(), i.dictionary).select("id", "word")
+    return Inputs(spark, tables_dir).known()
 
 
 def unknown_words(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -169,7 +185,7 @@ def clean_descriptions(spark: SparkSession, tables_dir: str, drop_empty: bool =
     stems = stem_tokens(i.remaining()).select("id", F.col("stem").alias("word")).where(F.col("word").isNotNull())
     if drop_empty:
         stems = stems.where(F.col("word") != "")
-    dictionary = bounded_broadcast(i.dictionary)
+    dictionary = i.dictionary_side()
     known = stems.join(dictionary, "word", "left_semi")
     unknown_pairs = stems.join(dictionary, "word", "left_anti").distinct()
     corrections = nearest_word(unknown_pairs.select("word"), i.dictionary)

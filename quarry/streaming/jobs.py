@@ -17,21 +17,22 @@ from quarry.operators.aggregates import max_with_floor
 from quarry.plans.tweets import count_by_sign, count_hashtags, hashtags, keyed_messages, lexicon
 from quarry.plans.weather import TEMPERATURE_FLOOR
 from quarry.operators.joins import bounded_broadcast
-from quarry.session import new_work_dir
+from quarry.session import is_directory, new_work_dir
 from quarry.sources.records import weather_readings
 from quarry.sources.tables import read_table
 from quarry.streaming.keyed_table import KeyedTable
 
 
 def stream_table(spark: SparkSession, folder: str, name: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files of ``folder`` (only ``<name>.parquet`` when a name is given)."""
-    sample = f"{folder.rstrip('/')}/{name}.parquet" if name else folder
-    reader = spark.readStream.schema(spark.read.parquet(sample).schema)
-    if name:
-        reader = reader.option("pathGlobFilter", f"{name}.parquet")
+    """Stream the Parquet files of a table: ``folder/<name>.parquet`` when a name is given (a folder
+    of part files, or a single file picked out of ``folder``), else every file under ``folder``."""
+    path = f"{folder.rstrip('/')}/{name}.parquet" if name else folder
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    if name and not is_directory(spark, path):
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
+    return reader.parquet(path)
 
 
 def _run(query_builder, checkpoint: str, available_now: bool = True):

@@ -103,3 +103,18 @@ def test_incremental_word_count_reprocessing_replaces(spark, scratch):
     job.process_files(spark.createDataFrame([("f3",), ("f7",)], "file_name string"))
     expected = Counter(w for _, _, v in rows for w in v.split())
     assert_same_rows(job.refresh_totals().collect(), list(expected.items()))
+
+
+def test_stream_table_reads_folder_and_single_file_tables(spark, scratch):
+    import glob
+    import os
+    import shutil
+
+    rows = [("a", 1, "x y"), ("b", 1, "y")]
+    spark.createDataFrame(rows, LINES).repartition(2).write.parquet(f"{scratch}/dir/text_lines.parquet")
+    spark.createDataFrame(rows, LINES).coalesce(1).write.parquet(f"{scratch}/tmp")
+    os.makedirs(f"{scratch}/single")
+    shutil.copy(glob.glob(f"{scratch}/tmp/part-*.parquet")[0], f"{scratch}/single/text_lines.parquet")
+    for i, folder in enumerate((f"{scratch}/dir", f"{scratch}/single")):
+        _, table = run_stream_word_count(spark, stream_table(spark, folder, "text_lines"), f"{scratch}/state{i}")
+        assert_same_rows(table.read().collect(), [("x", 1), ("y", 2)])
