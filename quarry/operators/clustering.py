@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.vectors import nearest_centre, squared_distance
+from quarry.functions.vectors import nearest_centre
 from quarry.session import path_exists
 
 # Centres are attached to every task; more than this many is refused rather than broadcast.
@@ -111,5 +111,3 @@ def kmeans_costs(points: DataFrame, history: DataFrame, iterations: int, feature
         F.inline(F.array(*[F.struct(F.lit(i).alias("iteration"), F.col(f"c{i}").alias("cost")) for i in range(iterations + 1)]))
     )
 
-
-__all__ = ["assign_clusters", "update_centroids", "fit_kmeans", "kmeans_costs", "squared_distance"]

@@ -14,7 +14,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from quarry.functions.text import whitespace_tokens, word_tokens
 from quarry.operators.aggregates import max_with_floor
-from quarry.plans.tweets import count_by_sign, count_hashtags, hashtags, keyed_messages, lexicon
+from quarry.plans.tweets import count_by_sign, hashtags, keyed_messages, lexicon
 from quarry.plans.weather import TEMPERATURE_FLOOR
 from quarry.operators.joins import bounded_broadcast
 from quarry.session import is_directory, new_work_dir

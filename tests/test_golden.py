@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
 
 from quarry.plans import flags, ngrams, postings, providers, songs, tweets, weather, words
 

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from quarry.operators.clustering import assign_clusters, fit_kmeans, kmeans_costs
 from quarry.plans import providers
