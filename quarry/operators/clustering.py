@@ -13,16 +13,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.vectors import nearest_centre
+from quarry.operators.joins import fits_broadcast
 from quarry.session import path_exists
 
 # Centres are attached to every task; more than this many is refused rather than broadcast.
 MAX_CENTRES = 100_000
+MAX_CENTRE_BYTES = 64 * 1024 * 1024
 
 
 def check_centres(centres: DataFrame) -> None:
-    """Refuse more than ``MAX_CENTRES`` centres, since every task receives all of them."""
-    if centres.limit(MAX_CENTRES + 1).count() > MAX_CENTRES:
-        raise ValueError(f"more than {MAX_CENTRES} centres; k-means here expects a small k")
+    """Refuse more than ``MAX_CENTRES`` centres or ``MAX_CENTRE_BYTES`` of them, since every task
+    receives all of them."""
+    if not fits_broadcast(centres, MAX_CENTRES, MAX_CENTRE_BYTES):
+        raise ValueError(f"more than {MAX_CENTRES} centres or {MAX_CENTRE_BYTES} bytes; k-means here expects a small k")
 
 
 def _centres_array(centres: DataFrame):
@@ -110,4 +113,3 @@ def kmeans_costs(points: DataFrame, history: DataFrame, iterations: int, feature
     return sums.select(
         F.inline(F.array(*[F.struct(F.lit(i).alias("iteration"), F.col(f"c{i}").alias("cost")) for i in range(iterations + 1)]))
     )
-

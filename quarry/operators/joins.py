@@ -5,18 +5,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Word lists (stop words, lexicons, dictionaries) up to this many rows are broadcast to every task.
-# Beyond it the join falls back to a shuffle join, which handles any size.
+# Small sides (word lists, stem maps, stream batches) are broadcast only within both bounds.
+# Beyond them a join falls back to a shuffle join, which handles any size.
 MAX_BROADCAST_ROWS = 2_000_000
+MAX_BROADCAST_BYTES = 256 * 1024 * 1024
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged.
+def broadcast_size(df: DataFrame, max_rows: int) -> tuple[int, int]:
+    """(rows, bytes) of ``df``, reading at most ``max_rows + 1`` rows. Bytes are the JSON length of
+    each row, which overstates the in-memory size, so a side that fits is proven to fit."""
+    row = df.limit(max_rows + 1).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.coalesce(F.sum(F.octet_length(F.to_json(F.struct(*df.columns)))), F.lit(0)).alias("bytes"),
+    ).first()
+    return int(row["rows"]), int(row["bytes"])
 
-    The check is a bounded count: it stops reading after ``max_rows + 1`` rows.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+
+def fits_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+    rows, size = broadcast_size(df, max_rows)
+    return rows <= max_rows and size <= max_bytes
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows and ``max_bytes`` bytes,
+    else unchanged. The check stops reading after ``max_rows + 1`` rows."""
+    return F.broadcast(df) if fits_broadcast(df, max_rows, max_bytes) else df
 
 
 def word_set(words: DataFrame, word: str = "word") -> DataFrame:

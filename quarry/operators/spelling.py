@@ -21,6 +21,7 @@ from quarry.operators.joins import word_set
 from quarry.session import default_parallelism
 
 MAX_DICTIONARY_PASS = 500_000
+MAX_PASS_BYTES = 64 * 1024 * 1024
 
 # First pass bound for the nearest-word search.
 NEAR_DISTANCE = 2
@@ -28,8 +29,8 @@ NEAR_DISTANCE = 2
 
 def _dictionary_chunks(dictionary: DataFrame, max_words: int) -> list[DataFrame]:
     words = word_set(dictionary)
-    n = words.count()
-    chunks = max(1, math.ceil(n / max_words))
+    stats = words.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(F.octet_length("word")), F.lit(0)).alias("b")).first()
+    chunks = max(1, math.ceil(stats["n"] / max_words), math.ceil(stats["b"] / MAX_PASS_BYTES))
     if chunks == 1:
         return [words]
     part = F.pmod(F.xxhash64("word"), F.lit(chunks))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from quarry.functions.stemming import stem_column
 from quarry.functions.text import word_tokens
 from quarry.operators import joins
-from quarry.operators.joins import bounded_broadcast, word_set
+from quarry.operators.joins import MAX_BROADCAST_BYTES, bounded_broadcast, fits_broadcast, word_set
 from quarry.operators.spelling import edit_distance_pairs as _edit_distance_pairs
 from quarry.operators.spelling import nearest_word
 from quarry.sources.sinks import write_bags
@@ -84,7 +84,8 @@ def stem_tokens(tokens: DataFrame, word: str = "word", max_vocabulary: int = MAX
     distinct words once.
     """
     vocab = tokens.select(F.col(word).alias("_w")).where(F.col("_w").isNotNull()).distinct()
-    if vocab.limit(max_vocabulary + 1).count() <= max_vocabulary:
+    # Stems are never longer than their words, so twice the vocabulary bounds the map.
+    if fits_broadcast(vocab, max_vocabulary, MAX_BROADCAST_BYTES // 2):
         stem_map = vocab.select("_w", stem_column("_w").alias("stem"))
         return tokens.join(F.broadcast(stem_map), tokens[word] == stem_map["_w"], "left").drop("_w")
     return tokens.withColumn("stem", stem_column(word))

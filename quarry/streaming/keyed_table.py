@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quarry.operators.joins import fits_broadcast
 from quarry.session import delete_path, list_subdirs, path_exists
 
 _PREFIX = "v="
@@ -82,7 +83,7 @@ class KeyedTable:
         old = current.select(*[F.col(c).alias(f"_o_{c}") for c in current.columns])
         new = batch.select(*[F.col(c).alias(f"_n_{c}") for c in self.keys + self.values], F.lit(True).alias("_in_batch"))
         cond = reduce(lambda a, b: a & b, [F.col(f"_o_{k}").eqNullSafe(F.col(f"_n_{k}")) for k in self.keys])
-        if new.limit(MAX_BROADCAST_BATCH + 1).count() <= MAX_BROADCAST_BATCH:
+        if fits_broadcast(new, MAX_BROADCAST_BATCH):
             small = F.broadcast(new)
             untouched = old.join(small, cond, "left_anti")
             touched = old.join(small, cond, "left_semi").join(small, cond, "right")
