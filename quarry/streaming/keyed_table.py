@@ -79,9 +79,26 @@ class KeyedTable:
         batch's keys (a broadcast semi-join) meet the batch in a small join. A larger batch is
         merged with one full outer join.
         """
-        current = self._read_version(self._latest(below=batch_id))
+        latest = self._latest(below=batch_id)
+        if latest is None:
+            # Nothing stored yet: the batch is the table.
+            batch.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]).write.mode("overwrite").parquet(
+                self._path(batch_id)
+            )
+            self._retire(batch_id)
+            return
+        current = self._read_version(latest)
         old = current.select(*[F.col(c).alias(f"_o_{c}") for c in current.columns])
-        new = batch.select(*[F.col(c).alias(f"_n_{c}") for c in self.keys + self.values], F.lit(True).alias("_in_batch"))
+        # The batch is read several times (size check, joins); keep it rather than recompute it.
+        new = batch.select(
+            *[F.col(c).alias(f"_n_{c}") for c in self.keys + self.values], F.lit(True).alias("_in_batch")
+        ).persist()
+        try:
+            self._merge(old, new, batch_id, mode)
+        finally:
+            new.unpersist()
+
+    def _merge(self, old: DataFrame, new: DataFrame, batch_id: int, mode: str) -> None:
         cond = reduce(lambda a, b: a & b, [F.col(f"_o_{k}").eqNullSafe(F.col(f"_n_{k}")) for k in self.keys])
         if fits_broadcast(new, MAX_BROADCAST_BATCH):
             small = F.broadcast(new)
