@@ -65,3 +65,18 @@ def test_tokenisers_match_python(spark, texts):
     for t, row in zip(texts, got):
         assert list(row.w) == re.findall(r"[^ \t\n\r\f]+", t)
         assert list(row.k) == re.findall(r'[^ ",()*\n\r]+', t.lower())
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_cleaned_words_are_dictionary_words(spark, folder):
+    d = f"{data_root()}/{folder}"
+    words_out = {w for r in postings.clean_descriptions(spark, d).collect() for w in r.words}
+    lists = spark.read.parquet(f"{d}/word_lists.parquet").where("list = 'dictionary' and word <> ''")
+    assert words_out <= {r.word for r in lists.collect()}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_scaled_values_lie_in_unit_interval(spark, folder):
+    rows = providers.minmax_normalize(spark, f"{data_root()}/{folder}").collect()
+    values = [v for r in rows for v in r[1:] if v is not None]
+    assert values and all(0.0 <= v <= 1.0 for v in values)
