@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.text import word_tokens
-from quarry.operators.joins import lexicon_join
+from quarry.operators.joins import bounded_broadcast, lexicon_join
 from quarry.sources.sinks import write_split
 from quarry.sources.tables import read_table
 
@@ -65,24 +65,37 @@ def matches(tweets: DataFrame, word_lists: DataFrame) -> DataFrame:
     return lexicon_join(tokens, lexicon(word_lists)).select("msg_key", "word", "score")
 
 
+def _key_scores(tweets: DataFrame, word_lists: DataFrame, row_cols: dict[str, Column] | None = None, *carry: Column) -> DataFrame:
+    """(msg_key, score, hits, carried aggregates) for every key: ``score`` sums the lexicon rows its
+    tokens match and ``hits`` counts them.
+
+    Messages are read once: each is exploded to its tokens (a message without tokens keeps one
+    row), left-joined to the lexicon (broadcast after a size check) and aggregated by key, all in
+    generated code with one shuffle. ``row_cols`` are per-message values computed before the
+    explode, for the ``carry`` aggregates to use.
+    """
+    row_cols = row_cols or {}
+    msgs = keyed_messages(tweets).select("msg_key", "text", *[e.alias(n) for n, e in row_cols.items()])
+    per_word = lexicon(word_lists).groupBy("word").agg(
+        F.sum("score").cast("bigint").alias("net"), F.count(F.lit(1)).alias("rows")
+    )
+    tokens = msgs.select("msg_key", *row_cols, F.explode_outer(word_tokens("text")).alias("word"))
+    joined = tokens.join(bounded_broadcast(per_word), "word", "left")
+    return joined.groupBy("msg_key").agg(
+        F.coalesce(F.sum("net"), F.lit(0)).cast("bigint").alias("score"),
+        F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("hits"),
+        *carry,
+    )
+
+
 def scores(tweets: DataFrame, word_lists: DataFrame) -> DataFrame:
     """(msg_key, score) for keys with at least one match."""
-    return matches(tweets, word_lists).groupBy("msg_key").agg(F.sum("score").cast("bigint").alias("score"))
+    return _key_scores(tweets, word_lists).where(F.col("hits") > 0).select("msg_key", "score")
 
 
-def all_key_scores(tweets: DataFrame, word_lists: DataFrame, *carry: Column) -> DataFrame:
-    """(msg_key, score, carried aggregates) for every key, 0 when nothing matches.
-
-    Every message contributes a zero row and every match its score to one aggregation per key,
-    so keys with and without matches come out of a single shuffle.
-    """
-    msgs = keyed_messages(tweets)
-    zero = msgs.select("msg_key", F.lit(0).alias("score"), "handle", "date")
-    hits = (
-        lexicon_join(msgs.select("msg_key", F.explode(word_tokens("text")).alias("word")), lexicon(word_lists))
-        .select("msg_key", "score", F.lit(None).cast("string").alias("handle"), F.lit(None).cast("string").alias("date"))
-    )
-    return zero.unionByName(hits).groupBy("msg_key").agg(F.sum("score").cast("bigint").alias("score"), *carry)
+def all_key_scores(tweets: DataFrame, word_lists: DataFrame, row_cols: dict[str, Column] | None = None, *carry: Column) -> DataFrame:
+    """(msg_key, score, carried aggregates) for every key, 0 when nothing matches."""
+    return _key_scores(tweets, word_lists, row_cols, *carry).drop("hits")
 
 
 def label(score: Column | str) -> Column:
@@ -140,7 +153,7 @@ def tweet_sentiment_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Positive, negative and neutral message keys per UTC day."""
-    s = all_key_scores(_tweets(spark, tables_dir), _word_lists(spark, tables_dir), F.min(utc_day("date")).alias("day"))
+    s = all_key_scores(_tweets(spark, tables_dir), _word_lists(spark, tables_dir), {"day": utc_day("date")}, F.min("day").alias("day"))
     return (
         s.where(F.col("day").isNotNull())
         .groupBy("day")
@@ -158,7 +171,9 @@ def handle_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     A key's handles are collected with its score (a key has very few), then each handle counts
     the key once.
     """
-    s = all_key_scores(_tweets(spark, tables_dir), _word_lists(spark, tables_dir), F.collect_set("handle").alias("handles"))
+    s = all_key_scores(
+        _tweets(spark, tables_dir), _word_lists(spark, tables_dir), {"handle": F.col("handle")}, F.collect_set("handle").alias("handles")
+    )
     return (
         s.select("score", F.explode("handles").alias("handle"))
         .groupBy("handle")

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from quarry.plans import flags, ngrams, postings, providers, songs, tweets, weather, words
 
-from .conftest import assert_same_rows
+from .conftest import assert_same_rows, data_root
 from .helpers import flagged_line, song_line, weather_line, write_tables
 
 
@@ -171,3 +171,11 @@ def test_minmax_normalize(spark, scratch):
     d = write_tables(spark, scratch, {"provider_services": (rows, schema)})
     got = {r.npi: (r.norm_line_srvc_cnt, r.norm_bene_unique_cnt) for r in providers.minmax_normalize(spark, d).collect()}
     assert got == {"1": (0.0, None), "2": (0.25, None), "3": (1.0, None), "4": (None, None)}
+
+
+def test_large_lexicon_path_gives_same_scores(spark, monkeypatch):
+    d = f"{data_root()}/sf0.001"
+    expected = {f.__name__: f(spark, d).collect() for f in (tweets.tweet_scores, tweets.tweet_sentiment_labels, tweets.handle_sentiment)}
+    monkeypatch.setattr(tweets, "bounded_broadcast", lambda df, *a, **k: df)
+    for f in (tweets.tweet_scores, tweets.tweet_sentiment_labels, tweets.handle_sentiment):
+        assert_same_rows(f(spark, d).collect(), expected[f.__name__])
