@@ -20,6 +20,11 @@ from quarry.session import path_exists
 MAX_CENTRES = 100_000
 MAX_CENTRE_BYTES = 64 * 1024 * 1024
 
+# Up to this many centres, and coordinates over all of them, distances are written out as plain
+# arithmetic (generated code) instead of a lambda over an array.
+MAX_UNROLLED_CENTRES = 64
+MAX_UNROLLED_TERMS = 2048
+
 
 def check_centres(centres: DataFrame) -> None:
     """Refuse more than ``MAX_CENTRES`` centres or ``MAX_CENTRE_BYTES`` of them, since every task
@@ -32,15 +37,46 @@ def _centres_array(centres: DataFrame):
     return centres.select(F.array_sort(F.collect_list(F.struct(F.col("cluster"), F.col("center"))))).scalar()
 
 
+def _small_centres(centres: DataFrame) -> list[tuple[int, list[float]]] | None:
+    """The centres as Python values when k x dim is small enough to write out as expressions."""
+    rows = centres.select("cluster", "center").limit(MAX_UNROLLED_CENTRES + 1).collect()
+    if len(rows) > MAX_UNROLLED_CENTRES or sum(len(r.center) for r in rows) > MAX_UNROLLED_TERMS:
+        return None
+    return [(int(r.cluster), [float(x) for x in r.center]) for r in rows]
+
+
+def _nearest_unrolled(point, centres: list[tuple[int, list[float]]]):
+    """Struct(distance, cluster) of the nearest centre as plain arithmetic, added left to right in
+    coordinate order like ``squared_distance``, so it runs in generated code."""
+    options = []
+    for cluster, center in centres:
+        dist = F.lit(0.0).cast("double")
+        for i, c in enumerate(center):
+            d = point[i] - F.lit(c)
+            dist = dist + d * d
+        options.append(F.struct(dist.alias("distance"), F.lit(cluster).cast("bigint").alias("cluster")))
+    return options[0] if len(options) == 1 else F.least(*options)
+
+
+def nearest_expression(point, centres: DataFrame):
+    """Struct(distance, cluster) of the centre nearest to ``point``: written out as arithmetic for
+    a small k x dim, else found by a lambda over the centre array of a scalar subquery.
+    Returns (expression, needs_centres_column)."""
+    small = _small_centres(centres)
+    if small is not None and small:
+        return _nearest_unrolled(point, small), False
+    return nearest_centre(point, F.col("_centres")), True
+
+
 def assign_clusters(points: DataFrame, centres: DataFrame, features: str = "features", checked: bool = False) -> DataFrame:
     """Points with ``cluster`` (nearest centre by squared Euclidean distance, ties to the smallest
     cluster id) and ``distance`` (that squared distance). ``checked`` skips the size check when
     the centres descend from centres already checked."""
     if not checked:
         check_centres(centres)
-    with_centres = points.withColumn("_centres", _centres_array(centres))
-    best = nearest_centre(F.col(features), F.col("_centres"))
-    return with_centres.withColumn("_best", best).select(
+    best, needs_array = nearest_expression(F.col(features), centres)
+    base = points.withColumn("_centres", _centres_array(centres)) if needs_array else points
+    return base.withColumn("_best", best).select(
         *points.columns, F.col("_best.cluster").alias("cluster"), F.col("_best.distance").alias("distance")
     )
 
@@ -98,18 +134,24 @@ def kmeans_costs(points: DataFrame, history: DataFrame, iterations: int, feature
     """(iteration, cost): sum over points of the squared distance to the nearest centre of each
     iteration, all iterations computed in one pass over the points."""
     check_centres(history.where(F.col("iteration") == 0))
-    cols = []
+    # All iterations' centres in one small collect when they are few enough to write out.
+    limit = MAX_UNROLLED_CENTRES * (iterations + 1)
+    rows = history.select("iteration", "cluster", "center").limit(limit + 1).collect()
+    sets: dict[int, list] = {}
+    if len(rows) <= limit and sum(len(r.center) for r in rows) <= MAX_UNROLLED_TERMS * (iterations + 1):
+        for r in rows:
+            sets.setdefault(int(r.iteration), []).append((int(r.cluster), [float(x) for x in r.center]))
+    dists, arrays = [], []
     for i in range(iterations + 1):
         centres = history.where(F.col("iteration") == i).select("cluster", "center")
-        cols.append(F.struct(F.lit(i).alias("iteration"), _centres_array(centres).alias("centres")))
-    attached = points.select(F.col(features), F.array(*cols).alias("_sets"))
-    per_point = attached.select(
-        F.transform(
-            "_sets",
-            lambda s: nearest_centre(F.col(features), s["centres"])["distance"],
-        ).alias("_d")
-    )
-    sums = per_point.agg(*[F.sum(F.col("_d")[i]).alias(f"c{i}") for i in range(iterations + 1)])
+        small = sets.get(i) if sets else _small_centres(centres)
+        if small and len(small) <= MAX_UNROLLED_CENTRES and sum(len(c) for _, c in small) <= MAX_UNROLLED_TERMS:
+            dists.append(_nearest_unrolled(F.col(features), small)["distance"].alias(f"_d{i}"))
+        else:
+            arrays.append(_centres_array(centres).alias(f"_c{i}"))
+            dists.append(nearest_centre(F.col(features), F.col(f"_c{i}"))["distance"].alias(f"_d{i}"))
+    per_point = points.select(F.col(features), *arrays).select(*dists)
+    sums = per_point.agg(*[F.sum(f"_d{i}").alias(f"c{i}") for i in range(iterations + 1)])
     return sums.select(
         F.inline(F.array(*[F.struct(F.lit(i).alias("iteration"), F.col(f"c{i}").alias("cost")) for i in range(iterations + 1)]))
     )

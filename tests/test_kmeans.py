@@ -84,3 +84,12 @@ def test_assignment_needs_no_shuffle(spark):
     plan = providers.assign_to_seeds(spark, tables)._jdf.queryExecution().executedPlan().toString()
     main = plan.split("Subquery")[0]
     assert "Exchange" not in main
+
+
+def test_large_k_path_gives_same_assignment(spark, monkeypatch):
+    from quarry.operators import clustering
+
+    d = f"{data_root()}/sf0.001"
+    expected = providers.assign_to_seeds(spark, d).collect()
+    monkeypatch.setattr(clustering, "MAX_UNROLLED_CENTRES", 0)
+    assert sorted(map(tuple, providers.assign_to_seeds(spark, d).collect())) == sorted(map(tuple, expected))
