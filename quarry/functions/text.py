@@ -78,7 +78,10 @@ def prefix_key(*cols: Column | str) -> Column:
 
 
 def matching_patterns(text: Column | str, patterns=NGRAM_PATTERNS) -> Column:
-    """The patterns found in the lowercased text, each at most once, in the given order."""
+    """The patterns found in the lowercased text, each at most once, in the given order.
+
+    The patterns are known when the plan is built, so each is one ``contains`` test in generated
+    code rather than a lambda over an array.
+    """
     lowered = F.lower(_col(text))
-    arr = F.array(*[F.lit(p) for p in patterns])
-    return F.filter(arr, lambda p: F.contains(lowered, p))
+    return F.array_compact(F.array(*[F.when(F.contains(lowered, F.lit(p)), F.lit(p)) for p in patterns]))
