@@ -17,7 +17,7 @@ from quarry.operators.aggregates import max_with_floor
 from quarry.plans.tweets import count_by_sign, hashtags, keyed_messages, lexicon
 from quarry.plans.weather import TEMPERATURE_FLOOR
 from quarry.operators.joins import bounded_broadcast
-from quarry.session import is_directory, new_work_dir
+from quarry.session import delete_path, is_directory, list_subdirs, new_work_dir
 from quarry.sources.records import weather_readings
 from quarry.sources.tables import read_table
 from quarry.streaming.keyed_table import KeyedTable
@@ -190,13 +190,15 @@ FILES_PER_BUCKET = 4
 
 
 class IncrementalWordCount:
-    """Word totals kept as per-file-bucket contributions, so reprocessing replaces, never adds.
-
-    Files are hashed into ``buckets`` groups. Processing a set of buckets recounts every file of
-    those buckets from the source and replaces exactly their partitions of ``state_dir/contrib``
-    (dynamic partition overwrite, committed atomically by Spark), so a rerun after a stop, or a
-    reprocessed file, never double counts. ``refresh_totals`` folds the contributions into the
-    totals table ``state_dir/totals``.
+    """Word totals kept as per-file contributions, so reprocessing a file replaces, never adds.
+
+    Contributions (file_name, word, n) live in ``state_dir/contrib``, partitioned by a hash bucket
+    of the file name. Processing a set of files reads only those files' lines from the source and
+    the stored contributions of the buckets they fall in; the new contents of those buckets are
+    written to a staging folder and then replace exactly those partitions (dynamic partition
+    overwrite, committed by Spark). A stop at any point leaves the old or the new contribution,
+    never half of one, and running the same files again gives the same result.
+    ``refresh_totals`` folds the contributions into the totals table ``state_dir/totals``.
     """
 
     def __init__(self, spark: SparkSession, lines: DataFrame, state_dir: str, buckets: int = FILE_BUCKETS):
@@ -208,34 +210,51 @@ class IncrementalWordCount:
     def bucket_of(self, file_name="file_name"):
         return F.pmod(F.xxhash64(F.col(file_name)), F.lit(self.buckets)).cast("int")
 
-    def process(self, bucket_ids: list[int]) -> None:
-        chosen = self.lines.withColumn("fbucket", self.bucket_of()).where(F.col("fbucket").isin(bucket_ids))
-        counts = chosen.select("fbucket", F.explode(whitespace_tokens("value")).alias("word")).groupBy("fbucket", "word").agg(
-            F.count(F.lit(1)).alias("n")
+    def process(self, files: DataFrame) -> None:
+        """(Re)count the files named in the one-column table ``files`` (column ``file_name``)."""
+        names = files.select("file_name").where(F.col("file_name").isNotNull()).distinct()
+        touched = [r[0] for r in names.select(self.bucket_of().alias("b")).distinct().collect()]
+        if not touched:
+            return
+        chosen = bounded_broadcast(names)
+        lines = self.lines.join(chosen, "file_name", "left_semi")
+        new = (
+            lines.select("file_name", F.explode(whitespace_tokens("value")).alias("word"))
+            .groupBy("file_name", "word")
+            .agg(F.count(F.lit(1)).alias("n"))
+            .withColumn("fbucket", self.bucket_of())
         )
-        # One empty marker row per processed bucket, so a bucket whose files became blank is
-        # still replaced.
-        markers = (
+        parts = [new]
+        contrib = f"{self.state_dir}/contrib"
+        if any(d.startswith("fbucket=") for d in list_subdirs(self.spark, contrib)):
+            old = self.spark.read.parquet(contrib).where(F.col("fbucket").isin(touched))
+            parts.append(old.join(chosen, "file_name", "left_anti").where(F.col("file_name").isNotNull()))
+        # One empty marker row per touched bucket, so a bucket left with no words is still replaced.
+        parts.append(
             self.spark.range(self.buckets)
-            .where(F.col("id").isin(bucket_ids))
-            .select(F.col("id").cast("int").alias("fbucket"), F.lit(None).cast("string").alias("word"), F.lit(0).cast("bigint").alias("n"))
+            .where(F.col("id").isin(touched))
+            .select(
+                F.lit(None).cast("string").alias("file_name"),
+                F.lit(None).cast("string").alias("word"),
+                F.lit(0).cast("bigint").alias("n"),
+                F.col("id").cast("int").alias("fbucket"),
+            )
         )
-        # A few files per bucket, split by word hash: a heavy bucket is written by several tasks
-        # and a batch does not leave one small file per bucket in every shuffle partition.
+        staged = parts[0]
+        for p in parts[1:]:
+            staged = staged.unionByName(p)
+        staging = new_work_dir(self.spark, "incremental-staging")
+        # A few files per bucket, split by word hash: a heavy bucket is written by several tasks.
         salt = F.pmod(F.xxhash64("word"), F.lit(FILES_PER_BUCKET))
+        staged.repartition(len(touched) * FILES_PER_BUCKET, F.col("fbucket"), salt).write.partitionBy("fbucket").parquet(staging)
         (
-            counts.unionByName(markers)
-            .repartition(len(bucket_ids) * FILES_PER_BUCKET, F.col("fbucket"), salt)
+            self.spark.read.parquet(staging)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("fbucket")
-            .parquet(f"{self.state_dir}/contrib")
+            .parquet(contrib)
         )
-
-    def process_files(self, file_names: DataFrame) -> None:
-        """Reprocess the buckets holding the given files (a one-column ``file_name`` table)."""
-        ids = [r[0] for r in file_names.select(self.bucket_of()).distinct().collect()]
-        self.process(ids)
+        delete_path(self.spark, staging)
 
     def refresh_totals(self) -> DataFrame:
         contrib = self.spark.read.parquet(f"{self.state_dir}/contrib")
@@ -245,12 +264,14 @@ class IncrementalWordCount:
 
 
 def incremental_word_count(spark: SparkSession, tables_dir: str, state_dir: str | None = None, batches: int = 2) -> DataFrame:
-    """Word totals built by merging per-file counts in batches; the first batch is then processed
-    a second time, which leaves the totals unchanged."""
+    """Word totals built by merging per-file counts in batches of files; the first batch is then
+    processed a second time, which leaves the totals unchanged."""
     state_dir = state_dir or new_work_dir(spark, "incremental-word-count")
-    job = IncrementalWordCount(spark, read_table(spark, tables_dir, "text_lines"), state_dir)
-    groups = [list(range(job.buckets))[i::batches] for i in range(batches)]
-    for g in groups:
-        job.process(g)
-    job.process(groups[0])
+    lines = read_table(spark, tables_dir, "text_lines")
+    job = IncrementalWordCount(spark, lines, state_dir)
+    files = lines.select("file_name").distinct()
+    group = F.pmod(F.xxhash64("file_name"), F.lit(batches))
+    for b in range(batches):
+        job.process(files.where(group == b))
+    job.process(files.where(group == 0))
     return job.refresh_totals()

@@ -97,12 +97,21 @@ def test_incremental_word_count_reprocessing_replaces(spark, scratch):
     rows = [(f"f{i}", j, f"w{i % 3} w{j}") for i in range(10) for j in range(3)]
     lines = spark.createDataFrame(rows, LINES)
     job = IncrementalWordCount(spark, lines, scratch, buckets=4)
-    job.process([0, 1])
-    job.process([2, 3])
-    job.process([1])
-    job.process_files(spark.createDataFrame([("f3",), ("f7",)], "file_name string"))
+
+    def names(*fs):
+        return spark.createDataFrame([(f,) for f in fs], "file_name string")
+
+    job.process(names(*[f"f{i}" for i in range(5)]))
+    job.process(names(*[f"f{i}" for i in range(5, 10)]))
+    job.process(names("f3", "f7"))
     expected = Counter(w for _, _, v in rows for w in v.split())
     assert_same_rows(job.refresh_totals().collect(), list(expected.items()))
+    # A file whose text changed replaces its old contribution when processed again.
+    changed = [r for r in rows if r[0] != "f3"] + [("f3", 0, "new words")]
+    job.lines = spark.createDataFrame(changed, LINES)
+    job.process(names("f3"))
+    expected = Counter(w for _, _, v in changed for w in v.split())
+    assert_same_rows(job.refresh_totals().collect(), list(expected.items()))
 
 
 def test_stream_table_reads_folder_and_single_file_tables(spark, scratch):
