@@ -69,3 +69,14 @@ def test_table_writers(spark, scratch):
     assert spark.read.parquet(f"{scratch}/ngq").count() > 0
     flags.write_flag_combo_avg(spark, d, f"{scratch}/fc", f"{scratch}/fcq")
     assert os.path.exists(f"{scratch}/fc/_SUCCESS")
+
+
+def test_command_line_runs_a_job(spark, scratch):
+    from quarry import cli
+
+    assert {"word_count", "kmeans_fit", "stream_word_count", "clean_descriptions"} <= set(cli.jobs())
+    d = f"{data_root()}/sf0.001"
+    assert cli.main(["run", "word_count", d, f"{scratch}/wc"]) == 0
+    assert spark.read.parquet(f"{scratch}/wc").count() == words.word_count(spark, d).count()
+    assert cli.main(["run", "top_words", d, f"{scratch}/tw", "--format", "tsv"]) == 0
+    assert len(_lines(f"{scratch}/tw")) == 100
