@@ -263,3 +263,96 @@ SELECT list_sort(list(DISTINCT id)) AS ids, count(*)::BIGINT AS rows, length(des
 FROM job_postings WHERE description IS NOT NULL AND description <> ''
 GROUP BY description HAVING count(*) >= 2
 """
+
+
+# ---------------------------------------------------------------------------------------------
+# The stemmer in SQL, one common table expression per step, used to check the stemming jobs.
+# A character is a vowel when it is a, e, i, o or u, or a y that is not first and whose previous
+# character is none of those five; m(s) counts vowel-consonant transitions of that pattern.
+# ---------------------------------------------------------------------------------------------
+
+_VOWELS_SQL = "('a','e','i','o','u')"
+
+
+def _char(s: str, i: str) -> str:
+    return f"substr({s}, ({i})::INTEGER + 1, 1)"
+
+
+def _pattern(s: str) -> str:
+    return (
+        f"array_to_string(list_transform(range(length({s})), lambda i: CASE WHEN {_char(s, 'i')} IN {_VOWELS_SQL} "
+        f"OR ({_char(s, 'i')} = 'y' AND i > 0 AND {_char(s, 'i - 1')} NOT IN {_VOWELS_SQL}) THEN 'V' ELSE 'C' END), '')"
+    )
+
+
+def _measure(s: str) -> str:
+    return f"len(regexp_extract_all({_pattern(s)}, 'VC'))"
+
+
+def _has_vowel(s: str) -> str:
+    return f"contains({_pattern(s)}, 'V')"
+
+
+def _ends(s: str, suffix: str) -> str:
+    return f"(length({s}) > {len(suffix)} AND ends_with({s}, '{suffix}'))"
+
+
+def _drop(s: str, n: int) -> str:
+    return f"left({s}, length({s}) - {n})"
+
+
+def _cvc(s: str) -> str:
+    return f"(length({s}) >= 3 AND ends_with({_pattern(s)}, 'CVC') AND right({s}, 1) NOT IN ('w','x','y') AND (length({s}) > 3 OR left({s}, 1) <> 'y'))"
+
+
+def _rules(s: str, rules, min_measure: int) -> str:
+    whens = " ".join(
+        f"WHEN {_ends(s, suf)} AND {_measure(_drop(s, len(suf)))} > {min_measure} THEN {_drop(s, len(suf))} || '{rep}'"
+        for suf, rep in rules
+    )
+    return f"CASE {whens} ELSE {s} END"
+
+
+def stem_sql(source: str, word: str = "word") -> str:
+    """Common table expressions stemming column ``word`` of relation ``source`` into ``stems``
+    (``word``, ``stem``), written step by step in SQL."""
+    from quarry.functions.stemming import PREFIXES, STEP2_RULES, STEP3_RULES, STEP4_SUFFIXES
+
+    prefix = " ".join(f"WHEN starts_with(c, '{p}') THEN substr(c, {len(p) + 1})" for p in PREFIXES)
+    repair = (
+        f"CASE WHEN length(r) = 1 THEN r WHEN {_ends('r', 'at')} OR {_ends('r', 'bl')} OR {_ends('r', 'iz')} THEN r || 'e' "
+        f"WHEN right(r, 1) = substr(r, length(r) - 1, 1) AND right(r, 1) NOT IN ('l','s','z') THEN {_drop('r', 1)} "
+        f"WHEN {_measure('r')} = 1 AND {_cvc('r')} THEN r || 'e' ELSE r END"
+    )
+    return f"""
+s_clean AS (SELECT {word} AS word, regexp_replace(lower({word}), '[^\\p{{L}}\\p{{Nd}}]', '', 'g') AS c FROM {source}),
+s_prefix AS (SELECT word, c, CASE WHEN length(c) <= 2 THEN c ELSE CASE {prefix} ELSE c END END AS p FROM s_clean),
+s_1a AS (SELECT word, c, p, CASE WHEN ends_with(p, 's') THEN
+           CASE WHEN {_ends('p', 'sses')} OR {_ends('p', 'ies')} THEN {_drop('p', 2)} WHEN length(p) = 1 THEN ''
+                WHEN substr(p, length(p) - 1, 1) <> 's' THEN {_drop('p', 1)} ELSE p END ELSE p END AS a FROM s_prefix),
+s_1b AS (SELECT *, CASE WHEN {_ends('a', 'eed')} THEN NULL
+                        WHEN {_ends('a', 'ed')} AND {_has_vowel(_drop('a', 2))} THEN {_drop('a', 2)}
+                        WHEN {_ends('a', 'ing')} AND {_has_vowel(_drop('a', 3))} THEN {_drop('a', 3)} END AS r FROM s_1a),
+s_1r AS (SELECT *, CASE WHEN {_ends('a', 'eed')} THEN CASE WHEN {_measure(_drop('a', 3))} > 0 THEN {_drop('a', 1)} ELSE a END
+                        WHEN r IS NOT NULL THEN {repair} ELSE a END AS b,
+                   coalesce(length(r) = 1, false) AS early FROM s_1b),
+s_1c AS (SELECT *, CASE WHEN NOT early AND {_ends('b', 'y')} AND {_has_vowel(_drop('b', 1))} THEN {_drop('b', 1)} || 'i' ELSE b END AS s1 FROM s_1r),
+s_2 AS (SELECT *, {_rules('s1', STEP2_RULES, 0)} AS s2 FROM s_1c),
+s_3 AS (SELECT *, {_rules('s2', STEP3_RULES, 0)} AS s3 FROM s_2),
+s_4 AS (SELECT *, {_rules('s3', [(x, '') for x in STEP4_SUFFIXES], 1)} AS s4 FROM s_3),
+s_5a AS (SELECT *, CASE WHEN right(s4, 1) = 'e' THEN
+           CASE WHEN {_measure('s4')} > 1 THEN {_drop('s4', 1)} WHEN {_measure('s4')} = 1 AND NOT {_cvc(_drop('s4', 1))} THEN {_drop('s4', 1)} ELSE s4 END
+           ELSE s4 END AS e5 FROM s_4),
+stems AS (SELECT word, CASE WHEN word = '' OR word IS NULL THEN NULL
+                            WHEN length(c) <= 2 OR p = '' THEN p
+                            WHEN a = '' THEN a
+                            WHEN length(e5) = 1 THEN e5
+                            WHEN ends_with(e5, 'll') AND {_measure('e5')} > 1 THEN {_drop('e5', 1)} ELSE e5 END AS stem FROM s_5a)
+"""
+
+
+STEMMED_VOCABULARY_SQL = f"""
+WITH vocab AS (SELECT word, count(*)::BIGINT AS n, count(DISTINCT id)::BIGINT AS postings FROM ({_REMAINING_SQL}) GROUP BY word),
+{stem_sql("vocab")}
+SELECT v.word, s.stem, v.n, v.postings FROM vocab v JOIN stems s USING (word)
+"""

@@ -63,6 +63,7 @@ CASES = [
     (postings.description_inverted_index, postings.DESCRIPTION_INVERTED_INDEX_SQL),
     (postings.description_term_frequency, postings.DESCRIPTION_TERM_FREQUENCY_SQL),
     (postings.duplicate_postings, postings.DUPLICATE_POSTINGS_SQL),
+    (postings.stemmed_vocabulary, postings.STEMMED_VOCABULARY_SQL),
     (providers.load_provider_services, providers.LOAD_PROVIDER_SERVICES_SQL),
     (providers.global_min_max, providers.GLOBAL_MIN_MAX_SQL),
     (providers.minmax_normalize, providers.MINMAX_NORMALIZE_SQL),

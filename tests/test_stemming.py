@@ -44,3 +44,18 @@ def test_stem_column_matches_python(spark):
     df = spark.createDataFrame([(w,) for w in words], "w string").repartition(3)
     got = {r.w: r.s for r in df.select("w", stem_column("w").alias("s")).collect()}
     assert got == {w: stem(w) for w in words}
+
+
+def test_python_and_sql_stemmers_agree():
+    import random
+
+    import duckdb
+
+    from quarry.plans.postings import stem_sql
+
+    rng = random.Random(11)
+    words = sorted(CASES) + ["".join(rng.choice("aeiouybcdlnstgmrxwz") for _ in range(rng.randint(1, 12))) for _ in range(3000)]
+    con = duckdb.connect()
+    con.execute("CREATE TABLE t AS SELECT unnest(?) AS word", [words])
+    got = dict(con.execute("WITH " + stem_sql("t") + " SELECT word, stem FROM stems").fetchall())
+    assert {w: got[w] for w in words} == {w: stem(w) for w in words}
