@@ -9,6 +9,7 @@ round.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -107,6 +108,15 @@ def fit_kmeans(
     with no points vanishes for good. Rounds already written under ``state_dir`` are kept, so a
     rerun after a stop resumes from the last finished round.
     """
+    # Points are read once per round; keep them for the rounds and release them afterwards.
+    points = points.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _fit(spark, points, seeds, state_dir, iterations, features)
+    finally:
+        points.unpersist()
+
+
+def _fit(spark: SparkSession, points: DataFrame, seeds: DataFrame, state_dir: str, iterations: int, features: str) -> DataFrame:
     if points.limit(1).count() == 0:
         raise ValueError("k-means has no points: every row has a null feature (a constant measure?)")
     check_centres(seeds)

@@ -7,7 +7,6 @@ with a null npi, are dropped. Every other row is its own data point, repeats inc
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -138,7 +137,8 @@ def one_round(spark: SparkSession, tables_dir: str) -> DataFrame:
 class KMeansRun:
     """One resumable k-means fit over the scaled provider points.
 
-    The scaled points are written once under ``state_dir/points`` and the centres of every round
+    The scaled points are written once under ``state_dir/points`` (and cached only while the
+    rounds run) and the centres of every round
     under ``state_dir/centres``; running again with the same ``state_dir`` reuses both and
     continues from the last finished round. Without a ``state_dir`` the folder is named by a
     fingerprint of the input files, the round count and the Spark application, so the jobs of one
@@ -163,7 +163,7 @@ class KMeansRun:
             path = f"{self.state_dir}/points"
             if not path_exists(self.spark, path + "/_SUCCESS"):
                 _points(self.spark, self.tables_dir).write.mode("overwrite").parquet(path)
-            self._points = self.spark.read.parquet(path).persist(StorageLevel.MEMORY_AND_DISK)
+            self._points = self.spark.read.parquet(path)
         return self._points
 
     def history(self) -> DataFrame:
