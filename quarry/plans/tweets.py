@@ -72,14 +72,15 @@ def _key_scores(tweets: DataFrame, word_lists: DataFrame, row_cols: dict[str, Co
     Messages are read once: each is exploded to its tokens (a message without tokens keeps one
     row), left-joined to the lexicon (broadcast after a size check) and aggregated by key, all in
     generated code with one shuffle. ``row_cols`` are per-message values computed before the
-    explode, for the ``carry`` aggregates to use.
+    explode (they may use the message's token array ``_tokens``), for the ``carry`` aggregates.
     """
     row_cols = row_cols or {}
-    msgs = keyed_messages(tweets).select("msg_key", "text", *[e.alias(n) for n, e in row_cols.items()])
+    msgs = keyed_messages(tweets).withColumn("_tokens", word_tokens("text"))
+    msgs = msgs.select("msg_key", "_tokens", *[e.alias(n) for n, e in row_cols.items()])
     per_word = lexicon(word_lists).groupBy("word").agg(
         F.sum("score").cast("bigint").alias("net"), F.count(F.lit(1)).alias("rows")
     )
-    tokens = msgs.select("msg_key", *row_cols, F.explode_outer(word_tokens("text")).alias("word"))
+    tokens = msgs.select("msg_key", *row_cols, F.explode_outer("_tokens").alias("word"))
     joined = tokens.join(bounded_broadcast(per_word), "word", "left")
     return joined.groupBy("msg_key").agg(
         F.coalesce(F.sum("net"), F.lit(0)).cast("bigint").alias("score"),
@@ -207,13 +208,16 @@ def hashtag_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per hashtag: message keys using it, and how many of those score positive, negative or 0.
 
     A key's score is its score over all its rows, as in the labels; a key counts once per tag.
+    Tags ride along with the scoring aggregation, so messages are read once.
     """
-    t, wl = _tweets(spark, tables_dir), _word_lists(spark, tables_dir)
-    keyed = keyed_messages(t).select(F.col("msg_key").alias("id"), "text")
-    key_tags = hashtags(keyed).select(F.col("id").alias("msg_key"), "tag").distinct()
-    key_scores = all_key_scores(t, wl)
+    s = all_key_scores(
+        _tweets(spark, tables_dir),
+        _word_lists(spark, tables_dir),
+        {"tags": F.filter("_tokens", lambda t: t.startswith("#") & (F.length(t) >= 2))},
+        F.array_distinct(F.flatten(F.collect_set("tags"))).alias("tags"),
+    )
     return (
-        key_tags.join(key_scores, "msg_key")
+        s.select("score", F.explode("tags").alias("tag"))
         .groupBy("tag")
         .agg(
             F.count(F.lit(1)).alias("messages"),
