@@ -181,18 +181,29 @@ def clean_descriptions(spark: SparkSession, tables_dir: str, drop_empty: bool =
     dictionary. A punctuation-only token stems to the empty string, which is corrected to a
     shortest dictionary word unless ``drop_empty`` is set. An id with no word left has no row, and
     an empty dictionary gives no rows at all.
+
+    Tokens are counted per (id, word), and everything after works on those pairs: the stem map is
+    built from their words, stems are counted per (id, stem) and checkpointed once, and a broadcast
+    dictionary marker splits known stems from the distinct unknown ones that go to the nearest-word
+    search. Needs ``spark.checkpoint.dir``.
     """
     i = Inputs(spark, tables_dir)
-    stems = stem_tokens(i.remaining()).select("id", F.col("stem").alias("word")).where(F.col("word").isNotNull())
+    pairs = i.remaining().groupBy("id", "word").agg(F.count(F.lit(1)).alias("n"))
+    stems = stem_tokens(pairs).where(F.col("stem").isNotNull())
     if drop_empty:
-        stems = stems.where(F.col("word") != "")
-    dictionary = i.dictionary_side()
-    known = stems.join(dictionary, "word", "left_semi")
-    unknown_pairs = stems.join(dictionary, "word", "left_anti").distinct()
-    corrections = nearest_word(unknown_pairs.select("word"), i.dictionary)
-    fixed = unknown_pairs.join(corrections, "word").select("id", F.col("correction").alias("word"))
-    words = known.select("id", "word").unionByName(fixed)
-    return words.groupBy("id").agg(F.array_sort(F.collect_list("word")).alias("words"))
+        stems = stems.where(F.col("stem") != "")
+    # Three branches read these counts (known stems, the distinct unknown stems searched, and the
+    # unknown stems joined back); a reliable checkpoint in the shared checkpoint folder computes
+    # the tokenising and stemming once and cuts the lineage.
+    per_stem = stems.groupBy("id", F.col("stem").alias("word")).agg(F.sum("n").alias("n")).checkpoint()
+    marker = i.dictionary_side().select("word", F.lit(True).alias("known"))
+    tagged = per_stem.join(marker, "word", "left")
+    known = tagged.where(F.col("known")).select("id", F.array_repeat("word", F.col("n").cast("int")).alias("ws"))
+    unknown = tagged.where(F.col("known").isNull()).select("id", "word")
+    corrections = nearest_word(unknown.select("word"), i.dictionary)
+    fixed = unknown.join(corrections, "word").select("id", F.array("correction").alias("ws"))
+    words = known.unionByName(fixed)
+    return words.groupBy("id").agg(F.array_sort(F.flatten(F.collect_list("ws"))).alias("words"))
 
 
 def stemmed_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -23,8 +23,14 @@ def test_stopwords_and_dictionary_are_broadcast(spark):
 
 def test_only_stemming_runs_python(spark):
     d = f"{data_root()}/sf0.001"
-    assert "ArrowEvalPython" in _plan(postings.clean_descriptions(spark, d))
-    for df in (words.word_count(spark, d), postings.spelling_corrections(spark, d), songs.artist_max_duration(spark, d)):
+    assert "ArrowEvalPython" in _plan(postings.stemmed_vocabulary(spark, d))
+    # The cleaning job stems in its checkpoint step; what it returns reads the checkpoint.
+    for df in (
+        words.word_count(spark, d),
+        postings.spelling_corrections(spark, d),
+        songs.artist_max_duration(spark, d),
+        postings.clean_descriptions(spark, d),
+    ):
         plan = _plan(df)
         assert "EvalPython" not in plan and "ArrowEvalPython" not in plan
 
