@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.text import is_decimal, to_double
-from quarry.sources.sinks import write_tsv
+from quarry.sources.sinks import write_rows_and_quarantine, write_tsv
 from quarry.operators.filters import filter_flag
-from quarry.sources.records import MIN_FLAG_FIELDS, flagged_fields, parse_flagged
+from quarry.sources.records import MIN_FLAG_FIELDS, flagged_fields, parse_flagged, parse_flagged_from_fields
 from quarry.sources.tables import read_table
 
 KEEP_FLAG = "false"
@@ -90,13 +90,19 @@ FROM ({_FIELDS_SQL}) WHERE keyed GROUP BY combo
 
 def write_flagged_records(spark: SparkSession, tables_dir: str, out_path: str, quarantine_path: str) -> None:
     """Write the typed records and the unparseable lines with their reason."""
-    rows, bad = parse_flagged(_lines(spark, tables_dir))
-    rows.write.mode("overwrite").parquet(out_path)
-    bad.write.mode("overwrite").parquet(quarantine_path)
+    write_rows_and_quarantine(
+        flagged_fields(_lines(spark, tables_dir)),
+        parse_flagged_from_fields,
+        lambda rows: rows.write.mode("overwrite").parquet(out_path),
+        quarantine_path,
+    )
 
 
 def write_flag_combo_avg(spark: SparkSession, tables_dir: str, out_path: str, quarantine_path: str) -> None:
     """Write ``combo<TAB>mean`` lines and the kept lines that could not be parsed."""
-    result, bad = combo_average(flagged_fields(_lines(spark, tables_dir)))
-    write_tsv(result, out_path, mode="overwrite")
-    bad.write.mode("overwrite").parquet(quarantine_path)
+    write_rows_and_quarantine(
+        flagged_fields(_lines(spark, tables_dir)),
+        combo_average,
+        lambda result: write_tsv(result, out_path, mode="overwrite"),
+        quarantine_path,
+    )

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from quarry.functions.text import NGRAM_PATTERNS, matching_patterns
 from quarry.operators.aggregates import top_k_per_group
 from quarry.sources.records import load_ngrams as _load_ngrams
-from quarry.sources.records import unify_ngrams
+from quarry.sources.records import split_ngrams, unify_ngrams
+from quarry.sources.sinks import write_rows_and_quarantine
 from quarry.sources.tables import read_table
 
 TOP_GRAMS = 10
@@ -121,6 +122,9 @@ SELECT year, rank::INTEGER AS rank, gram, volume_count FROM (
 
 def write_ngrams(spark: SparkSession, tables_dir: str, out_path: str, quarantine_path: str) -> None:
     """Write the unified n-gram rows and the rows set aside for a null year or volume."""
-    rows, bad = _ngrams(spark, tables_dir)
-    rows.write.mode("overwrite").parquet(out_path)
-    bad.write.mode("overwrite").parquet(quarantine_path)
+    write_rows_and_quarantine(
+        _unified(spark, tables_dir),
+        split_ngrams,
+        lambda rows: rows.write.mode("overwrite").parquet(out_path),
+        quarantine_path,
+    )

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from quarry.functions.text import alpha_bucket
 from quarry.operators.aggregates import max_with_floor, non_nan, top_k_per_group
-from quarry.sources.records import MIN_SONG_FIELDS, four_digit_year, parse_songs, song_fields
-from quarry.sources.sinks import write_alpha_buckets, write_tsv
+from quarry.sources.records import MIN_SONG_FIELDS, four_digit_year, parse_songs, parse_songs_from_fields, song_fields
+from quarry.sources.sinks import write_alpha_buckets, write_rows_and_quarantine, write_tsv
 from quarry.sources.tables import read_table
 
 YEAR_LO, YEAR_HI = 2000, 2010
@@ -59,9 +59,12 @@ def songs_in_year_range(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def write_songs_in_year_range(spark: SparkSession, tables_dir: str, out_path: str, quarantine_path: str) -> None:
     """Write the sorted rows as tab-separated text and the quarantined lines as Parquet."""
-    rows, bad = songs_in_range(_fields(spark, tables_dir))
-    write_tsv(rows.orderBy("song", "artist"), out_path, mode="overwrite")
-    bad.write.mode("overwrite").parquet(quarantine_path)
+    write_rows_and_quarantine(
+        _fields(spark, tables_dir),
+        songs_in_range,
+        lambda rows: write_tsv(rows.orderBy("song", "artist"), out_path, mode="overwrite"),
+        quarantine_path,
+    )
 
 
 def _durations(fields: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -84,9 +87,12 @@ def artist_max_duration(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def write_artist_max_duration(spark: SparkSession, tables_dir: str, out_path: str, quarantine_path: str) -> None:
     """One output folder per non-empty bucket, rows sorted by artist in byte order."""
-    fields = _fields(spark, tables_dir)
-    write_alpha_buckets(artist_maxima(fields), "bucket", "artist", out_path, mode="overwrite")
-    _durations(fields)[1].write.mode("overwrite").parquet(quarantine_path)
+    write_rows_and_quarantine(
+        _fields(spark, tables_dir),
+        lambda f: (artist_maxima(f), _durations(f)[1]),
+        lambda rows: write_alpha_buckets(rows, "bucket", "artist", out_path, mode="overwrite"),
+        quarantine_path,
+    )
 
 
 def artist_song_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -183,6 +189,9 @@ GROUP BY 1
 
 def write_song_records(spark: SparkSession, tables_dir: str, out_path: str, quarantine_path: str) -> None:
     """Write the typed song records and the unparseable lines with their reason."""
-    rows, bad = parse_songs(read_table(spark, tables_dir, "song_lines"))
-    rows.write.mode("overwrite").parquet(out_path)
-    bad.write.mode("overwrite").parquet(quarantine_path)
+    write_rows_and_quarantine(
+        _fields(spark, tables_dir),
+        parse_songs_from_fields,
+        lambda rows: rows.write.mode("overwrite").parquet(out_path),
+        quarantine_path,
+    )

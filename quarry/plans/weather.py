@@ -12,8 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.aggregates import max_with_floor
-from quarry.sources.records import parse_weather, weather_readings
-from quarry.sources.sinks import write_tsv
+from quarry.sources.records import (
+    parse_weather,
+    parse_weather_from_fields,
+    weather_fields,
+    weather_readings,
+    weather_readings_from_fields,
+)
+from quarry.sources.sinks import write_rows_and_quarantine, write_tsv
 from quarry.sources.tables import read_table
 
 TEMPERATURE_FLOOR = -9000
@@ -37,9 +43,12 @@ def max_temperature_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def write_max_temperature_by_year(spark: SparkSession, tables_dir: str, out_path: str, quarantine_path: str) -> None:
     """Write ``year<TAB>max`` lines and the unusable lines with their reason."""
-    rows, bad = weather_readings(_lines(spark, tables_dir))
-    write_tsv(yearly_max(rows), out_path, mode="overwrite")
-    bad.write.mode("overwrite").parquet(quarantine_path)
+    write_rows_and_quarantine(
+        weather_fields(_lines(spark, tables_dir)),
+        weather_readings_from_fields,
+        lambda rows: write_tsv(yearly_max(rows), out_path, mode="overwrite"),
+        quarantine_path,
+    )
 
 
 def min_temperature_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -94,9 +103,12 @@ def parse_weather_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def write_weather_records(spark: SparkSession, tables_dir: str, out_path: str, quarantine_path: str) -> None:
     """Write the typed observations and the quarantined lines with their reason."""
-    rows, bad = parse_weather(_lines(spark, tables_dir))
-    rows.write.mode("overwrite").parquet(out_path)
-    bad.write.mode("overwrite").parquet(quarantine_path)
+    write_rows_and_quarantine(
+        weather_fields(_lines(spark, tables_dir)),
+        parse_weather_from_fields,
+        lambda rows: rows.write.mode("overwrite").parquet(out_path),
+        quarantine_path,
+    )
 
 
 # Usable lines in DuckDB, with the same layout (1-based substrings).

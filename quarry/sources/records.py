@@ -90,7 +90,11 @@ def weather_fields(df: DataFrame, line: str = "line") -> DataFrame:
 
 def weather_readings(df: DataFrame, line: str = "line") -> tuple[DataFrame, DataFrame]:
     """Usable weather lines with (year text, valid reading or null), and unusable lines."""
-    w = weather_fields(df, line)
+    return weather_readings_from_fields(weather_fields(df, line), line)
+
+
+def weather_readings_from_fields(w: DataFrame, line: str = "line") -> tuple[DataFrame, DataFrame]:
+    """``weather_readings`` of lines already sliced by ``weather_fields``."""
     rows = w.where("usable").select(
         "year",
         F.when(F.col("valid"), F.col("reading")).alias("temp"),
@@ -110,7 +114,11 @@ def parse_weather(df: DataFrame, line: str = "line") -> tuple[DataFrame, DataFra
     A line needs the usable test plus digits in the station and date-time ranges. When those
     digits do not form a real calendar date and time, ``observed_at`` is null and the row stays.
     """
-    w = weather_fields(df, line)
+    return parse_weather_from_fields(weather_fields(df, line), line)
+
+
+def parse_weather_from_fields(w: DataFrame, line: str = "line") -> tuple[DataFrame, DataFrame]:
+    """``parse_weather`` of lines already sliced by ``weather_fields``."""
     digits = (
         F.substring("text", 5, 11).rlike("^[0-9]{11}$") & F.substring("text", 16, 12).rlike("^[0-9]{12}$")
     )
@@ -167,7 +175,11 @@ def flagged_fields(df: DataFrame, line: str = "line") -> DataFrame:
 
 def parse_flagged(df: DataFrame, line: str = "line") -> tuple[DataFrame, DataFrame]:
     """Typed flagged records (value, combo, flag, n_fields) and unparseable lines."""
-    f = flagged_fields(df, line)
+    return parse_flagged_from_fields(flagged_fields(df, line), line)
+
+
+def parse_flagged_from_fields(f: DataFrame, line: str = "line") -> tuple[DataFrame, DataFrame]:
+    """``parse_flagged`` of lines already split by ``flagged_fields``."""
     ok = F.col("keyed") & is_decimal("value_text")
     reason = (
         F.when(F.col("n_fields") < MIN_FLAG_FIELDS, F.lit("fewer than 33 fields"))
@@ -215,7 +227,11 @@ def four_digit_year(year_text: Column | str) -> Column:
 
 def parse_songs(df: DataFrame, line: str = "line") -> tuple[DataFrame, DataFrame]:
     """Typed song records (song, album, artist, duration, year) and unparseable lines."""
-    s = song_fields(df, line)
+    return parse_songs_from_fields(song_fields(df, line), line)
+
+
+def parse_songs_from_fields(s: DataFrame, line: str = "line") -> tuple[DataFrame, DataFrame]:
+    """``parse_songs`` of lines already split by ``song_fields``."""
     ok = (F.col("n_fields") >= MIN_SONG_FIELDS) & F.col("duration").isNotNull()
     reason = F.when(F.col("n_fields") < MIN_SONG_FIELDS, F.lit("fewer than 166 fields")).when(
         F.col("duration").isNull(), F.lit("duration is not a number")
@@ -245,7 +261,11 @@ def unify_ngrams(unigrams: DataFrame, bigrams: DataFrame) -> DataFrame:
 
 def load_ngrams(unigrams: DataFrame, bigrams: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Unified n-gram rows with year and volume present, and the rows set aside for lacking one."""
-    rows = unify_ngrams(unigrams, bigrams)
+    return split_ngrams(unify_ngrams(unigrams, bigrams))
+
+
+def split_ngrams(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Unified rows with year and volume present, and those set aside for lacking one."""
     ok = F.col("year").isNotNull() & F.col("volume_count").isNotNull()
     bad = rows.where(~ok).withColumn(
         "reason", F.when(F.col("year").isNull(), F.lit("null year")).otherwise(F.lit("null volume_count"))

@@ -6,6 +6,9 @@ half-written result behind under the final path.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -66,3 +69,23 @@ def write_split(
 def write_centroid_history(history: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Centres of every k-means iteration, one folder per iteration."""
     history.write.mode(mode).partitionBy("iteration").parquet(path)
+
+
+def write_rows_and_quarantine(
+    parsed: DataFrame,
+    derive: Callable[[DataFrame], tuple[DataFrame, DataFrame]],
+    write_rows: Callable[[DataFrame], None],
+    quarantine_path: str,
+) -> None:
+    """Write a job's result and its quarantined lines from one parse of the input.
+
+    ``parsed`` (the sliced or split lines) is persisted, ``derive`` turns it into (rows, bad), and
+    both are written before it is released; a lost block is recomputed from the source.
+    """
+    kept = parsed.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rows, bad = derive(kept)
+        write_rows(rows)
+        bad.write.mode("overwrite").parquet(quarantine_path)
+    finally:
+        kept.unpersist()
