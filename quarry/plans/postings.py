@@ -18,6 +18,7 @@ from quarry.operators import joins
 from quarry.operators.joins import MAX_BROADCAST_BYTES, bounded_broadcast, fits_broadcast, word_set
 from quarry.operators.spelling import edit_distance_pairs as _edit_distance_pairs
 from quarry.operators.spelling import nearest_word
+from quarry.session import reliable_checkpoint
 from quarry.sources.sinks import write_bags
 from quarry.sources.tables import read_table
 
@@ -195,7 +196,7 @@ def clean_descriptions(spark: SparkSession, tables_dir: str, drop_empty: bool =
     # Three branches read these counts (known stems, the distinct unknown stems searched, and the
     # unknown stems joined back); a reliable checkpoint in the shared checkpoint folder computes
     # the tokenising and stemming once and cuts the lineage.
-    per_stem = stems.groupBy("id", F.col("stem").alias("word")).agg(F.sum("n").alias("n")).checkpoint()
+    per_stem = reliable_checkpoint(stems.groupBy("id", F.col("stem").alias("word")).agg(F.sum("n").alias("n")))
     marker = i.dictionary_side().select("word", F.lit(True).alias("known"))
     tagged = per_stem.join(marker, "word", "left")
     known = tagged.where(F.col("known")).select("id", F.array_repeat("word", F.col("n").cast("int")).alias("ws"))
