@@ -20,12 +20,15 @@ def minmax_scale(df: DataFrame, cols: Sequence[str], keep: Sequence[str] = (), p
     """``keep`` columns and ``(x - min) / (max - min)`` per column, named ``prefix + c``.
 
     A null value or a constant column (max equal to min) gives null. The statistics are one row
-    computed by a scalar subquery and attached to every row, with no join.
+    (two numbers per column), computed first and written into the plan as constants: later
+    expressions may copy the scaled values freely, and no join or repeated scan is needed.
     """
-    stats = global_min_max(df, cols)
-    attached = df.withColumn("_stats", stats.select(F.struct(*stats.columns)).scalar())
+    stats = global_min_max(df, cols).first()
     out = [F.col(k) for k in keep]
     for c in cols:
-        lo, hi = F.col(f"_stats.min_{c}"), F.col(f"_stats.max_{c}")
-        out.append(F.when(hi != lo, F.try_divide(F.col(c).cast("double") - lo, hi - lo)).alias(prefix + c))
-    return attached.select(*out)
+        lo, hi = stats[f"min_{c}"], stats[f"max_{c}"]
+        if lo is None or hi is None or lo == hi:
+            out.append(F.lit(None).cast("double").alias(prefix + c))
+        else:
+            out.append(((F.col(c).cast("double") - F.lit(lo)) / F.lit(hi - lo)).alias(prefix + c))
+    return df.select(*out)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from quarry.plans import postings, songs, tweets, weather, words
+from quarry.plans import postings, providers, songs, tweets, weather, words
 
 from .conftest import data_root
 
@@ -48,3 +48,10 @@ def test_top_k_is_cut_before_the_shuffle(spark):
 def test_partial_aggregation_before_shuffle(spark):
     plan = _plan(weather.max_temperature_by_year(spark, f"{data_root()}/sf0.001"))
     assert "partial_max" in plan
+
+
+def test_scaled_points_scan_their_table_once(spark):
+    d = f"{data_root()}/sf0.001"
+    for df in (providers.assign_to_seeds(spark, d), providers.minmax_normalize(spark, d)):
+        plan = _plan(df)
+        assert plan.count("provider_services.parquet") == 1 and "Subquery" not in plan
