@@ -55,3 +55,22 @@ def test_scaled_points_scan_their_table_once(spark):
     for df in (providers.assign_to_seeds(spark, d), providers.minmax_normalize(spark, d)):
         plan = _plan(df)
         assert plan.count("provider_services.parquet") == 1 and "Subquery" not in plan
+
+
+SINGLE_SCAN = [
+    (words.word_count, "text_lines"),
+    (weather.mean_temperature_by_station_month, "weather_lines"),
+    (songs.artist_song_stats, "song_lines"),
+    (tweets.handle_sentiment, "tweets"),
+    (tweets.hashtag_sentiment, "tweets"),
+    (postings.cogroup_words, "job_postings"),
+    (postings.spelling_corrections, "job_postings"),
+    (providers.provider_type_stats, "provider_services"),
+]
+
+
+def test_each_job_reads_its_large_table_once(spark):
+    d = f"{data_root()}/sf0.001"
+    for job, table in SINGLE_SCAN:
+        plan = _plan(job(spark, d)).split("== Initial Plan ==")[0]
+        assert plan.count(f"{table}.parquet") == 1, job.__name__
