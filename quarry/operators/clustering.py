@@ -1,8 +1,9 @@
 """k-means (Lloyd's algorithm) from given seed centres, as Spark jobs.
 
-Centres are few (k rows), so each round attaches them to every point through a scalar subquery
-and finds the nearest one inside the task: assignment needs no shuffle, and the only exchange per
-round carries partial sums, one row per cluster and task. Centres of every round are written to a
+Centres are few (k rows, size-checked), so every task gets all of them and finds each point's
+nearest one itself: for a small k the distances are written out as plain arithmetic (generated
+code), otherwise a lambda walks the centre array of a scalar subquery. Assignment needs no
+shuffle, and the only exchange per round carries partial sums, one row per cluster and task. Centres of every round are written to a
 folder, which cuts lineage between rounds and lets a stopped fit resume from the last finished
 round.
 """
