@@ -90,8 +90,9 @@ def _key_scores(tweets: DataFrame, word_lists: DataFrame, row_cols: dict[str, Co
 
 
 def scores(tweets: DataFrame, word_lists: DataFrame) -> DataFrame:
-    """(msg_key, score) for keys with at least one match."""
-    return _key_scores(tweets, word_lists).where(F.col("hits") > 0).select("msg_key", "score")
+    """(msg_key, score) for keys with at least one match: an inner join with the broadcast lexicon
+    drops unmatched tokens before the one aggregation by key."""
+    return matches(tweets, word_lists).groupBy("msg_key").agg(F.sum("score").cast("bigint").alias("score"))
 
 
 def all_key_scores(tweets: DataFrame, word_lists: DataFrame, row_cols: dict[str, Column] | None = None, *carry: Column) -> DataFrame:
