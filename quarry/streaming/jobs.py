@@ -16,7 +16,7 @@ from quarry.functions.text import whitespace_tokens, word_tokens
 from quarry.operators.aggregates import max_with_floor
 from quarry.plans.tweets import count_by_sign, hashtags, keyed_messages, lexicon
 from quarry.plans.weather import TEMPERATURE_FLOOR
-from quarry.operators.joins import bounded_broadcast
+from quarry.operators.joins import MAX_BROADCAST_BYTES, MAX_BROADCAST_ROWS, bounded_broadcast
 from quarry.session import delete_path, is_directory, list_subdirs, new_work_dir
 from quarry.sources.records import weather_readings
 from quarry.sources.tables import read_table
@@ -213,10 +213,18 @@ class IncrementalWordCount:
     def process(self, files: DataFrame) -> None:
         """(Re)count the files named in the one-column table ``files`` (column ``file_name``)."""
         names = files.select("file_name").where(F.col("file_name").isNotNull()).distinct()
-        touched = [r[0] for r in names.select(self.bucket_of().alias("b")).distinct().collect()]
+        # One pass over the names gives the touched buckets (at most ``buckets``) and the size
+        # check for broadcasting them.
+        stats = names.agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.coalesce(F.sum(F.octet_length("file_name") + 16), F.lit(0)).alias("bytes"),
+            F.collect_set(self.bucket_of()).alias("touched"),
+        ).first()
+        touched = sorted(stats["touched"])
         if not touched:
             return
-        chosen = bounded_broadcast(names)
+        fits = stats["rows"] <= MAX_BROADCAST_ROWS and stats["bytes"] <= MAX_BROADCAST_BYTES
+        chosen = F.broadcast(names) if fits else names
         lines = self.lines.join(chosen, "file_name", "left_semi")
         new = (
             lines.select("file_name", F.explode(whitespace_tokens("value")).alias("word"))
