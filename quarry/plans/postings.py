@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.stemming import stem_column
+from quarry.functions.stemming import PREFIXES, STEP2_RULES, STEP3_RULES, STEP4_SUFFIXES, stem_column
 from quarry.functions.text import word_tokens
 from quarry.operators import joins
 from quarry.operators.joins import MAX_BROADCAST_BYTES, bounded_broadcast, fits_broadcast, word_set
@@ -330,8 +330,6 @@ def _rules(s: str, rules, min_measure: int) -> str:
 def stem_sql(source: str, word: str = "word") -> str:
     """Common table expressions stemming column ``word`` of relation ``source`` into ``stems``
     (``word``, ``stem``), written step by step in SQL."""
-    from quarry.functions.stemming import PREFIXES, STEP2_RULES, STEP3_RULES, STEP4_SUFFIXES
-
     prefix = " ".join(f"WHEN starts_with(c, '{p}') THEN substr(c, {len(p) + 1})" for p in PREFIXES)
     repair = (
         f"CASE WHEN length(r) = 1 THEN r WHEN {_ends('r', 'at')} OR {_ends('r', 'bl')} OR {_ends('r', 'iz')} THEN r || 'e' "

@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quarry.operators.clustering import check_centres
+from quarry.sources.records import field, last_field, scan_fixed_width, split_fields
+
 
 def scan_lines(spark: SparkSession, path: str) -> DataFrame:
     """One row per text line, column ``value``. ``path`` may be a glob over many files."""
@@ -57,8 +60,6 @@ def scan_centroids(spark: SparkSession, path: str, skip: int = 2, dim: int = 9)
     The cluster id is the 1-based line position. A seed file holds k lines, so numbering them
     through a single ordered window is cheap.
     """
-    from quarry.operators.clustering import check_centres
-
     tokens = F.split(F.trim(F.col("value")), r"\s+", -1)
     lines = spark.read.text(path).where(F.trim(F.col("value")) != "")
     check_centres(lines)
@@ -92,8 +93,6 @@ def scan_positional(
     name to (index, type). A line that is too short or holds an uncastable value fails the job
     (``on_error="fail"``), is skipped (``"drop"``) or gives nulls (``"null"``).
     """
-    from quarry.sources.records import field, last_field, split_fields
-
     parts = split_fields(F.col("value"), sep)
     df = spark.read.text(path).withColumn("_f", parts)
     cols, checks = [], []
@@ -117,8 +116,6 @@ def scan_fixed_width_file(
     A line shorter than the layout's last end fails the job, is skipped or gives nulls for the
     ranges it does not cover, according to ``on_error``.
     """
-    from quarry.sources.records import scan_fixed_width
-
     need = max(end for _, end in layout.values())
     df = spark.read.text(path)
     df = _apply_policy(df, F.length("value") >= need, on_error, "short line")
@@ -136,8 +133,6 @@ def scan_multi_layout(spark: SparkSession, inputs: list[tuple[str, str, dict]])
     index or to a list of indexes whose values are joined by a space. Every input must produce
     the same names; rows are unioned by name, duplicates kept.
     """
-    from quarry.sources.records import field, split_fields
-
     out = None
     for path, sep, spec in inputs:
         parts = split_fields(F.col("value"), sep)
