@@ -166,7 +166,8 @@ def duplicate_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("description").isNotNull() & (F.col("description") != "")
     ).withColumn("_h", F.xxhash64("description"))
     repeated = p.groupBy("_h").agg(F.count(F.lit(1)).alias("_c")).where(F.col("_c") >= 2).select("_h")
-    candidates = p.join(bounded_broadcast(repeated), "_h", "left_semi")
+    # Adaptive execution broadcasts the repeated hashes when their measured size is small.
+    candidates = p.join(repeated, "_h", "left_semi")
     groups = candidates.groupBy("_h", "description").agg(
         F.array_sort(F.collect_set("id")).alias("ids"), F.count(F.lit(1)).alias("rows")
     )
@@ -202,9 +203,10 @@ def clean_descriptions(spark: SparkSession, tables_dir: str, drop_empty: bool =
     known = tagged.where(F.col("known")).select("id", F.array_repeat("word", F.col("n").cast("int")).alias("ws"))
     unknown = tagged.where(F.col("known").isNull()).select("id", "word")
     corrections = nearest_word(unknown.select("word"), i.dictionary)
-    # One correction per distinct word: broadcast when it fits, so a word used by many postings
-    # never gathers them in one task; beyond that, adaptive execution splits skewed partitions.
-    fixed = unknown.join(bounded_broadcast(corrections), "word").select("id", F.array("correction").alias("ws"))
+    # One correction per distinct word. Adaptive execution broadcasts it when its measured size is
+    # small and otherwise splits skewed partitions, so a word used by many postings never gathers
+    # them in one task; a size check up front would run the costly search twice.
+    fixed = unknown.join(corrections, "word").select("id", F.array("correction").alias("ws"))
     words = known.unionByName(fixed)
     return words.groupBy("id").agg(F.array_sort(F.flatten(F.collect_list("ws"))).alias("words"))
 
