@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from quarry.functions.stemming import PREFIXES, STEP2_RULES, STEP3_RULES, STEP4_SUFFIXES, stem_column
 from quarry.functions.text import word_tokens
 from quarry.operators import joins
-from quarry.operators.joins import MAX_BROADCAST_BYTES, bounded_broadcast, fits_broadcast, word_set
+from quarry.operators.joins import bounded_broadcast, word_set
 from quarry.operators.spelling import edit_distance_pairs as _edit_distance_pairs
 from quarry.operators.spelling import nearest_word
 from quarry.session import reliable_checkpoint
@@ -72,24 +72,17 @@ class Inputs:
         return self.remaining().join(self.dictionary_side(), "word", "left_anti").select("id", "word")
 
 
-# Vocabularies up to this many distinct words are stemmed once and broadcast as a word -> stem map.
-MAX_STEM_MAP = 5_000_000
-
-
-def stem_tokens(tokens: DataFrame, word: str = "word", max_vocabulary: int = MAX_STEM_MAP) -> DataFrame:
+def stem_tokens(tokens: DataFrame, word: str = "word") -> DataFrame:
     """Tokens with a ``stem`` column.
 
-    When the distinct vocabulary has at most ``max_vocabulary`` words, each word is stemmed once
-    and the word -> stem map is broadcast and joined back, so no token goes through Python and
-    none is shuffled. A larger vocabulary is stemmed token by token, each Arrow batch stemming its
-    distinct words once.
+    Each distinct word is stemmed once (the stemmer runs on the vocabulary, spread over the
+    cluster) and the word -> stem map is joined back; adaptive execution broadcasts the map when
+    its measured size is small and shuffles both sides otherwise, so no size check has to compute
+    the vocabulary twice.
     """
     vocab = tokens.select(F.col(word).alias("_w")).where(F.col("_w").isNotNull()).distinct()
-    # Stems are never longer than their words, so twice the vocabulary bounds the map.
-    if fits_broadcast(vocab, max_vocabulary, MAX_BROADCAST_BYTES // 2):
-        stem_map = vocab.select("_w", stem_column("_w").alias("stem"))
-        return tokens.join(F.broadcast(stem_map), tokens[word] == stem_map["_w"], "left").drop("_w")
-    return tokens.withColumn("stem", stem_column(word))
+    stem_map = vocab.select("_w", stem_column("_w").alias("stem"))
+    return tokens.join(stem_map, tokens[word] == stem_map["_w"], "left").drop("_w")
 
 
 def load_word_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
