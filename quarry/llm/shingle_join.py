@@ -172,23 +172,23 @@ def _links(texts: DataFrame, groups: DataFrame, gram: int, percent: int, block_r
     with every block, which leaves no pair of different components unchecked.
     """
     sizes = groups.groupBy(F.col("group").alias("_group")).agg(F.ceil(F.count(F.lit(1)) / block_rows).alias("blocks"))
-    groups = saved(groups.join(sizes, F.col("group") == F.col("_group")).drop("_group"), "similar-groups")
-    own = F.pmod(F.xxhash64("node"), "blocks").cast("int")
+    groups = groups.join(sizes, F.col("group") == F.col("_group")).drop("_group")
+    near = saved(texts.join(groups.hint("shuffle_hash"), "node"), "similar-texts")
+    own = F.array(F.pmod(F.xxhash64("node"), "blocks").cast("int"))
     every = F.sequence(F.lit(0), (F.col("blocks") - 1).cast("int"))
     shared = F.pmod(F.xxhash64(F.lit(1), "node"), F.lit(max(1, block_rows // 32)) * F.col("blocks")) == 0
-    dealt = groups.select("group", "node", "blocks", F.explode(F.when((F.col("blocks") > 1) & shared, every).otherwise(F.array(own))).alias("block"))
-    links = _search(texts.join(dealt, "node").withColumn("label", F.col("node")), gram, percent)
-    large = groups.where("blocks > 1")
+    dealt = F.explode(F.when((F.col("blocks") > 1) & shared, every).otherwise(own)).alias("block")
+    links = _search(near.select("group", "node", F.col("node").alias("label"), "text", dealt), gram, percent)
+    large = near.where("blocks > 1")
     if large.isEmpty():
         return links
     links = saved(links, "similar-links")
     labels = components(links)
-    labelled = large.join(labels, "node", "left").select("group", "node", "blocks", F.coalesce("component", "node").alias("label"))
-    labelled = saved(labelled, "similar-labels")
+    labelled = saved(large.select("group", "node").join(labels, "node", "left").select("group", "node", F.coalesce("component", "node").alias("label")), "similar-labels")
     most = labelled.groupBy("group", "label").count().groupBy(F.col("group").alias("_group")).agg(F.max_by("label", F.struct("count", "label")).alias("_most"))
-    outside = F.col("label") != F.col("_most")
-    again = labelled.join(most, F.col("group") == F.col("_group")).select("group", "node", "label", F.explode(F.when(outside, every).otherwise(F.array(own))).alias("block"))
-    more = _search(texts.join(again, "node"), gram, percent)
+    marked = labelled.join(most, F.col("group") == F.col("_group")).select("node", "label", (F.col("label") != F.col("_most")).alias("outside"))
+    again = F.explode(F.when(F.col("outside"), every).otherwise(own)).alias("block")
+    more = _search(large.join(marked, "node").select("group", "node", "label", "text", again), gram, percent)
     return components(links.unionByName(more)).select(F.col("node").alias("a"), F.col("component").alias("b")).where("a > b")
 
 
