@@ -18,8 +18,10 @@ is final. An empty or null input gives null. Characters are Unicode code points.
 
 from __future__ import annotations
 
+import re
 import sys
 import unicodedata
+from collections.abc import Iterable
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -27,8 +29,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-VOWELS = "aeiou"
-
 # Prefixes removed before suffix stripping, tried in this order; at most one is removed.
 PREFIXES = ("kilo", "micro", "milli", "intra", "ultra", "mega", "nano", "pico", "pseudo")
 
@@ -53,96 +53,74 @@ STEP4_SUFFIXES = (
     "tion", "ou", "ism", "ate", "iti", "ous", "ive", "ize", "ise",
 )
 
+_PREFIX = re.compile("^(" + "|".join(PREFIXES) + ")")
 _KEEP_CATEGORIES = {"Lu", "Ll", "Lt", "Lm", "Lo", "Nd"}
 
 
-def _is_vowel(s: str, i: int) -> bool:
-    c = s[i]
-    if c in VOWELS:
-        return True
-    return c == "y" and i > 0 and s[i - 1] not in VOWELS
-
-
-def measure(s: str) -> int:
-    n, i, m = len(s), 0, 0
-    while i < n:
-        while i < n and not _is_vowel(s, i):
-            i += 1
-        i += 1
-        while i < n and _is_vowel(s, i):
-            i += 1
-        if i < n:
-            m += 1
-            i += 1
-    return m
-
-
-def _has_vowel(s: str) -> bool:
-    return any(_is_vowel(s, i) for i in range(len(s)))
-
-
-def _cvc(s: str) -> bool:
-    n = len(s)
-    if n < 3:
-        return False
-    if _is_vowel(s, n - 1) or s[-1] in "wxy" or not _is_vowel(s, n - 2):
-        return False
-    if n == 3:
-        return not (s[0] in VOWELS or s[0] == "y")
-    return not _is_vowel(s, n - 3)
-
-
-def _ends(s: str, suffix: str) -> bool:
-    return len(s) > len(suffix) and s.endswith(suffix)
-
-
-def _step1(s: str) -> str:
-    if s.endswith("s"):
-        if _ends(s, "sses") or _ends(s, "ies"):
-            s = s[:-2]
-        elif len(s) == 1:
-            return ""
-        elif s[-2] != "s":
-            s = s[:-1]
-    if _ends(s, "eed"):
-        if measure(s[:-3]) > 0:
-            s = s[:-1]
-    elif _ends(s, "ed") or _ends(s, "ing"):
-        base = s[:-2] if _ends(s, "ed") else s[:-3]
-        if _has_vowel(base):
-            s = base
-            if len(s) == 1:
-                return s
-            if _ends(s, "at") or _ends(s, "bl") or _ends(s, "iz"):
-                s += "e"
-            elif s[-1] == s[-2] and s[-1] not in "lsz":
-                s = s[:-1]
-            elif measure(s) == 1 and _cvc(s):
-                s += "e"
-    if _ends(s, "y") and _has_vowel(s[:-1]):
-        s = s[:-1] + "i"
-    return s
-
-
-def _replace_first(s: str, rules, min_measure: int) -> str:
-    for suffix, replacement in rules:
-        if _ends(s, suffix) and measure(s[: -len(suffix)]) > min_measure:
-            return s[: -len(suffix)] + replacement
-    return s
-
-
-def _step5(s: str) -> str:
-    if s.endswith("e"):
-        m = measure(s)
-        if m > 1:
-            s = s[:-1]
-        elif m == 1 and not _cvc(s[:-1]):
-            s = s[:-1]
-    if len(s) == 1:
-        return s
-    if s.endswith("ll") and measure(s) > 1:
-        s = s[:-1]
-    return s
+_VOWEL_Y = re.compile("(?<=[^aeiou])y")
+_CONSONANT = re.compile("[^aeiou]")
+_PLURAL = re.compile("(?<=.ss)es$|(?<=.i)es$|(?<!s)s$")
+_PAST_OR_ING = re.compile("(.+?)(eed|ed|ing)$")
+_NEEDS_E = re.compile(".(at|bl|iz)$")
+_DOUBLED = re.compile(r"([^lsz])\1$")
+
+
+def shape(word: str) -> str:
+    """The word with ``v`` for each vowel and ``c`` for each consonant."""
+    return re.sub("[aeiou]", "v", _CONSONANT.sub("c", _VOWEL_Y.sub("i", word)))
+
+
+def measure(word: str) -> int:
+    """How often a consonant follows a vowel."""
+    return shape(word).count("vc")
+
+
+def _is_short(word: str) -> bool:
+    """Whether the word ends in consonant, vowel, consonant as in ``hop``."""
+    return shape(word).endswith("cvc") and not re.search("[wxy]$|^y..$", word)
+
+
+def _inflection(word: str) -> str:
+    """Removes plurals, ``-ed`` and ``-ing``, mends the base, and turns a final ``y`` into ``i``."""
+    word = _PLURAL.sub("", word)
+    if found := _PAST_OR_ING.match(word):
+        base, ending = found.groups()
+        if ending == "eed":
+            word = base + "ee" if measure(base) else word
+        elif "v" in shape(base):
+            if _NEEDS_E.search(base) or measure(base) == 1 and _is_short(base):
+                base += "e"
+            word = _DOUBLED.sub(r"\1", base)
+    return word[:-1] + "i" if word.endswith("y") and "v" in shape(word[:-1]) else word
+
+
+class _Endings:
+    """Replacements by ending; of several that apply, the one listed first wins."""
+
+    def __init__(self, rules: Iterable[tuple[str, str]], above: int):
+        self.rules = {ending: (place, new) for place, (ending, new) in enumerate(rules)}
+        self.sizes = sorted({len(ending) for ending in self.rules})
+        self.above = above
+
+    def replace(self, word: str) -> str:
+        """The word with its ending replaced if what precedes it measures more than ``above``."""
+        form = shape(word)
+        cuts = (len(word) - size for size in self.sizes if size < len(word))
+        fitting = [(*self.rules[word[cut:]], cut) for cut in cuts if word[cut:] in self.rules and form[:cut].count("vc") > self.above]
+        if not fitting:
+            return word
+        _, new, cut = min(fitting)
+        return word[:cut] + new
+
+
+_SUFFIX_STEPS = (_Endings(STEP2_RULES, 0), _Endings(STEP3_RULES, 0), _Endings([(ending, "") for ending in STEP4_SUFFIXES], 1))
+
+
+def _final_letters(word: str) -> str:
+    """Removes a silent ``e`` and one of two final ``l`` from words that stay long enough."""
+    if word.endswith("e") and measure(word) > (1 if _is_short(word[:-1]) else 0):
+        word = word[:-1]
+    return word[:-1] if word.endswith("ll") and measure(word) > 1 else word
 
 
 def clean_word(word: str) -> str:
@@ -153,25 +131,13 @@ def stem(word: str | None) -> str | None:
     """Stem one word; null or empty input gives None."""
     if word is None or word == "":
         return None
-    s = clean_word(word)
-    if len(s) <= 2:
-        return s
-    for prefix in PREFIXES:
-        if s.startswith(prefix):
-            s = s[len(prefix):]
-            break
-    if s == "":
-        return s
-    s = _step1(s)
-    if s:
-        s = _replace_first(s, STEP2_RULES, 0)
-    if s:
-        s = _replace_first(s, STEP3_RULES, 0)
-    if s:
-        s = _replace_first(s, [(suffix, "") for suffix in STEP4_SUFFIXES], 1)
-    if s:
-        s = _step5(s)
-    return s
+    cleaned = clean_word(word)
+    if len(cleaned) <= 2:
+        return cleaned
+    base = _inflection(_PREFIX.sub("", cleaned))
+    for step in _SUFFIX_STEPS:
+        base = step.replace(base)
+    return _final_letters(base)
 
 
 def _stem_series(words: pd.Series) -> pd.Series:
