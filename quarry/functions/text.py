@@ -15,7 +15,7 @@ WORD_TOKEN = r'[^ ",()*\n\r]+'
 
 # A decimal number: optional sign, digits with an optional fraction (or a bare fraction), an
 # optional exponent; or the text NaN.
-DECIMAL_NUMBER = r"^([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN)$"
+DECIMAL_NUMBER = r"^([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN)\z"
 
 # The substrings tagged in n-gram text.
 NGRAM_PATTERNS = ("nu", "die", "kla")

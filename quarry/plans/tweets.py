@@ -47,7 +47,7 @@ def utc_day(date_col: str = "date") -> Column:
     """
     c = F.col(date_col)
     weekday_ok = F.substring(c, 1, 4).isin(*[f"{d} " for d in WEEKDAYS])
-    ts = F.try_to_timestamp(F.substring(c, 5, 1000), F.lit("MMM dd HH:mm:ss Z yyyy"))
+    ts = F.try_to_timestamp(F.substr(c, F.lit(5)), F.lit("MMM dd HH:mm:ss Z yyyy"))
     day = F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))
     return F.when(weekday_ok, day)
 

@@ -60,7 +60,8 @@ def top_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def text_bigram_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Frequency of each pair of consecutive tokens within a line."""
-    pairs = _lines(spark, tables_dir).select(F.inline(adjacent_pairs(whitespace_tokens("value"))))
+    tokens = _lines(spark, tables_dir).select(F.explode(F.array(whitespace_tokens("value"))).alias("tokens"))
+    pairs = tokens.select(F.inline(adjacent_pairs(F.col("tokens"))))
     return count_by_key(pairs, ["first", "second"])
 
 

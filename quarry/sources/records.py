@@ -16,7 +16,13 @@ def split_fields(line: Column | str, sep: str = ",") -> Column:
     """Split at every separator, no quoting; trailing empty fields are dropped first."""
     c = F.col(line) if isinstance(line, str) else line
     esc = "\\" + sep if sep in "|.^$*+?()[]{}\\" else sep
-    return F.split(F.regexp_replace(c, f"(?:{esc})+$", ""), esc, -1)
+    return F.split(F.regexp_replace(c, rf"(?:{esc})+\z", ""), esc, -1)
+
+
+def with_fields(df: DataFrame, line: str) -> DataFrame:
+    """``df`` with ``_fields``, the line's fields. Filters cannot move below ``explode``, so each line is
+    split once however many conditions and columns use its fields."""
+    return df.select(F.col(line), F.explode(F.array(split_fields(line))).alias("_fields"))
 
 
 def field(fields: Column, index: int) -> Column:
@@ -157,7 +163,7 @@ MIN_FLAG_FIELDS = 33
 
 def flagged_fields(df: DataFrame, line: str = "line") -> DataFrame:
     """Split flagged lines: n_fields, value text, the four key fields, combo, flag, keyed."""
-    fields = split_fields(line)
+    df, fields = with_fields(df, line), F.col("_fields")
     keys = [field(fields, i) for i in FLAG_KEY_FIELDS]
     keyed = (F.size(fields) >= MIN_FLAG_FIELDS) & F.coalesce(
         F.greatest(*[F.length(k) for k in keys]).isNotNull() & (F.least(*[F.length(k) for k in keys]) > 0),
@@ -205,7 +211,7 @@ MIN_SONG_FIELDS = 166
 
 def song_fields(df: DataFrame, line: str = "line") -> DataFrame:
     """Split song lines: n_fields, song, album, artist, duration text and value, year text."""
-    fields = split_fields(line)
+    df, fields = with_fields(df, line), F.col("_fields")
     return df.select(
         F.col(line),
         F.size(fields).alias("n_fields"),
@@ -221,7 +227,7 @@ def song_fields(df: DataFrame, line: str = "line") -> DataFrame:
 def four_digit_year(year_text: Column | str) -> Column:
     """The year as an integer when the text is exactly four digits and not 0000, else null."""
     c = F.col(year_text) if isinstance(year_text, str) else year_text
-    y = F.when(c.rlike("^[0-9]{4}$"), c.cast("int"))
+    y = F.when(c.rlike(r"^[0-9]{4}\z"), c.cast("int"))
     return F.when(y != 0, y)
 
 

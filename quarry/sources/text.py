@@ -37,7 +37,7 @@ def scan_vectors(spark: SparkSession, path: str, dim: int = 9) -> DataFrame:
 
     Rows with fewer than ``dim + 1`` values are skipped; a non-numeric value fails the job.
     """
-    tokens = F.split(F.trim(F.col("value")), r"\s+", -1)
+    tokens = F.split(F.regexp_replace("value", r"^\s+|\s+\z", ""), r"\s+", -1)
     values = F.slice(tokens, 2, dim)
     return (
         spark.read.text(path)
@@ -60,7 +60,7 @@ def scan_centroids(spark: SparkSession, path: str, skip: int = 2, dim: int = 9)
     The cluster id is the 1-based line position. A seed file holds k lines, so numbering them
     through a single ordered window is cheap.
     """
-    tokens = F.split(F.trim(F.col("value")), r"\s+", -1)
+    tokens = F.split(F.regexp_replace("value", r"^\s+|\s+\z", ""), r"\s+", -1)
     lines = spark.read.text(path).where(F.trim(F.col("value")) != "")
     check_centres(lines)
     lines = lines.withColumn("_order", F.monotonically_increasing_id())

@@ -16,8 +16,8 @@ from quarry.functions.text import whitespace_tokens, word_tokens
 from quarry.operators.aggregates import max_with_floor
 from quarry.plans.tweets import count_by_sign, hashtags, keyed_messages, lexicon
 from quarry.plans.weather import TEMPERATURE_FLOOR
-from quarry.operators.joins import MAX_BROADCAST_BYTES, MAX_BROADCAST_ROWS, bounded_broadcast
-from quarry.session import delete_path, is_directory, list_subdirs, new_work_dir
+from quarry.operators.joins import bounded_broadcast
+from quarry.session import is_directory, list_subdirs, new_work_dir, path_exists
 from quarry.sources.records import weather_readings
 from quarry.sources.tables import read_table
 from quarry.streaming.keyed_table import KeyedTable
@@ -185,95 +185,44 @@ def stream_hashtag_counts(spark: SparkSession, tables_dir: str, state_dir: str |
 # Incremental word totals by file
 # ---------------------------------------------------------------------------------------------
 
-FILE_BUCKETS = 64
-FILES_PER_BUCKET = 4
-
-
 class IncrementalWordCount:
-    """Word totals kept as per-file contributions, so reprocessing a file replaces, never adds.
-
-    Contributions (file_name, word, n) live in ``state_dir/contrib``, partitioned by a hash bucket
-    of the file name. Processing a set of files reads only those files' lines from the source and
-    the stored contributions of the buckets they fall in; the new contents of those buckets are
-    written to a staging folder and then replace exactly those partitions (dynamic partition
-    overwrite, committed by Spark). A stop at any point leaves the old or the new contribution,
-    never half of one, and running the same files again gives the same result.
-    ``refresh_totals`` folds the contributions into the totals table ``state_dir/totals``.
+    """Word totals kept as per-file counts, so reprocessing a file replaces its words, never adds.
+
+    Each call of ``process`` writes the counts of its files to a new folder under ``state_dir/runs``.
+    Nothing is overwritten: a run that stops leaves an unfinished folder, which is ignored, and all
+    earlier counts. ``totals`` takes each file from the newest finished run that has it.
     """
 
-    def __init__(self, spark: SparkSession, lines: DataFrame, state_dir: str, buckets: int = FILE_BUCKETS):
+    def __init__(self, spark: SparkSession, lines: DataFrame, state_dir: str):
         self.spark = spark
         self.lines = lines
-        self.state_dir = state_dir
-        self.buckets = buckets
-
-    def bucket_of(self, file_name="file_name"):
-        return F.pmod(F.xxhash64(F.col(file_name)), F.lit(self.buckets)).cast("int")
+        self.runs = f"{state_dir}/runs"
 
     def process(self, files: DataFrame) -> None:
-        """(Re)count the files named in the one-column table ``files`` (column ``file_name``)."""
+        """(Re)count the files named in ``files`` (column ``file_name``); nulls name no file."""
         names = files.select("file_name").where(F.col("file_name").isNotNull()).distinct()
-        # One pass over the names gives the touched buckets (at most ``buckets``) and the size
-        # check for broadcasting them.
-        stats = names.agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.coalesce(F.sum(F.octet_length("file_name") + 16), F.lit(0)).alias("bytes"),
-            F.collect_set(self.bucket_of()).alias("touched"),
-        ).first()
-        touched = sorted(stats["touched"])
-        if not touched:
-            return
-        fits = stats["rows"] <= MAX_BROADCAST_ROWS and stats["bytes"] <= MAX_BROADCAST_BYTES
-        chosen = F.broadcast(names) if fits else names
-        lines = self.lines.join(chosen, "file_name", "left_semi")
-        new = (
-            lines.select("file_name", F.explode(whitespace_tokens("value")).alias("word"))
-            .groupBy("file_name", "word")
-            .agg(F.count(F.lit(1)).alias("n"))
-            .withColumn("fbucket", self.bucket_of())
-        )
-        parts = [new]
-        contrib = f"{self.state_dir}/contrib"
-        if any(d.startswith("fbucket=") for d in list_subdirs(self.spark, contrib)):
-            old = self.spark.read.parquet(contrib).where(F.col("fbucket").isin(touched))
-            parts.append(old.join(chosen, "file_name", "left_anti").where(F.col("file_name").isNotNull()))
-        # One empty marker row per touched bucket, so a bucket left with no words is still replaced.
-        parts.append(
-            self.spark.range(self.buckets)
-            .where(F.col("id").isin(touched))
-            .select(
-                F.lit(None).cast("string").alias("file_name"),
-                F.lit(None).cast("string").alias("word"),
-                F.lit(0).cast("bigint").alias("n"),
-                F.col("id").cast("int").alias("fbucket"),
-            )
-        )
-        staged = parts[0]
-        for p in parts[1:]:
-            staged = staged.unionByName(p)
-        staging = new_work_dir(self.spark, "incremental-staging")
-        # A few files per bucket, split by word hash: a heavy bucket is written by several tasks.
-        salt = F.pmod(F.xxhash64("word"), F.lit(FILES_PER_BUCKET))
-        staged.repartition(len(touched) * FILES_PER_BUCKET, F.col("fbucket"), salt).write.partitionBy("fbucket").parquet(staging)
-        (
-            self.spark.read.parquet(staging)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("fbucket")
-            .parquet(contrib)
-        )
-        delete_path(self.spark, staging)
-
-    def refresh_totals(self) -> DataFrame:
-        contrib = self.spark.read.parquet(f"{self.state_dir}/contrib")
-        totals = contrib.where(F.col("word").isNotNull()).groupBy("word").agg(F.sum("n").alias("n"))
-        totals.write.mode("overwrite").parquet(f"{self.state_dir}/totals")
-        return self.spark.read.parquet(f"{self.state_dir}/totals")
+        run = 1 + max((int(n) for n in list_subdirs(self.spark, self.runs)), default=0)
+        lines = self.lines.join(bounded_broadcast(names), "file_name", "left_semi")
+        words = lines.select("file_name", F.explode(whitespace_tokens("value")).alias("word"))
+        counts = words.groupBy("file_name", "word").agg(F.count(F.lit(1)).alias("n"))
+        # A row without a word for each file says that this run has it, even if it holds no words.
+        seen = names.select("file_name", F.lit(None).cast("string").alias("word"), F.lit(0).cast("bigint").alias("n"))
+        counts.unionByName(seen).withColumn("run", F.lit(run)).write.parquet(f"{self.runs}/{run:09d}")
+
+    def totals(self) -> DataFrame:
+        """Occurrences of each word over all files processed so far."""
+        paths = [f"{self.runs}/{n}" for n in list_subdirs(self.spark, self.runs)]
+        finished = [p for p in paths if path_exists(self.spark, f"{p}/_SUCCESS")]
+        if not finished:
+            return self.spark.createDataFrame([], "word string, n bigint")
+        counts = self.spark.read.parquet(*finished)
+        newest = counts.where("word is null").groupBy("file_name").agg(F.max("run").alias("run"))
+        current = counts.where("word is not null").join(newest, ["file_name", "run"])
+        return current.groupBy("word").agg(F.sum("n").alias("n"))
 
 
 def incremental_word_count(spark: SparkSession, tables_dir: str, state_dir: str | None = None, batches: int = 2) -> DataFrame:
-    """Word totals built by merging per-file counts in batches of files; the first batch is then
-    processed a second time, which leaves the totals unchanged."""
+    """Word totals built from per-file counts in batches of files."""
     state_dir = state_dir or new_work_dir(spark, "incremental-word-count")
     lines = read_table(spark, tables_dir, "text_lines")
     job = IncrementalWordCount(spark, lines, state_dir)
@@ -281,5 +230,4 @@ def incremental_word_count(spark: SparkSession, tables_dir: str, state_dir: str
     group = F.pmod(F.xxhash64("file_name"), F.lit(batches))
     for b in range(batches):
         job.process(files.where(group == b))
-    job.process(files.where(group == 0))
-    return job.refresh_totals()
+    return job.totals()

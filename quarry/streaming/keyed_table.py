@@ -66,7 +66,8 @@ class KeyedTable:
     def _retire(self, version: int) -> None:
         # Versions this object wrote earlier in this run are removed once two newer ones exist;
         # a replayed batch only needs the version just before it.
-        self._written.append(version)
+        if version not in self._written:
+            self._written.append(version)
         while len(self._written) > self.keep:
             old = self._written.pop(0)
             delete_path(self.spark, self._path(old))

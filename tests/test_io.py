@@ -118,3 +118,18 @@ def test_filters(spark):
     assert [r.reading for r in mask_invalid_readings(readings, "s", "m", "q").collect()] == [22, None, None]
     pos, neg = split_by_sign(spark.createDataFrame([(1,), (0,), (-2,)], "v int"), "v")
     assert (pos.count(), neg.count()) == (1, 1)
+
+
+def test_vectors_skip_rows_that_end_in_an_empty_field(spark, scratch):
+    from quarry.sources.text import scan_vectors
+
+    spark.createDataFrame([("a\t1\t2",), ("b\t1\t",), (" c 3  4 \r",)], "value string").coalesce(1).write.text(f"{scratch}/vectors")
+    rows = scan_vectors(spark, f"{scratch}/vectors", dim=2).collect()
+    assert sorted((r.id, r.features) for r in rows) == [("a", [1.0, 2.0]), ("c", [3.0, 4.0])]
+
+
+def test_a_final_carriage_return_is_not_a_field_end(spark):
+    from quarry.sources.records import four_digit_year, split_fields
+
+    row = spark.createDataFrame([("a,b,,\r", "2005\r")], "line string, year string").select(split_fields("line").alias("f"), four_digit_year("year").alias("y")).first()
+    assert row.f == ["a", "b", "", "\r"] and row.y is None

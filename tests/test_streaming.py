@@ -6,6 +6,7 @@ from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from quarry.streaming import keyed_table
 
@@ -96,7 +97,7 @@ def test_keyed_table_replay_applies_once(spark, scratch, monkeypatch, broadcast_
 def test_incremental_word_count_reprocessing_replaces(spark, scratch):
     rows = [(f"f{i}", j, f"w{i % 3} w{j}") for i in range(10) for j in range(3)]
     lines = spark.createDataFrame(rows, LINES)
-    job = IncrementalWordCount(spark, lines, scratch, buckets=4)
+    job = IncrementalWordCount(spark, lines, scratch)
 
     def names(*fs):
         return spark.createDataFrame([(f,) for f in fs], "file_name string")
@@ -105,13 +106,33 @@ def test_incremental_word_count_reprocessing_replaces(spark, scratch):
     job.process(names(*[f"f{i}" for i in range(5, 10)]))
     job.process(names("f3", "f7"))
     expected = Counter(w for _, _, v in rows for w in v.split())
-    assert_same_rows(job.refresh_totals().collect(), list(expected.items()))
+    assert_same_rows(job.totals().collect(), list(expected.items()))
     # A file whose text changed replaces its old contribution when processed again.
     changed = [r for r in rows if r[0] != "f3"] + [("f3", 0, "new words")]
     job.lines = spark.createDataFrame(changed, LINES)
     job.process(names("f3"))
     expected = Counter(w for _, _, v in changed for w in v.split())
-    assert_same_rows(job.refresh_totals().collect(), list(expected.items()))
+    assert_same_rows(job.totals().collect(), list(expected.items()))
+
+
+def test_incremental_word_count_ignores_a_run_that_stopped(spark, scratch):
+    import os
+
+    lines = spark.createDataFrame([("a", 1, "x y"), ("b", 1, "y")], LINES)
+    job = IncrementalWordCount(spark, lines, scratch)
+    job.process(lines.where("file_name = 'a'"))
+    job.process(lines.where("file_name = 'b'"))
+    os.remove(f"{scratch}/runs/000000002/_SUCCESS")
+    assert_same_rows(job.totals().collect(), [("x", 1), ("y", 1)])
+    job.process(lines.where("file_name = 'b'"))
+    assert_same_rows(job.totals().collect(), [("x", 1), ("y", 2)])
+
+
+def test_keyed_table_keeps_what_repeated_batches_need(spark, scratch):
+    table = KeyedTable(spark, scratch, ["k"], ["v"], StructType([StructField("k", StringType()), StructField("v", LongType())]))
+    for batch in (0, 1, 1, 2, 2):
+        table.merge(spark.createDataFrame([(f"k{batch}", 1)], "k string, v bigint"), batch)
+    assert_same_rows(table.read().collect(), [("k0", 1), ("k1", 1), ("k2", 1)])
 
 
 def test_stream_table_reads_folder_and_single_file_tables(spark, scratch):
