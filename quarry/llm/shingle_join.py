@@ -165,30 +165,39 @@ def _search(rows: DataFrame, gram: int, percent: int) -> DataFrame:
 
 
 def _links(texts: DataFrame, groups: DataFrame, gram: int, percent: int, block_rows: int) -> DataFrame:
-    """Each node linked with the smallest one of its component, for ``groups`` of ``(node, group)``.
+    """Each node linked with the smallest one of its component, for ``groups`` of ``(node, group, n)``.
 
-    A group above ``block_rows`` is dealt out to blocks, and some of its members to all of them, so
-    that most of it becomes one component. The members outside that component are then compared
-    with every block, which leaves no pair of different components unchecked.
+    A group above ``block_rows`` is first divided by set size ``n``. A part that is still larger is dealt
+    out to blocks, and some of its members to all of them, so that most of it becomes one component.
+    The members outside that component are then compared with every block, which leaves no pair of
+    different components unchecked.
     """
-    sizes = groups.groupBy(F.col("group").alias("_group")).agg(F.ceil(F.count(F.lit(1)) / block_rows).alias("blocks"))
-    groups = groups.join(sizes, F.col("group") == F.col("_group")).drop("_group")
+
+    def with_blocks(rows: DataFrame) -> DataFrame:
+        sizes = rows.groupBy(F.col("group").alias("_group")).agg(F.ceil(F.count(F.lit(1)) / block_rows).alias("blocks"))
+        return rows.join(sizes, F.col("group") == F.col("_group")).drop("_group")
+
+    # Similar sets differ by less than one step in size, so they meet in the step of the smaller one.
+    step = F.floor(F.log(F.col("n").cast("double")) / math.log(101 / percent)).cast("int")
+    steps = F.when(F.col("blocks") > 1, F.array(step, step - 1)).otherwise(F.array(F.lit(None).cast("int")))
+    groups = with_blocks(groups).select("node", "group", F.explode(steps).alias("step"))
+    groups = with_blocks(groups.select("node", F.when(F.col("step").isNull(), F.col("group")).otherwise(F.xxhash64("group", "step")).alias("group")))
     near = saved(texts.join(groups.hint("shuffle_hash"), "node"), "similar-texts")
     own = F.array(F.pmod(F.xxhash64("node"), "blocks").cast("int"))
     every = F.sequence(F.lit(0), (F.col("blocks") - 1).cast("int"))
     shared = F.pmod(F.xxhash64(F.lit(1), "node"), F.lit(max(1, block_rows // 32)) * F.col("blocks")) == 0
     dealt = F.explode(F.when((F.col("blocks") > 1) & shared, every).otherwise(own)).alias("block")
     links = _search(near.select("group", "node", F.col("node").alias("label"), "text", dealt), gram, percent)
-    large = near.where("blocks > 1")
-    if large.isEmpty():
-        return links
     links = saved(links, "similar-links")
     labels = components(links)
+    large = near.where("blocks > 1")
+    if large.isEmpty():
+        return labels.select(F.col("node").alias("a"), F.col("component").alias("b")).where("a > b")
     labelled = saved(large.select("group", "node").join(labels, "node", "left").select("group", "node", F.coalesce("component", "node").alias("label")), "similar-labels")
     most = labelled.groupBy("group", "label").count().groupBy(F.col("group").alias("_group")).agg(F.max_by("label", F.struct("count", "label")).alias("_most"))
-    marked = labelled.join(most, F.col("group") == F.col("_group")).select("node", "label", (F.col("label") != F.col("_most")).alias("outside"))
+    marked = labelled.join(most, F.col("group") == F.col("_group")).select("group", "node", "label", (F.col("label") != F.col("_most")).alias("outside"))
     again = F.explode(F.when(F.col("outside"), every).otherwise(own)).alias("block")
-    more = _search(large.join(marked, "node").select("group", "node", "label", "text", again), gram, percent)
+    more = _search(large.join(marked, ["group", "node"]).select("group", "node", "label", "text", again), gram, percent)
     return components(links.unionByName(more)).select(F.col("node").alias("a"), F.col("component").alias("b")).where("a > b")
 
 
@@ -219,7 +228,7 @@ def similar_documents(docs: DataFrame, gram: int = 5, percent: int = 80, block_r
     equal = sets.where("n > 0").groupBy(F.col("n").alias("_n"), F.col("digest").alias("_digest")).agg(F.min("node").alias("_first"))
     heads = keys.groupBy(F.col("key").alias("_key")).agg(F.min("node").alias("b"), F.max("node").alias("_last")).where("b < _last").drop("_last")
     near = keys.join(heads, F.col("key") == F.col("_key")).where("node > b").select(F.col("node").alias("a"), "b").distinct()
-    groups = components(near).withColumnRenamed("component", "group").join(equal.select(F.col("_first").alias("node")), "node", "left_semi")
+    groups = components(near).withColumnRenamed("component", "group").join(equal.select(F.col("_first").alias("node"), F.col("_n").alias("n")), "node")
     texts = docs.select(F.col("doc_id").alias("node"), "text")
     links = saved(_links(texts, groups, gram, percent, block_rows), "similar-documents")
     smallest = links.groupBy(F.col("a").alias("_a")).agg(F.min("b").alias("_b"))
