@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.operators.joins import word_set
@@ -26,6 +26,9 @@ MAX_PASS_BYTES = 64 * 1024 * 1024
 # First pass bound for the nearest-word search.
 NEAR_DISTANCE = 2
 
+# Longest word whose near pairs are found by leaving out characters: the keys grow with its square.
+MAX_LEFT_OUT = 16
+
 
 def _dictionary_chunks(dictionary: DataFrame, max_words: int) -> list[DataFrame]:
     words = word_set(dictionary)
@@ -112,3 +115,47 @@ def nearest_word(words: DataFrame, dictionary: DataFrame, word: str = "word", ma
             union = union.unionByName(other)
         result = union.groupBy("word").agg(F.min("best").alias("best"))
     return result.select("word", F.col("best.correction").alias("correction"), F.col("best.distance").cast("int").alias("distance"))
+
+
+def _without_one(text: Column) -> Column:
+    """Every string that leaves out one character of ``text``."""
+    return F.transform(F.split(text, ""), lambda _, i: F.concat(F.substring(text, F.lit(1), i), F.substring(text, i + 2, F.char_length(text))))
+
+
+def _pieces(text: Column, length: Column, shifts: range) -> Column:
+    """The three pieces of a word of ``length`` characters, cut from ``text`` with each shift."""
+    third = F.floor(length / 3).cast("int")
+    size = lambda i: third if i < 2 else length - 2 * third
+    # A start before the first character would count from the end, so it is moved to the first.
+    return F.array(*(
+        F.struct(length.alias("length"), F.lit(i).alias("piece"), F.substring(text, F.greatest(third * i + 1 + shift, F.lit(1)), size(i)).alias("part"))
+        for i in range(3) for shift in shifts
+    ))
+
+
+def near_pairs(words: DataFrame) -> DataFrame:
+    """(word, variant, distance, n, variant_n): all pairs of distinct words ``(word, n)`` that are one or
+    two edits apart, the one with the greater ``n`` first.
+
+    Words that near agree once up to two characters are left out of each, which finds the pairs of short
+    words. Longer words are cut into three pieces, of which two edits leave one whole and at most two
+    places away. So only words that share such a key are compared, never all pairs.
+    """
+    length = F.char_length("word")
+    one = _without_one(F.col("word"))
+    left_out = F.array_distinct(F.concat(F.array("word"), one, F.flatten(F.transform(one, _without_one))))
+    short = words.where(length <= MAX_LEFT_OUT).select("word", "n", F.explode(left_out).alias("key"))
+    # Words of up to two characters less meet the longer ones here.
+    long = words.where(length > MAX_LEFT_OUT - NEAR_DISTANCE)
+    whole = long.select("word", "n", F.explode(_pieces(F.col("word"), length, range(1))).alias("key"))
+    sizes = F.array(*(_pieces(F.col("word"), length + d, range(-2, 3)) for d in range(-2, 3)))
+    moved = long.select("word", "n", F.explode(F.array_distinct(F.flatten(sizes))).alias("key"))
+
+    def meet(a: DataFrame, b: DataFrame) -> DataFrame:
+        b = b.select(F.col("word").alias("variant"), F.col("n").alias("variant_n"), F.col("key").alias("_key"))
+        first = (F.col("n") > F.col("variant_n")) | ((F.col("n") == F.col("variant_n")) & (F.col("word") < F.col("variant")))
+        return a.join(b, (F.col("key") == F.col("_key")) & first).select("word", "variant", "n", "variant_n")
+
+    pairs = meet(short, short).unionByName(meet(whole, moved)).distinct()
+    measured = pairs.withColumn("distance", F.levenshtein("word", "variant", NEAR_DISTANCE))
+    return measured.where("distance > 0").select("word", "variant", "distance", "n", "variant_n")

@@ -7,16 +7,25 @@ Lines are split at every comma with no quoting, after trailing empty fields are
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.text import is_decimal, to_double
 from quarry.sources.sinks import write_rows_and_quarantine, write_tsv
 from quarry.operators.filters import filter_flag
-from quarry.sources.records import MIN_FLAG_FIELDS, flagged_fields, parse_flagged, parse_flagged_from_fields
+from quarry.sources.records import (
+    MIN_FLAG_FIELDS,
+    field,
+    flagged_fields,
+    last_field,
+    parse_flagged,
+    parse_flagged_from_fields,
+    with_fields,
+)
 from quarry.sources.tables import read_table
 
 KEEP_FLAG = "false"
+MIN_STREAK_FIELDS = 34  # a record with all its measurements, its four keys and the flag
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -106,3 +115,45 @@ def write_flag_combo_avg(spark: SparkSession, tables_dir: str, out_path: str, qu
         lambda result: write_tsv(result, out_path, mode="overwrite"),
         quarantine_path,
     )
+
+
+def device_flag_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(device, records, longest_run, first_time, last_time): each device's longest run of records
+    flagged ``true``, in order of time, record number and flag; the earliest of equally long ones.
+
+    The ``false`` records before a record number its run. They are counted within each device and day
+    and then added up over the days, so one device's records are sorted by many tasks.
+    """
+    fields = with_fields(_lines(spark, tables_dir), "line").where(F.size("_fields") >= MIN_STREAK_FIELDS)
+    records = fields.select(
+        field(F.col("_fields"), 2).alias("device"),
+        field(F.col("_fields"), 1).alias("time"),
+        field(F.col("_fields"), 0).alias("record"),
+        last_field(F.col("_fields")).alias("flag"),
+    ).where(F.col("flag").isin("true", "false"))
+    records = records.withColumn("day", F.substring("time", 1, 10))
+    cleared = F.count_if(F.col("flag") == "false")
+    inside = Window.partitionBy("device", "day").orderBy("time", "record", "flag").rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy("device").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = records.groupBy("device", "day").agg(cleared.alias("_cleared"))
+    days = days.select("device", "day", F.coalesce(F.sum("_cleared").over(earlier), F.lit(0)).alias("_before"))
+    numbered = records.withColumn("_inside", cleared.over(inside)).join(days, ["device", "day"])
+    flagged_time = F.when(F.col("flag") == "true", F.col("time"))
+    runs = numbered.groupBy("device", (F.col("_before") + F.col("_inside")).alias("run")).agg(
+        F.count(F.lit(1)).alias("records"), F.count(flagged_time).alias("n"), F.min(flagged_time).alias("first"), F.max(flagged_time).alias("last")
+    )
+    best = runs.groupBy("device").agg(F.sum("records").alias("records"), F.max(F.struct("n", -F.col("run"), "first", "last")).alias("best"))
+    return best.select(
+        "device", "records", F.col("best.n").alias("longest_run"), F.col("best.first").alias("first_time"), F.col("best.last").alias("last_time")
+    )
+
+
+DEVICE_FLAG_STREAKS_SQL = r"""
+WITH f AS (SELECT string_split(regexp_replace(line, ',+$', ''), ',') AS f FROM flagged_lines),
+r AS (SELECT f[3] AS device, f[2] AS time, f[1] AS record, f[-1] AS flag FROM f WHERE len(f) >= 34 AND f[-1] IN ('true', 'false')),
+i AS (SELECT *, sum((flag = 'false')::INTEGER) OVER (PARTITION BY device ORDER BY time, record, flag ROWS UNBOUNDED PRECEDING) AS run FROM r),
+g AS (SELECT device, run, count(*) AS n, min(time) AS first_time, max(time) AS last_time FROM i WHERE flag = 'true' GROUP BY 1, 2),
+b AS (SELECT * FROM g QUALIFY row_number() OVER (PARTITION BY device ORDER BY n DESC, run) = 1)
+SELECT d.device, d.records::BIGINT AS records, coalesce(b.n, 0)::BIGINT AS longest_run, b.first_time, b.last_time
+FROM (SELECT device, count(*) AS records FROM r GROUP BY device) d LEFT JOIN b USING (device)
+"""

@@ -128,3 +128,27 @@ def write_ngrams(spark: SparkSession, tables_dir: str, out_path: str, quarantine
         lambda rows: rows.write.mode("overwrite").parquet(out_path),
         quarantine_path,
     )
+
+
+def bigram_association(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(first, second, n, pmi): how much more often two words stand together than by chance.
+
+    ``pmi`` is log2(n * total / (uses of the first word * uses of the second)). The word totals come
+    from the pair counts, so a word with very many bigrams is never gathered in one task.
+    """
+    rows = read_table(spark, tables_dir, "ngram_bigrams").where(F.col("match_count") > 0)
+    pairs = rows.groupBy(F.lower("word1").alias("first"), F.lower("word2").alias("second")).agg(F.sum("match_count").alias("n"))
+    firsts = pairs.groupBy(F.col("first").alias("_first")).agg(F.sum("n").alias("_f"))
+    seconds = pairs.groupBy(F.col("second").alias("_second")).agg(F.sum("n").alias("_s"))
+    total = rows.select(F.sum("match_count")).scalar()
+    joined = pairs.join(firsts, F.col("first").eqNullSafe(F.col("_first"))).join(seconds, F.col("second").eqNullSafe(F.col("_second")))
+    return joined.select("first", "second", "n", F.round(F.log2((F.col("n") / F.col("_f")) * (total / F.col("_s"))), 6).alias("pmi"))
+
+
+BIGRAM_ASSOCIATION_SQL = """
+WITH p AS (SELECT lower(word1) AS first, lower(word2) AS second, sum(match_count) AS n
+           FROM ngram_bigrams WHERE match_count > 0 GROUP BY 1, 2)
+SELECT first, second, n::BIGINT AS n,
+       round(log2((n / sum(n) OVER (PARTITION BY first)) * (sum(n) OVER () / sum(n) OVER (PARTITION BY second))), 6) AS pmi
+FROM p
+"""

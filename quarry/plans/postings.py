@@ -17,7 +17,7 @@ from quarry.functions.text import word_tokens
 from quarry.operators import joins
 from quarry.operators.joins import bounded_broadcast, word_set
 from quarry.operators.spelling import edit_distance_pairs as _edit_distance_pairs
-from quarry.operators.spelling import nearest_word
+from quarry.operators.spelling import near_pairs, nearest_word
 from quarry.session import reliable_checkpoint
 from quarry.sources.sinks import write_bags
 from quarry.sources.tables import read_table
@@ -148,6 +148,25 @@ def description_term_frequency(spark: SparkSession, tables_dir: str) -> DataFram
     return per_id.groupBy("word").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("postings"))
 
 
+def description_word_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(word, id, n, weight): a flat index of the words left after stop-word removal.
+
+    ``weight`` is n * ln(postings / postings with the word), so a word that every posting uses has
+    none. Each row holds one posting, so common words make many rows, not one large one.
+    """
+    pairs = Inputs(spark, tables_dir).remaining().groupBy("word", "id").agg(F.count(F.lit(1)).alias("n"))
+    users = pairs.groupBy("word").agg(F.count(F.lit(1)).alias("_users"))
+    postings = pairs.select("id").distinct().select(F.count(F.lit(1))).scalar()
+    return pairs.join(users, "word").select("word", "id", "n", (F.col("n") * F.ln(postings / F.col("_users"))).alias("weight"))
+
+
+def spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of description words, of letters only, that are one or two edits apart; the more frequent
+    word (or the smaller, if they are equally frequent) comes first."""
+    words = Inputs(spark, tables_dir).remaining().where(F.col("word").rlike(r"^\p{L}+\z"))
+    return near_pairs(words.groupBy("word").agg(F.count(F.lit(1)).alias("n")))
+
+
 def duplicate_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of rows with byte-identical, non-empty descriptions: sorted distinct ids, rows, length.
 
@@ -267,6 +286,11 @@ DESCRIPTION_TERM_FREQUENCY_SQL = f"""
 SELECT word, count(*)::BIGINT AS n, count(DISTINCT id)::BIGINT AS postings FROM ({_REMAINING_SQL}) GROUP BY word
 """
 
+DESCRIPTION_WORD_WEIGHTS_SQL = f"""
+WITH p AS (SELECT word, id, count(*) AS n FROM ({_REMAINING_SQL}) GROUP BY word, id)
+SELECT word, id, n::BIGINT AS n, n * ln((SELECT count(DISTINCT id) FROM p) / count(*) OVER (PARTITION BY word)) AS weight FROM p
+"""
+
 DUPLICATE_POSTINGS_SQL = """
 SELECT list_sort(list(DISTINCT id)) AS ids, count(*)::BIGINT AS rows, length(description)::INTEGER AS length
 FROM job_postings WHERE description IS NOT NULL AND description <> ''

@@ -287,3 +287,34 @@ FROM (
   FROM (SELECT row_number() OVER () AS rid, * FROM ({_POINTS_SQL})) p, kmeans_seeds c
 ) WHERE r = 1 GROUP BY cluster
 """
+
+
+def provider_price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(npi, services, charged, expected, price_index): what each provider charges, against the usual
+    price of the same services at the same kind of place.
+
+    Rows are first summed per provider and service, and usual prices come from those sums.
+    """
+    rows = _rows(spark, tables_dir).where("hcpcs_code is not null and place_of_service is not null")
+    count, price = F.col("line_srvc_cnt"), F.col("average_submitted_chrg_amt")
+    for c in (count, price):
+        rows = rows.where((c > 0) & (c < float("inf")))
+    offered = rows.groupBy("npi", "hcpcs_code", "place_of_service").agg(F.sum(count).alias("services"), F.sum(count * price).alias("charged"))
+    usual = offered.groupBy("hcpcs_code", "place_of_service").agg((F.sum("charged") / F.sum("services")).alias("usual"))
+    priced = offered.join(usual, ["hcpcs_code", "place_of_service"])
+    totals = priced.groupBy("npi").agg(
+        F.sum("services").alias("services"), F.sum("charged").alias("charged"), F.sum(F.col("services") * F.col("usual")).alias("expected")
+    )
+    return totals.withColumn("price_index", F.col("charged") / F.col("expected"))
+
+
+PROVIDER_PRICE_INDEX_SQL = """
+WITH r AS (
+  SELECT npi, hcpcs_code, place_of_service, line_srvc_cnt AS n, line_srvc_cnt * average_submitted_chrg_amt AS charge
+  FROM provider_services
+  WHERE npi <> 'npi' AND hcpcs_code IS NOT NULL AND place_of_service IS NOT NULL
+    AND isfinite(line_srvc_cnt) AND line_srvc_cnt > 0 AND isfinite(average_submitted_chrg_amt) AND average_submitted_chrg_amt > 0
+), u AS (SELECT hcpcs_code, place_of_service, sum(charge) / sum(n) AS usual FROM r GROUP BY 1, 2)
+SELECT npi, sum(n) AS services, sum(charge) AS charged, sum(n * usual) AS expected, sum(charge) / sum(n * usual) AS price_index
+FROM r JOIN u USING (hcpcs_code, place_of_service) GROUP BY npi
+"""

@@ -8,7 +8,7 @@ one of 0 1 4 5 9. Invalid readings keep their line, so the year of such a line s
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.aggregates import max_with_floor
@@ -154,3 +154,36 @@ SELECT station, year::INTEGER AS year, TRY_CAST(month AS INTEGER) AS month,
        avg(temp) / 10.0 AS mean_temp, count(*)::BIGINT AS readings
 FROM ({_READINGS_SQL}) WHERE valid GROUP BY 1, 2, 3
 """
+
+
+def temperature_anomaly_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(year, anomaly, readings, stations): how far each year's valid readings lie, on average, from the
+    mean of their station and calendar month over all years, in degrees.
+
+    Readings are first summed per station, month and year, so only one row for each reaches the window.
+    """
+    rows, _ = weather_readings(_lines(spark, tables_dir))
+    cells = rows.where("valid").groupBy("station", "month", "year").agg(F.sum("temp").alias("total"), F.count(F.lit(1)).alias("n"))
+    years = Window.partitionBy("station", "month")
+    normal = F.sum("total").over(years) / F.sum("n").over(years)
+    excess = cells.select("station", "year", "n", (F.col("total") - F.col("n") * normal).alias("excess"))
+    per_station = excess.groupBy("year", "station").agg(F.sum("excess").alias("excess"), F.sum("n").alias("n"))
+    return per_station.groupBy(F.col("year").cast("int").alias("year")).agg(
+        (F.round(F.sum("excess") / F.sum("n") / 10, 6) + F.lit(0.0)).alias("anomaly"),
+        F.sum("n").alias("readings"),
+        F.count(F.lit(1)).alias("stations"),
+    )
+
+
+TEMPERATURE_ANOMALY_BY_YEAR_SQL = r"""
+WITH r AS (
+  SELECT substr(line, 5, 11) AS station, substr(line, 16, 4)::INTEGER AS year, substr(line, 20, 2) AS month,
+         try_cast(substr(line, 88, 5) AS INTEGER) AS temp
+  FROM weather_lines
+  WHERE length(regexp_replace(line, '\r$', '')) >= 93 AND regexp_full_match(substr(line, 16, 4), '[0-9]{4}')
+    AND regexp_full_match(substr(line, 89, 4), '[0-9]{4}') AND substr(line, 89, 4) <> '9999'
+    AND substr(line, 93, 1) IN ('0', '1', '4', '5', '9')
+), d AS (SELECT *, temp - avg(temp) OVER (PARTITION BY station, month) AS excess FROM r WHERE temp IS NOT NULL)
+SELECT year, round(avg(excess) / 10, 6) + 0.0 AS anomaly, count(*)::BIGINT AS readings, count(DISTINCT station)::BIGINT AS stations
+FROM d GROUP BY year
+"""

@@ -12,6 +12,11 @@ from quarry import streaming
 from .conftest import assert_same_rows, data_root, duck_for
 
 CASES = [
+    (ngrams.bigram_association, ngrams.BIGRAM_ASSOCIATION_SQL),
+    (weather.temperature_anomaly_by_year, weather.TEMPERATURE_ANOMALY_BY_YEAR_SQL),
+    (providers.provider_price_index, providers.PROVIDER_PRICE_INDEX_SQL),
+    (flags.device_flag_streaks, flags.DEVICE_FLAG_STREAKS_SQL),
+    (postings.description_word_weights, postings.DESCRIPTION_WORD_WEIGHTS_SQL),
     (words.word_count, words.WORD_COUNT_SQL),
     (words.tokenize_whitespace, words.TOKENIZE_WHITESPACE_SQL),
     (words.top_words, words.TOP_WORDS_SQL),
