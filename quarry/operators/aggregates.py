@@ -38,14 +38,3 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, rank: str = "rank") ->
     """The first ``k`` rows overall, numbered 1..k; only the k rows meet in one task."""
     head = df.orderBy(*order).limit(k)
     return head.withColumn(rank, F.row_number().over(Window.orderBy(*order)))
-
-
-def sorted_list(value: Column | str) -> Column:
-    """Aggregate: every value of the group in one ascending array, duplicates kept."""
-    return F.array_sort(F.collect_list(value))
-
-
-def global_count(df: DataFrame, predicate: Column | None = None, name: str = "n") -> DataFrame:
-    """One row with the number of rows (matching ``predicate``); 0 for an empty input."""
-    expr = F.count(F.lit(1)) if predicate is None else F.count_if(predicate)
-    return df.agg(expr.cast("bigint").alias(name))

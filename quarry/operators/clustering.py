@@ -1,7 +1,6 @@
 """k-means (Lloyd's algorithm) from given seed centres, as Spark jobs.
 
-Centres are few (k rows, size-checked), so every task gets all of them and finds each point's
-nearest one itself: for a small k the distances are written out as plain arithmetic (generated
+Centres are mostly few, so every task gets all of them and finds each point's nearest one itself: for a small k the distances are written out as plain arithmetic (generated
 code), otherwise a lambda walks the centre array of a scalar subquery. Assignment needs no
 shuffle, and the only exchange per round carries partial sums, one row per cluster and task. Centres of every round are written to a
 folder, which cuts lineage between rounds and lets a stopped fit resume from the last finished
@@ -10,15 +9,16 @@ round.
 
 from __future__ import annotations
 
+import math
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.vectors import nearest_centre
-from quarry.operators.joins import fits_broadcast
-from quarry.session import path_exists
+from quarry.session import path_exists, reliable_checkpoint
 
-# Centres are attached to every task; more than this many is refused rather than broadcast.
+# Every task gets all centres of one pass; more of them take several passes over the points.
 MAX_CENTRES = 100_000
 MAX_CENTRE_BYTES = 64 * 1024 * 1024
 
@@ -28,11 +28,10 @@ MAX_UNROLLED_CENTRES = 64
 MAX_UNROLLED_TERMS = 2048
 
 
-def check_centres(centres: DataFrame) -> None:
-    """Refuse more than ``MAX_CENTRES`` centres or ``MAX_CENTRE_BYTES`` of them, since every task
-    receives all of them."""
-    if not fits_broadcast(centres, MAX_CENTRES, MAX_CENTRE_BYTES):
-        raise ValueError(f"more than {MAX_CENTRES} centres or {MAX_CENTRE_BYTES} bytes; k-means here expects a small k")
+def centre_passes(centres: DataFrame) -> int:
+    """How many passes over the points it takes to compare them with all centres."""
+    size = centres.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(F.size("center") * 8), F.lit(0)).alias("bytes")).first()
+    return max(1, math.ceil(size["n"] / MAX_CENTRES), math.ceil(size["bytes"] / MAX_CENTRE_BYTES))
 
 
 def _centres_array(centres: DataFrame):
@@ -47,19 +46,27 @@ def _small_centres(centres: DataFrame) -> list[tuple[int, list[float]]] | None:
     return [(int(r.cluster), [float(x) for x in r.center]) for r in rows]
 
 
+def _distance_to(point, center: list[float]):
+    dist = F.lit(0.0).cast("double")
+    for i, c in enumerate(center):
+        d = point[i] - F.lit(c)
+        dist = dist + d * d
+    return dist
+
+
 def _nearest_unrolled(point, centres: list[tuple[int, list[float]]]):
     """Struct(distance, cluster) of the nearest centre as plain arithmetic, added left to right in
     coordinate order like ``squared_distance``, so it runs in generated code."""
-    options = []
-    for cluster, center in centres:
-        dist = F.lit(0.0).cast("double")
-        for i, c in enumerate(center):
-            d = point[i] - F.lit(c)
-            dist = dist + d * d
-        options.append(F.struct(dist.alias("distance"), F.lit(cluster).cast("bigint").alias("cluster")))
+    options = [F.struct(_distance_to(point, center).alias("distance"), F.lit(cluster).cast("bigint").alias("cluster")) for cluster, center in centres]
     return options[0] if len(options) == 1 else F.least(*options)
 
 
+def _least_distance(point, centres: list[tuple[int, list[float]]]):
+    """Squared distance to the nearest centre, for jobs that need no cluster."""
+    distances = [_distance_to(point, center) for _, center in centres]
+    return distances[0] if len(distances) == 1 else F.least(*distances)
+
+
 def nearest_expression(point, centres: DataFrame):
     """Struct(distance, cluster) of the centre nearest to ``point``: written out as arithmetic for
     a small k x dim, else found by a lambda over the centre array of a scalar subquery.
@@ -70,17 +77,22 @@ def nearest_expression(point, centres: DataFrame):
     return nearest_centre(point, F.col("_centres")), True
 
 
-def assign_clusters(points: DataFrame, centres: DataFrame, features: str = "features", checked: bool = False) -> DataFrame:
+def assign_clusters(points: DataFrame, centres: DataFrame, features: str = "features", passes: int | None = None) -> DataFrame:
     """Points with ``cluster`` (nearest centre by squared Euclidean distance, ties to the smallest
-    cluster id) and ``distance`` (that squared distance). ``checked`` skips the size check when
-    the centres descend from centres already checked."""
-    if not checked:
-        check_centres(centres)
-    best, needs_array = nearest_expression(F.col(features), centres)
-    base = points.withColumn("_centres", _centres_array(centres)) if needs_array else points
-    return base.withColumn("_best", best).select(
-        *points.columns, F.col("_best.cluster").alias("cluster"), F.col("_best.distance").alias("distance")
-    )
+    cluster id) and ``distance`` (that squared distance). ``passes`` is known when the centres
+    descend from others that were counted; each pass but the last is checkpointed."""
+    passes = passes or centre_passes(centres)
+    part = F.pmod(F.xxhash64("cluster"), F.lit(passes))
+    found = points
+    for i in range(passes):
+        some = centres.where(part == i) if passes > 1 else centres
+        best, needs_array = nearest_expression(F.col(features), some)
+        base = found.withColumn("_centres", _centres_array(some)) if needs_array else found
+        best = F.least(F.col("_best"), best) if i else best
+        found = base.select(*points.columns, best.alias("_best"))
+        if i < passes - 1:
+            found = reliable_checkpoint(found)
+    return found.select(*points.columns, F.col("_best.cluster").alias("cluster"), F.col("_best.distance").alias("distance"))
 
 
 def update_centroids(assigned: DataFrame, dim: int, features: str = "features") -> DataFrame:
@@ -120,7 +132,7 @@ def fit_kmeans(
 def _fit(spark: SparkSession, points: DataFrame, seeds: DataFrame, state_dir: str, iterations: int, features: str) -> DataFrame:
     if points.limit(1).count() == 0:
         raise ValueError("k-means has no points: every row has a null feature (a constant measure?)")
-    check_centres(seeds)
+    passes = centre_passes(seeds)
     dim = seeds.select(F.max(F.size("center"))).first()[0]
     if not path_exists(spark, _iteration_path(state_dir, 0) + "/_SUCCESS"):
         seeds.select(F.col("cluster").cast("bigint"), F.col("center").cast("array<double>")).write.mode(
@@ -130,8 +142,8 @@ def _fit(spark: SparkSession, points: DataFrame, seeds: DataFrame, state_dir: st
         if path_exists(spark, _iteration_path(state_dir, i) + "/_SUCCESS"):
             continue
         previous = spark.read.parquet(_iteration_path(state_dir, i - 1))
-        # Each round has at most as many centres as the seeds, which were checked.
-        assigned = assign_clusters(points, previous, features, checked=True)
+        # Each round has at most as many centres as the seeds.
+        assigned = assign_clusters(points, previous, features, passes)
         update_centroids(assigned, dim, features).select("cluster", "center").write.mode("overwrite").parquet(
             _iteration_path(state_dir, i)
         )
@@ -143,8 +155,15 @@ def _fit(spark: SparkSession, points: DataFrame, seeds: DataFrame, state_dir: st
 
 def kmeans_costs(points: DataFrame, history: DataFrame, iterations: int, features: str = "features") -> DataFrame:
     """(iteration, cost): sum over points of the squared distance to the nearest centre of each
-    iteration, all iterations computed in one pass over the points."""
-    check_centres(history.where(F.col("iteration") == 0))
+    iteration, all iterations computed in one pass over the points if the centres fit one."""
+    passes = centre_passes(history.where(F.col("iteration") == 0))
+    if passes > 1:
+        costs = None
+        for i in range(iterations + 1):
+            assigned = assign_clusters(points, history.where(F.col("iteration") == i).select("cluster", "center"), features, passes)
+            cost = assigned.agg(F.sum("distance").alias("cost")).select(F.lit(i).alias("iteration"), "cost")
+            costs = cost if costs is None else costs.unionByName(cost)
+        return costs
     # All iterations' centres in one small collect when they are few enough to write out.
     limit = MAX_UNROLLED_CENTRES * (iterations + 1)
     rows = history.select("iteration", "cluster", "center").limit(limit + 1).collect()
@@ -157,7 +176,7 @@ def kmeans_costs(points: DataFrame, history: DataFrame, iterations: int, feature
         centres = history.where(F.col("iteration") == i).select("cluster", "center")
         small = sets.get(i) if sets else _small_centres(centres)
         if small and len(small) <= MAX_UNROLLED_CENTRES and sum(len(c) for _, c in small) <= MAX_UNROLLED_TERMS:
-            dists.append(_nearest_unrolled(F.col(features), small)["distance"].alias(f"_d{i}"))
+            dists.append(_least_distance(F.col(features), small).alias(f"_d{i}"))
         else:
             arrays.append(_centres_array(centres).alias(f"_c{i}"))
             dists.append(nearest_centre(F.col(features), F.col(f"_c{i}"))["distance"].alias(f"_d{i}"))

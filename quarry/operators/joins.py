@@ -50,21 +50,6 @@ def mark_stopwords(tokens: DataFrame, stopwords: DataFrame, on: str = "word") ->
     )
 
 
-def remove_stopwords(tokens: DataFrame, stopwords: DataFrame, on: str = "word") -> DataFrame:
-    """Tokens whose word matches no stop-word entry exactly (an anti-join)."""
-    return tokens.join(bounded_broadcast(word_set(stopwords, on)), on, "left_anti")
-
-
-def known_words(tokens: DataFrame, dictionary: DataFrame, on: str = "word") -> DataFrame:
-    """Token occurrences found in the dictionary set; dictionary duplicates do not multiply."""
-    return tokens.join(bounded_broadcast(word_set(dictionary, on)), on, "left_semi")
-
-
-def unknown_words(tokens: DataFrame, dictionary: DataFrame, on: str = "word") -> DataFrame:
-    """Token occurrences not found in the dictionary set."""
-    return tokens.join(bounded_broadcast(word_set(dictionary, on)), on, "left_anti")
-
-
 def cogroup_words(tokens: DataFrame, dictionary: DataFrame, key: str = "id", on: str = "word") -> DataFrame:
     """Per word of either side: ``ids`` of every token occurrence (sorted, repeats kept, empty when
     none) and ``dictionary_copies``, the number of dictionary rows holding it.

@@ -186,15 +186,8 @@ def duplicate_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return groups.where(F.col("rows") >= 2).select("ids", "rows", F.length("description").alias("length"))
 
 
-def clean_descriptions(spark: SparkSession, tables_dir: str, drop_empty: bool = False) -> DataFrame:
-    """(id, words): each description tokenised, stop words removed, stemmed, and unknown stems
-    replaced by their nearest dictionary word; words sorted.
-
-    A stem found in the dictionary is kept once per occurrence; an unknown stem is kept once per
-    distinct (id, stem), replaced by its correction. Stems are matched against the unstemmed
-    dictionary. A punctuation-only token stems to the empty string, which is corrected to a
-    shortest dictionary word unless ``drop_empty`` is set. An id with no word left has no row, and
-    an empty dictionary gives no rows at all.
+def _clean_words(spark: SparkSession, tables_dir: str, drop_empty: bool = False) -> DataFrame:
+    """(id, word, n): how often each cleaned word stands in a posting; a word may have several rows.
 
     Tokens are counted per (id, word), and everything after works on those pairs: the stem map is
     built from their words, stems are counted per (id, stem) and checkpointed once, and a broadcast
@@ -212,14 +205,27 @@ def clean_descriptions(spark: SparkSession, tables_dir: str, drop_empty: bool =
     per_stem = reliable_checkpoint(stems.groupBy("id", F.col("stem").alias("word")).agg(F.sum("n").alias("n")))
     marker = i.dictionary_side().select("word", F.lit(True).alias("known"))
     tagged = per_stem.join(marker, "word", "left")
-    known = tagged.where(F.col("known")).select("id", F.array_repeat("word", F.col("n").cast("int")).alias("ws"))
+    known = tagged.where(F.col("known")).select("id", "word", "n")
     unknown = tagged.where(F.col("known").isNull()).select("id", "word")
     corrections = nearest_word(unknown.select("word"), i.dictionary)
     # One correction per distinct word. Adaptive execution broadcasts it when its measured size is
     # small and otherwise splits skewed partitions, so a word used by many postings never gathers
     # them in one task; a size check up front would run the costly search twice.
-    fixed = unknown.join(corrections, "word").select("id", F.array("correction").alias("ws"))
-    words = known.unionByName(fixed)
+    fixed = unknown.join(corrections, "word").select("id", F.col("correction").alias("word"), F.lit(1).cast("bigint").alias("n"))
+    return known.unionByName(fixed)
+
+
+def clean_descriptions(spark: SparkSession, tables_dir: str, drop_empty: bool = False) -> DataFrame:
+    """(id, words): each description tokenised, stop words removed, stemmed, and unknown stems
+    replaced by their nearest dictionary word; words sorted.
+
+    A stem found in the dictionary is kept once per occurrence; an unknown stem is kept once per
+    distinct (id, stem), replaced by its correction. Stems are matched against the unstemmed
+    dictionary. A punctuation-only token stems to the empty string, which is corrected to a
+    shortest dictionary word unless ``drop_empty`` is set. An id with no word left has no row, and
+    an empty dictionary gives no rows at all.
+    """
+    words = _clean_words(spark, tables_dir, drop_empty).select("id", F.array_repeat("word", F.col("n").cast("int")).alias("ws"))
     return words.groupBy("id").agg(F.array_sort(F.flatten(F.collect_list("ws"))).alias("words"))
 
 
@@ -235,8 +241,7 @@ def stemmed_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def clean_word_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Occurrences and postings of each word of the cleaned descriptions."""
-    bags = clean_descriptions(spark, tables_dir)
-    per_id = bags.select("id", F.explode("words").alias("word")).groupBy("word", "id").agg(F.count(F.lit(1)).alias("n"))
+    per_id = _clean_words(spark, tables_dir).groupBy("word", "id").agg(F.sum("n").alias("n"))
     return per_id.groupBy("word").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("postings"))
 
 

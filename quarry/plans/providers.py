@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.filters import drop_header_rows
-from quarry.operators.clustering import assign_clusters, fit_kmeans, kmeans_costs
+from quarry.operators.clustering import assign_clusters, fit_kmeans, kmeans_costs, update_centroids
 from quarry.operators.scaling import global_min_max as _global_min_max
 from quarry.operators.scaling import minmax_scale
-from quarry.session import checkpoint_root, input_fingerprint, path_exists
+from quarry.session import checkpoint_root, input_fingerprint, new_work_dir, path_exists
 from quarry.sources.sinks import write_tsv
 from quarry.sources.tables import read_table, table_path
+from quarry.sources.text import scan_centroids, scan_vectors
 
 HEADER_NPI = "npi"
 KMEANS_ROUNDS = 5
@@ -128,10 +129,7 @@ def assign_to_seeds(spark: SparkSession, tables_dir: str) -> DataFrame:
 def one_round(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(cluster, center, points): one k-means round from the seeds."""
     assigned = assign_clusters(_points(spark, tables_dir), _seeds(spark, tables_dir))
-    return assigned.groupBy("cluster").agg(
-        F.array(*[F.avg(F.col("features")[i]) for i in range(len(MEASURES))]).alias("center"),
-        F.count(F.lit(1)).alias("points"),
-    )
+    return update_centroids(assigned, len(MEASURES))
 
 
 class KMeansRun:
@@ -175,7 +173,7 @@ class KMeansRun:
 
     def final_assignment(self) -> DataFrame:
         final = self.history().where(F.col("iteration") == self.rounds).select("cluster", "center")
-        return assign_clusters(self.points(), final, checked=True)
+        return assign_clusters(self.points(), final)
 
 
 def kmeans_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -208,6 +206,20 @@ def cluster_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def cluster_text_files(spark: SparkSession, points_path: str, seeds_path: str, rounds: int = KMEANS_ROUNDS, state_dir: str | None = None) -> DataFrame:
+    """(cluster, center, points) after ``rounds`` of k-means over a text file of points, from a text
+    file of starting centres.
+
+    ``write_minmax_normalize`` writes such points; lines with a missing value are skipped. A starting
+    centre's cluster is its line number.
+    """
+    state_dir = state_dir or new_work_dir(spark, "kmeans-text")
+    points = scan_vectors(spark, points_path, len(MEASURES))
+    history = fit_kmeans(spark, points, scan_centroids(spark, seeds_path, len(MEASURES)), state_dir, rounds - 1)
+    last = history.where(F.col("iteration") == rounds - 1).select("cluster", "center")
+    return update_centroids(assign_clusters(points, last), len(MEASURES))
+
+
 def provider_type_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per provider type: rows, distinct providers, total services and mean allowed amount.
 

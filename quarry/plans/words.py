@@ -79,12 +79,12 @@ def word_document_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_heavy_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tokens holding at least 0.1% of all token occurrences, with their counts.
 
-    Counts here are exact, which meets any approximation bound. The total comes from a scalar
-    subquery that sums token counts per line, a scan with no shuffle, instead of a second count.
+    Counts here are exact, which meets any approximation bound. The total is the sum of the counts,
+    for which Spark uses their shuffle again.
     """
     lines = _lines(spark, tables_dir)
     counts = count_words(lines)
-    total = lines.select(F.sum(F.size(whitespace_tokens("value")))).scalar()
+    total = counts.select(F.sum("n")).scalar()
     return counts.where(F.col("n") >= F.lit(HEAVY_SHARE) * total)
 
 

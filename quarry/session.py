@@ -1,8 +1,8 @@
-"""Session helpers: shared work folders and file-system access through Hadoop.
+"""Session helpers: shared work folders and access to the file systems that Spark reads.
 
 Jobs that keep state between runs (k-means rounds, streaming checkpoints, keyed tables) write under
-the shared folder the cluster names in ``spark.checkpoint.dir``. Paths go through the Hadoop
-FileSystem API so that the same code runs on a local disk, HDFS or an object store.
+the shared folder the cluster names in ``spark.checkpoint.dir``. Paths go through Spark's
+own file-system layer so that the same code runs on a local disk, HDFS or an object store.
 """
 
 from __future__ import annotations

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quarry.operators.clustering import check_centres
 from quarry.sources.records import field, last_field, scan_fixed_width, split_fields
 
 
@@ -32,41 +31,36 @@ def scan_word_list(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).where(F.col("value") != "").select(F.col("value").alias("word"))
 
 
+def _values(text: str, least: int):
+    """Fields between single tabs if there are ``least`` of them, so an empty one keeps its place; else
+    between runs of white space."""
+    tabbed = F.split(text, "\t", -1)
+    return F.when(F.size(tabbed) >= least, tabbed).otherwise(F.split(F.regexp_replace(text, r"^\s+|\s+\z", ""), r"\s+", -1))
+
+
 def scan_vectors(spark: SparkSession, path: str, dim: int = 9) -> DataFrame:
-    """Rows of an id and ``dim`` numbers separated by whitespace runs -> (id, features).
+    """Rows of an id and ``dim`` numbers separated by tabs or other white space -> (id, features).
 
-    Rows with fewer than ``dim + 1`` values are skipped; a non-numeric value fails the job.
+    Rows with fewer than ``dim`` numbers are skipped; a non-numeric value fails the job.
     """
-    tokens = F.split(F.regexp_replace("value", r"^\s+|\s+\z", ""), r"\s+", -1)
-    values = F.slice(tokens, 2, dim)
-    return (
-        spark.read.text(path)
-        .where(F.size(tokens) >= dim + 1)
-        .select(
-            F.get(tokens, 0).alias("id"),
-            F.transform(
-                values,
-                lambda v: F.coalesce(
-                    v.try_cast("double"), F.raise_error(F.concat(F.lit("not a number: "), v))
-                ),
-            ).alias("features"),
-        )
-    )
+    rows = spark.read.text(path).select(F.explode(F.array(_values("value", dim + 1))).alias("_v"))
+    numbers = F.slice("_v", 2, dim)
+    number = lambda v: F.coalesce(v.try_cast("double"), F.raise_error(F.concat(F.lit("not a number: "), v)))
+    complete = (F.size("_v") > dim) & ~F.exists(numbers, lambda v: F.trim(v) == "")
+    return rows.where(complete).select(F.get("_v", F.lit(0)).alias("id"), F.transform(numbers, number).alias("features"))
 
 
-def scan_centroids(spark: SparkSession, path: str, skip: int = 2, dim: int = 9) -> DataFrame:
-    """Seed centres, one per line: ``skip`` ignored tokens then ``dim`` numbers.
+def scan_centroids(spark: SparkSession, path: str, dim: int = 9) -> DataFrame:
+    """Seed centres, one per line: a label and a tag, which may be empty, then ``dim`` numbers.
 
-    The cluster id is the 1-based line position. A seed file holds k lines, so numbering them
-    through a single ordered window is cheap.
+    The cluster id is the 1-based line position. Numbers are taken from the end of the line, so white
+    space in a label never shifts them.
     """
     tokens = F.split(F.regexp_replace("value", r"^\s+|\s+\z", ""), r"\s+", -1)
-    lines = spark.read.text(path).where(F.trim(F.col("value")) != "")
-    check_centres(lines)
-    lines = lines.withColumn("_order", F.monotonically_increasing_id())
+    lines = spark.read.text(path).where(F.trim(F.col("value")) != "").withColumn("_order", F.monotonically_increasing_id())
     return lines.select(
         F.row_number().over(Window.orderBy("_order")).cast("bigint").alias("cluster"),
-        F.transform(F.slice(tokens, skip + 1, dim), lambda v: v.cast("double")).alias("center"),
+        F.transform(F.slice(tokens, -dim, dim), lambda v: v.cast("double")).alias("center"),
     )
 
 

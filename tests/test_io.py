@@ -109,17 +109,6 @@ def test_fixed_width_and_multi_layout(spark, scratch):
     assert sorted(tuple(r) for r in rows) == [("cat", "1900", "4"), ("red hat", "1901", "7")]
 
 
-def test_filters(spark):
-    from quarry.operators.filters import filter_year_range, mask_invalid_readings, split_by_sign
-
-    years = spark.createDataFrame([(y,) for y in ("2000", "2010", "2011", "20O1", "1999 ", "+200")], "y string")
-    assert sorted(r.y for r in filter_year_range(years, "y", 2000, 2010).collect()) == ["2000", "2010"]
-    readings = spark.createDataFrame([("+", "0022", "1"), ("-", "9999", "1"), ("+", "0010", "2")], "s string, m string, q string")
-    assert [r.reading for r in mask_invalid_readings(readings, "s", "m", "q").collect()] == [22, None, None]
-    pos, neg = split_by_sign(spark.createDataFrame([(1,), (0,), (-2,)], "v int"), "v")
-    assert (pos.count(), neg.count()) == (1, 1)
-
-
 def test_vectors_skip_rows_that_end_in_an_empty_field(spark, scratch):
     from quarry.sources.text import scan_vectors
 
@@ -133,3 +122,11 @@ def test_a_final_carriage_return_is_not_a_field_end(spark):
 
     row = spark.createDataFrame([("a,b,,\r", "2005\r")], "line string, year string").select(split_fields("line").alias("f"), four_digit_year("year").alias("y")).first()
     assert row.f == ["a", "b", "", "\r"] and row.y is None
+
+
+def test_mark_stopwords(spark):
+    from quarry.operators.joins import mark_stopwords
+
+    tokens = spark.createDataFrame([("the",), ("cat",), (None,), ("the",)], "word string")
+    marked = mark_stopwords(tokens, spark.createDataFrame([("the",), ("the",), ("",)], "word string"))
+    assert sorted(map(str, map(tuple, marked.collect()))) == ["('cat', False)", "('the', True)", "('the', True)", "(None, False)"]

@@ -93,3 +93,26 @@ def test_large_k_path_gives_same_assignment(spark, monkeypatch):
     expected = providers.assign_to_seeds(spark, d).collect()
     monkeypatch.setattr(clustering, "MAX_UNROLLED_CENTRES", 0)
     assert sorted(map(tuple, providers.assign_to_seeds(spark, d).collect())) == sorted(map(tuple, expected))
+
+
+def test_many_centres_take_several_passes(spark, scratch, monkeypatch):
+    from quarry.operators import clustering
+
+    points = spark.createDataFrame([(i, _vec(i * 0.7)) for i in range(20)], "id int, features array<double>")
+    seeds = spark.createDataFrame([(i, _vec(i * 2)) for i in range(7)], "cluster bigint, center array<double>")
+    costs = lambda folder: {r.iteration: r.cost for r in kmeans_costs(points, fit_kmeans(spark, points, seeds, folder, 2), 2).collect()}
+    once, cost = sorted(assign_clusters(points, seeds).collect()), costs(f"{scratch}/a")
+    monkeypatch.setattr(clustering, "MAX_CENTRES", 3)
+    assert clustering.centre_passes(seeds) == 3
+    assert sorted(assign_clusters(points, seeds).collect()) == once
+    assert costs(f"{scratch}/b") == pytest.approx(cost)
+
+
+def test_text_files_skip_missing_values_and_keep_labels_apart(spark, scratch):
+    lines = ["a\t" + "\t".join(["0.0"] * 9), "\t" + "\t".join(["0.5"] * 9), "b\t\t" + "\t".join(["9.0"] * 8), "c\t" + "\t".join(["1.0"] * 9)]
+    seeds = ["two words\t\t" + "\t".join(["0.0"] * 9), "\t\t" + "\t".join(["1.0"] * 9), "x\tseed\t" + "\t".join(["7.0"] * 9)]
+    for name, text in (("points", lines), ("seeds", seeds)):
+        with open(f"{scratch}/{name}.txt", "w") as f:
+            f.write("\n".join(text) + "\n")
+    got = providers.cluster_text_files(spark, f"{scratch}/points.txt", f"{scratch}/seeds.txt", 3, f"{scratch}/state").collect()
+    assert sorted((r.cluster, r.center[0], r.points) for r in got) == [(1, 0.25, 2), (2, 1.0, 1)]
