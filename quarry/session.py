@@ -1,6 +1,6 @@
 """Session helpers: shared work folders and access to the file systems that Spark reads.
 
-Jobs that keep state between runs (k-means rounds, streaming checkpoints, keyed tables) write under
+Jobs that keep state between runs (k-means rounds, streaming checkpoints) write under
 the shared folder the cluster names in ``spark.checkpoint.dir``. Paths go through Spark's
 own file-system layer so that the same code runs on a local disk, HDFS or an object store.
 """
@@ -86,12 +86,5 @@ def list_subdirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(jpath) if st.isDirectory())
 
 
-def delete_path(spark: SparkSession, path: str) -> None:
-    """Remove a folder; callers pass only folders they created themselves in the same run."""
-    fs, jpath = _fs(spark, path)
-    if fs.exists(jpath):
-        fs.delete(jpath, True)
-
-
 def default_parallelism(spark: SparkSession) -> int:
     return max(int(spark.sparkContext.defaultParallelism), 1)

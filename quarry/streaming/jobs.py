@@ -1,189 +1,126 @@
 """Streaming and incremental jobs.
 
-Streams read a folder of Parquet files with Structured Streaming; each job keeps its checkpoint and
-its result tables under one ``state_dir``, so stopping and restarting with the same folder neither
-loses nor repeats input. The ``(spark, tables_dir)`` forms read the named table of ``tables_dir``
-as a stream, run until all available input is processed, and return the final result table.
+Streams read a folder of Parquet files with Structured Streaming. Running totals live in Spark's state
+store under ``state_dir/checkpoint``, one row for each key. A batch writes only the keys it changed, and a
+restart with the same folder neither loses nor repeats input. ``stored_totals`` reads the totals
+of the last finished batch as a table. The ``(spark, tables_dir)`` forms read the named table of
+``tables_dir`` as a stream, run until all available input is processed, and return the final result.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from quarry.functions.text import whitespace_tokens, word_tokens
 from quarry.operators.aggregates import max_with_floor
+from quarry.operators.joins import bounded_broadcast
 from quarry.plans.tweets import count_by_sign, hashtags, keyed_messages, lexicon
 from quarry.plans.weather import TEMPERATURE_FLOOR
-from quarry.operators.joins import bounded_broadcast
 from quarry.session import is_directory, list_subdirs, new_work_dir, path_exists
 from quarry.sources.records import weather_readings
 from quarry.sources.tables import read_table
-from quarry.streaming.keyed_table import KeyedTable
 
+MAX_FILES_PER_BATCH = 1000
 
-def stream_table(spark: SparkSession, folder: str, name: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+
+def stream_table(spark: SparkSession, folder: str, name: str | None = None, max_files_per_trigger: int = MAX_FILES_PER_BATCH) -> DataFrame:
     """Stream the Parquet files of a table: ``folder/<name>.parquet`` when a name is given (a folder
     of part files, or a single file picked out of ``folder``), else every file under ``folder``."""
     path = f"{folder.rstrip('/')}/{name}.parquet" if name else folder
-    reader = spark.readStream.schema(spark.read.parquet(path).schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(spark.read.parquet(path).schema).option("maxFilesPerTrigger", max_files_per_trigger)
     if name and not is_directory(spark, path):
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
     return reader.parquet(path)
 
 
-def _run(query_builder, checkpoint: str, available_now: bool = True):
-    writer = query_builder.option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    query = writer.start()
+def _run(writer: DataStreamWriter, checkpoint: str, available_now: bool) -> StreamingQuery:
+    writer = writer.option("checkpointLocation", checkpoint)
+    query = (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")).start()
     if available_now:
         query.awaitTermination()
     return query
 
 
-# ---------------------------------------------------------------------------------------------
-# Word counts over streaming text lines
-# ---------------------------------------------------------------------------------------------
+def keep_totals(totals: DataFrame, state_dir: str, available_now: bool = True) -> StreamingQuery:
+    """Keep the groups of a streaming aggregation up to date in the state store of ``state_dir``."""
+    return _run(totals.writeStream.outputMode("update").format("noop"), f"{state_dir}/checkpoint", available_now)
 
-WORD_TOTALS = StructType([StructField("word", StringType()), StructField("n", LongType())])
 
+def stored_totals(spark: SparkSession, state_dir: str, value: str) -> DataFrame:
+    """The keys of ``keep_totals`` and their one aggregate, named ``value``, after the last finished batch."""
+    state = spark.read.format("statestore").load(f"{state_dir}/checkpoint")
+    aggregate = state.schema["value"].dataType.names[0]
+    return state.select("key.*", F.col("value")[aggregate].alias(value))
 
-def run_stream_word_count(spark: SparkSession, lines: DataFrame, state_dir: str, available_now: bool = True):
-    """Keep ``state_dir/totals`` equal to the word counts of every line seen so far.
 
-    A streaming aggregation keeps the counts in the state store; each batch upserts the words it
-    changed into the totals table.
-    """
-    table = KeyedTable(spark, f"{state_dir}/totals", ["word"], ["n"], WORD_TOTALS)
-    counts = lines.select(F.explode(whitespace_tokens("value")).alias("word")).groupBy("word").count().withColumnRenamed("count", "n")
-    builder = counts.writeStream.outputMode("update").foreachBatch(lambda df, bid: table.merge(df, bid, mode="replace"))
-    return _run(builder, f"{state_dir}/checkpoint", available_now), table
+def streamed_words(lines: DataFrame) -> DataFrame:
+    """Occurrences of each word in a stream of text lines."""
+    return lines.select(F.explode(whitespace_tokens("value")).alias("word")).groupBy("word").agg(F.count(F.lit(1)))
 
 
 def stream_word_count(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Whitespace token frequencies over ``text_lines`` read as a stream."""
     state_dir = state_dir or new_work_dir(spark, "stream-word-count")
-    _, table = run_stream_word_count(spark, stream_table(spark, tables_dir, "text_lines"), state_dir)
-    return table.read()
-
-
-# ---------------------------------------------------------------------------------------------
-# Yearly maximum temperature over streaming weather lines
-# ---------------------------------------------------------------------------------------------
-
-YEAR_MAXIMA = StructType([StructField("year", StringType()), StructField("max_valid", LongType())])
+    keep_totals(streamed_words(stream_table(spark, tables_dir, "text_lines")), state_dir)
+    return stored_totals(spark, state_dir, "n")
 
 
-def run_stream_max_temperature(spark: SparkSession, lines: DataFrame, state_dir: str, available_now: bool = True):
-    """Keep ``state_dir/years`` holding every year seen and its highest valid reading so far, and
-    write the unusable lines of each batch to ``state_dir/quarantine/batch=<id>``.
+def run_stream_max_temperature(lines: DataFrame, state_dir: str, available_now: bool = True) -> tuple[StreamingQuery, StreamingQuery]:
+    """Keep each year's highest valid reading, and write unusable lines to ``state_dir/quarantine``.
 
-    One scan per micro-batch feeds both outputs. No watermark: a line for an old year may arrive
-    at any time and still counts; the table has one row per year. Both writes are keyed by the
-    batch id, so a replayed batch rewrites its own output.
+    No watermark: a line for an old year may arrive at any time and still counts, and there is one
+    row of state for each year. The two outputs are streams of their own, so neither waits for the other.
     """
-    table = KeyedTable(spark, f"{state_dir}/years", ["year"], ["max_valid"], YEAR_MAXIMA)
+    rows, bad = weather_readings(lines)
+    maxima = keep_totals(rows.groupBy("year").agg(F.max("temp")), state_dir, available_now)
+    files = bad.writeStream.format("parquet").option("path", f"{state_dir}/quarantine")
+    return maxima, _run(files, f"{state_dir}/quarantine-checkpoint", available_now)
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            rows, bad = weather_readings(batch)
-            bad.write.mode("overwrite").parquet(f"{state_dir}/quarantine/batch={batch_id}")
-            maxima = rows.groupBy("year").agg(F.max("temp").cast("bigint").alias("max_valid"))
-            table.merge(maxima, batch_id, mode="max")
-        finally:
-            batch.unpersist()
 
-    return _run(lines.writeStream.foreachBatch(merge), f"{state_dir}/checkpoint", available_now), table
-
-
-def year_maxima_result(table: KeyedTable) -> DataFrame:
-    return table.read().groupBy("year").agg(max_with_floor("max_valid", TEMPERATURE_FLOOR).cast("int").alias("max_temp"))
+def year_maxima(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Each year seen and its highest valid reading, at least the floor."""
+    readings = stored_totals(spark, state_dir, "highest")
+    return readings.groupBy("year").agg(max_with_floor("highest", TEMPERATURE_FLOOR).cast("int").alias("max_temp"))
 
 
 def stream_max_temperature_by_year(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Yearly maximum valid temperature, floor -9000, over ``weather_lines`` read as a stream."""
     state_dir = state_dir or new_work_dir(spark, "stream-max-temperature")
-    _, table = run_stream_max_temperature(spark, stream_table(spark, tables_dir, "weather_lines"), state_dir)
-    return year_maxima_result(table)
-
+    run_stream_max_temperature(stream_table(spark, tables_dir, "weather_lines"), state_dir)
+    return year_maxima(spark, state_dir)
 
-# ---------------------------------------------------------------------------------------------
-# Message scores over streaming messages
-# ---------------------------------------------------------------------------------------------
 
-KEY_SCORES = StructType([StructField("msg_key", StringType()), StructField("score", LongType())])
-
-
-def batch_matches(messages: DataFrame, lex: DataFrame) -> DataFrame:
-    """(msg_key, score) of every lexicon match of a batch of messages."""
+def streamed_scores(messages: DataFrame, word_lists: DataFrame) -> DataFrame:
+    """Sum of the lexicon scores of each message key in a stream; a key seen again adds its matches."""
     tokens = keyed_messages(messages).select("msg_key", F.explode(word_tokens("text")).alias("word"))
-    return tokens.join(lex, "word").select("msg_key", "score")
-
-
-def run_stream_scores(spark: SparkSession, messages: DataFrame, word_lists: DataFrame, state_dir: str, available_now: bool = True):
-    """Merge each batch's per-key lexicon scores into ``state_dir/scores`` (one row per key).
-
-    A key seen again adds its new matches. The lexicon is static and broadcast after a size check.
-    """
-    lex = bounded_broadcast(lexicon(word_lists))
-    table = KeyedTable(spark, f"{state_dir}/scores", ["msg_key"], ["score"], KEY_SCORES)
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        deltas = batch_matches(batch, lex).groupBy("msg_key").agg(F.sum("score").cast("bigint").alias("score"))
-        table.merge(deltas, batch_id, mode="add")
-
-    return _run(messages.writeStream.foreachBatch(merge), f"{state_dir}/checkpoint", available_now), table
+    return tokens.join(bounded_broadcast(lexicon(word_lists)), "word").groupBy("msg_key").agg(F.sum("score"))
 
 
 def stream_tweet_scores_upsert(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
-    """Per-key sentiment scores upserted into a keyed table as ``tweets`` streams in."""
+    """Sentiment score of each message key, one row per key, as ``tweets`` streams in."""
     state_dir = state_dir or new_work_dir(spark, "stream-tweet-scores")
-    _, table = run_stream_scores(
-        spark, stream_table(spark, tables_dir, "tweets"), read_table(spark, tables_dir, "word_lists"), state_dir
-    )
-    return table.read()
+    keep_totals(streamed_scores(stream_table(spark, tables_dir, "tweets"), read_table(spark, tables_dir, "word_lists")), state_dir)
+    return stored_totals(spark, state_dir, "score")
 
 
 def stream_sentiment_counts(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
-    """Positive and negative key counts over ``tweets`` read as a stream.
-
-    Keys pool across batches because the counts come from the merged per-key score table.
-    """
-    state_dir = state_dir or new_work_dir(spark, "stream-sentiment")
-    _, table = run_stream_scores(
-        spark, stream_table(spark, tables_dir, "tweets"), read_table(spark, tables_dir, "word_lists"), state_dir
-    )
-    return count_by_sign(table.read())
-
-
-TAG_COUNTS = StructType([StructField("tag", StringType()), StructField("id", StringType()), StructField("n", LongType())])
+    """Positive and negative key counts over ``tweets`` read as a stream; keys pool across batches."""
+    return count_by_sign(stream_tweet_scores_upsert(spark, tables_dir, state_dir or new_work_dir(spark, "stream-sentiment")))
 
 
-def run_stream_hashtags(spark: SparkSession, messages: DataFrame, state_dir: str, available_now: bool = True):
-    """Merge each batch's per-(tag, id) occurrence counts into ``state_dir/tags``."""
-    table = KeyedTable(spark, f"{state_dir}/tags", ["tag", "id"], ["n"], TAG_COUNTS)
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        table.merge(hashtags(batch).groupBy("tag", "id").agg(F.count(F.lit(1)).alias("n")), batch_id, mode="add")
-
-    return _run(messages.writeStream.foreachBatch(merge), f"{state_dir}/checkpoint", available_now), table
+def streamed_hashtags(messages: DataFrame) -> DataFrame:
+    """Occurrences of each hashtag in each message id of a stream."""
+    return hashtags(messages).groupBy("tag", "id").agg(F.count(F.lit(1)))
 
 
 def stream_hashtag_counts(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Hashtag occurrences and distinct messages over ``tweets`` read as a stream."""
     state_dir = state_dir or new_work_dir(spark, "stream-hashtags")
-    _, table = run_stream_hashtags(spark, stream_table(spark, tables_dir, "tweets"), state_dir)
-    pairs = table.read()
-    return pairs.groupBy("tag").agg(F.sum("n").alias("n"), F.count("id").alias("messages"))
-
+    keep_totals(streamed_hashtags(stream_table(spark, tables_dir, "tweets")), state_dir)
+    return stored_totals(spark, state_dir, "n").groupBy("tag").agg(F.sum("n").alias("n"), F.count("id").alias("messages"))
 
-# ---------------------------------------------------------------------------------------------
-# Incremental word totals by file
-# ---------------------------------------------------------------------------------------------
 
 class IncrementalWordCount:
     """Word totals kept as per-file counts, so reprocessing a file replaces its words, never adds.

@@ -5,21 +5,20 @@ from __future__ import annotations
 from collections import Counter
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
-
-from quarry.streaming import keyed_table
 
 from quarry.streaming.jobs import (
     IncrementalWordCount,
-    run_stream_hashtags,
+    keep_totals,
     run_stream_max_temperature,
-    run_stream_scores,
-    run_stream_word_count,
+    stored_totals,
     stream_table,
-    year_maxima_result,
+    streamed_hashtags,
+    streamed_scores,
+    streamed_words,
+    year_maxima,
 )
-from quarry.streaming.keyed_table import KeyedTable
 
 from .conftest import assert_same_rows
 from .helpers import weather_line
@@ -36,14 +35,27 @@ def test_word_count_survives_restart(spark, scratch):
     first = [("a", 1, "x y x"), ("a", 2, "Y")]
     second = [("b", 1, "x z"), ("b", 2, "")]
     _drop(spark, src, 0, first, LINES)
-    run_stream_word_count(spark, stream_table(spark, src, max_files_per_trigger=1), state)
+    keep_totals(streamed_words(stream_table(spark, src, max_files_per_trigger=1)), state)
     _drop(spark, src, 1, second, LINES)
     _drop(spark, src, 2, first, LINES)
-    _, table = run_stream_word_count(spark, stream_table(spark, src, max_files_per_trigger=1), state)
     expected = Counter(w for _, _, v in first + second + first for w in v.split())
-    assert_same_rows(table.read().collect(), list(expected.items()))
-    _, table = run_stream_word_count(spark, stream_table(spark, src), state)
-    assert_same_rows(table.read().collect(), list(expected.items()))
+    for _ in range(2):
+        keep_totals(streamed_words(stream_table(spark, src, max_files_per_trigger=1)), state)
+        assert_same_rows(stored_totals(spark, state, "n").collect(), list(expected.items()))
+
+
+def test_a_batch_that_fails_midway_counts_once(spark, scratch):
+    src, state = f"{scratch}/in", f"{scratch}/state"
+    _drop(spark, src, 0, [("a", 1, "x y")], LINES)
+    keep_totals(streamed_words(stream_table(spark, src)), state)
+    _drop(spark, src, 1, [("b", i, "x stop") for i in range(50)], LINES)
+    lines = stream_table(spark, src)
+    failing = F.when(F.col("line_no") == 49, F.raise_error(F.lit("stopped"))).otherwise(F.col("value"))
+    with pytest.raises(StreamingQueryException):
+        keep_totals(streamed_words(lines.withColumn("value", failing)), state)
+    assert_same_rows(stored_totals(spark, state, "n").collect(), [("x", 1), ("y", 1)])
+    keep_totals(streamed_words(lines), state)
+    assert_same_rows(stored_totals(spark, state, "n").collect(), [("x", 51), ("y", 1), ("stop", 50)])
 
 
 def test_scores_pool_keys_across_batches(spark, scratch):
@@ -53,45 +65,27 @@ def test_scores_pool_keys_across_batches(spark, scratch):
     lists = spark.createDataFrame([("good", "good"), ("bad", "bad"), ("good", "good")], "list string, word string")
     _drop(spark, src, 0, [(d, "1", "h", "good day"), (d, "2", "h", "bad")], schema)
     _drop(spark, src, 1, [(d, "1", "h", "bad bad"), (d, None, "h", "good")], schema)
-    run_stream_scores(spark, stream_table(spark, src, max_files_per_trigger=1), lists, state)
+    keep_totals(streamed_scores(stream_table(spark, src, max_files_per_trigger=1), lists), state)
     _drop(spark, src, 2, [(d, "2", "h", "good good")], schema)
-    _, table = run_stream_scores(spark, stream_table(spark, src, max_files_per_trigger=1), lists, state)
-    assert_same_rows(table.read().collect(), [("1" + d, 0), ("2" + d, 3)])
+    keep_totals(streamed_scores(stream_table(spark, src, max_files_per_trigger=1), lists), state)
+    assert_same_rows(stored_totals(spark, state, "score").collect(), [("1" + d, 0), ("2" + d, 3)])
 
 
 def test_hashtags_and_temperatures_stream(spark, scratch):
     src, state = f"{scratch}/in", f"{scratch}/state"
     schema = "date string, id string, handle string, text string"
     _drop(spark, src, 0, [("d", "1", "h", "#A #a #"), ("d", None, "h", "#a")], schema)
-    _, table = run_stream_hashtags(spark, stream_table(spark, src), state)
-    got = table.read().groupBy("tag").agg(F.sum("n").alias("n"), F.count("id").alias("messages"))
-    assert_same_rows(got.collect(), [("#a", 3, 1)])
+    keep_totals(streamed_hashtags(stream_table(spark, src)), state)
+    assert_same_rows(stored_totals(spark, state, "n").collect(), [("#a", "1", 2), ("#a", None, 1)])
 
     wsrc, wstate = f"{scratch}/w", f"{scratch}/wstate"
     _drop(spark, wsrc, 0, [(weather_line("1950", "+", "0010", "1"),), ("short",)], "line string")
-    run_stream_max_temperature(spark, stream_table(spark, wsrc), wstate)
+    run_stream_max_temperature(stream_table(spark, wsrc), wstate)
     _drop(spark, wsrc, 1, [(weather_line("1950", "+", "0020", "1"),), (weather_line("1949", "+", "9999", "1"),)], "line string")
-    _, table = run_stream_max_temperature(spark, stream_table(spark, wsrc), wstate)
-    assert_same_rows(year_maxima_result(table).collect(), [("1950", 20), ("1949", -9000)])
-    assert spark.read.parquet(f"{wstate}/quarantine").count() == 1
-    _, table = run_stream_max_temperature(spark, stream_table(spark, wsrc), wstate)
-    assert_same_rows(year_maxima_result(table).collect(), [("1950", 20), ("1949", -9000)])
-
-
-@pytest.mark.parametrize("broadcast_limit", [1_000_000, 0])
-def test_keyed_table_replay_applies_once(spark, scratch, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(keyed_table, "MAX_BROADCAST_BATCH", broadcast_limit)
-    t = KeyedTable(spark, scratch, ["k"], ["v"], spark.createDataFrame([], "k string, v bigint").schema)
-    batch0 = spark.createDataFrame([("a", 1), (None, 2)], "k string, v bigint")
-    batch1 = spark.createDataFrame([("a", 5), ("b", 1), (None, 1)], "k string, v bigint")
-    t.merge(batch0, 0)
-    t.merge(batch1, 1)
-    t.merge(batch1, 1)
-    assert_same_rows(t.read().collect(), [("a", 6), ("b", 1), (None, 3)])
-    t.merge(batch1, 2, mode="replace")
-    assert_same_rows(t.read().collect(), [("a", 5), ("b", 1), (None, 1)])
-    t.merge(spark.createDataFrame([("a", 3), ("c", 7)], "k string, v bigint"), 3, mode="max")
-    assert_same_rows(t.read().collect(), [("a", 5), ("b", 1), (None, 1), ("c", 7)])
+    for _ in range(2):
+        run_stream_max_temperature(stream_table(spark, wsrc), wstate)
+        assert_same_rows(year_maxima(spark, wstate).collect(), [("1950", 20), ("1949", -9000)])
+        assert spark.read.parquet(f"{wstate}/quarantine").count() == 1
 
 
 def test_incremental_word_count_reprocessing_replaces(spark, scratch):
@@ -128,13 +122,6 @@ def test_incremental_word_count_ignores_a_run_that_stopped(spark, scratch):
     assert_same_rows(job.totals().collect(), [("x", 1), ("y", 2)])
 
 
-def test_keyed_table_keeps_what_repeated_batches_need(spark, scratch):
-    table = KeyedTable(spark, scratch, ["k"], ["v"], StructType([StructField("k", StringType()), StructField("v", LongType())]))
-    for batch in (0, 1, 1, 2, 2):
-        table.merge(spark.createDataFrame([(f"k{batch}", 1)], "k string, v bigint"), batch)
-    assert_same_rows(table.read().collect(), [("k0", 1), ("k1", 1), ("k2", 1)])
-
-
 def test_stream_table_reads_folder_and_single_file_tables(spark, scratch):
     import glob
     import os
@@ -146,5 +133,5 @@ def test_stream_table_reads_folder_and_single_file_tables(spark, scratch):
     os.makedirs(f"{scratch}/single")
     shutil.copy(glob.glob(f"{scratch}/tmp/part-*.parquet")[0], f"{scratch}/single/text_lines.parquet")
     for i, folder in enumerate((f"{scratch}/dir", f"{scratch}/single")):
-        _, table = run_stream_word_count(spark, stream_table(spark, folder, "text_lines"), f"{scratch}/state{i}")
-        assert_same_rows(table.read().collect(), [("x", 1), ("y", 2)])
+        keep_totals(streamed_words(stream_table(spark, folder, "text_lines")), f"{scratch}/state{i}")
+        assert_same_rows(stored_totals(spark, f"{scratch}/state{i}", "n").collect(), [("x", 1), ("y", 2)])
