@@ -2,6 +2,7 @@
 
     spark-submit --py-files quarry.zip quarry/cli.py run word_count /data/tables /data/out
     spark-submit --py-files quarry.zip quarry/cli.py run max_temperature_by_year /data/tables /data/out --format tsv
+    spark-submit --py-files quarry.zip quarry/cli.py run songs_in_year_range /data/tables /data/out --set first_year=1990
     python -m quarry.cli list
 
 Every job of ``quarry.plans`` and ``quarry.streaming`` that takes ``(spark, tables_dir)`` can be
@@ -19,10 +20,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry import streaming
-from quarry.plans import flags, ngrams, postings, providers, songs, tweets, weather, words
+from quarry.plans import flags, mentions, ngrams, overview, postings, providers, songs, tweets, weather, words
 from quarry.sources.sinks import write_tsv
 
-_MODULES = (words, weather, ngrams, flags, songs, tweets, postings, providers, streaming)
+_MODULES = (words, weather, ngrams, flags, songs, tweets, mentions, postings, providers, overview, streaming)
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -38,16 +39,30 @@ def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     return dict(sorted(found.items()))
 
 
+def settings(job: Callable[..., DataFrame], given: list[str]) -> dict[str, object]:
+    """Arguments of ``job`` from texts like ``name=value``, typed like its defaults; commas part a tuple."""
+    defaults = {name: p.default for name, p in inspect.signature(job).parameters.items() if p.default is not p.empty}
+    found: dict[str, object] = {}
+    for text in given:
+        name, _, value = text.partition("=")
+        if name not in defaults:
+            raise ValueError(f"{job.__name__} has no setting {name!r}; it has: {', '.join(defaults) or 'none'}")
+        default = defaults[name]
+        found[name] = tuple(value.split(",")) if isinstance(default, tuple) else value if default is None else type(default)(value)
+    return found
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="quarry", description="Run a quarry job and write its result.")
     sub = parser.add_subparsers(dest="command", required=True)
     sub.add_parser("list", help="list the job names")
     run = sub.add_parser("run", help="run one job")
     run.add_argument("job")
-    run.add_argument("tables_dir", help="folder holding the input tables as <name>.parquet")
+    run.add_argument("tables_dir", help="folder holding the input tables as <name>.parquet, .txt or .json")
     run.add_argument("out", help="output path")
     run.add_argument("--format", choices=("parquet", "tsv"), default="parquet")
     run.add_argument("--mode", choices=("errorifexists", "overwrite"), default="errorifexists")
+    run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a setting of the job")
     args = parser.parse_args(argv)
 
     table = jobs()
@@ -56,8 +71,12 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in table:
         parser.error(f"unknown job {args.job!r}; see 'list'")
+    try:
+        options = settings(table[args.job], args.set)
+    except ValueError as error:
+        parser.error(str(error))
     spark = SparkSession.builder.appName(f"quarry-{args.job}").getOrCreate()
-    result = table[args.job](spark, args.tables_dir)
+    result = table[args.job](spark, args.tables_dir, **options)
     if args.format == "tsv":
         write_tsv(result, args.out, mode=args.mode)
     else:

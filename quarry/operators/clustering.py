@@ -122,7 +122,7 @@ def fit_kmeans(
     rerun after a stop resumes from the last finished round.
     """
     # Points are read once per round; keep them for the rounds and release them afterwards.
-    points = points.persist(StorageLevel.MEMORY_AND_DISK)
+    points = points.select(features).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return _fit(spark, points, seeds, state_dir, iterations, features)
     finally:

@@ -54,9 +54,9 @@ def combo_average(fields: DataFrame, keep: str = KEEP_FLAG) -> tuple[DataFrame,
     return result, bad
 
 
-def flag_combo_avg(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Mean of field 3 per combo over lines whose last field is exactly ``false``."""
-    result, _ = combo_average(flagged_fields(_lines(spark, tables_dir)))
+def flag_combo_avg(spark: SparkSession, tables_dir: str, flag: str = KEEP_FLAG) -> DataFrame:
+    """Mean of field 3 per combo over lines whose last field is exactly ``flag``."""
+    result, _ = combo_average(flagged_fields(_lines(spark, tables_dir)), flag)
     return result
 
 

@@ -40,14 +40,14 @@ def tag_patterns(rows: DataFrame, patterns=NGRAM_PATTERNS) -> DataFrame:
     return rows.select("gram", "year", "volume_count", F.explode(matching_patterns("gram", patterns)).alias("pattern"))
 
 
-def tag_substrings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each n-gram row tagged with every pattern among nu, die, kla in its lowercased text."""
-    return tag_patterns(load_ngrams(spark, tables_dir))
+def tag_substrings(spark: SparkSession, tables_dir: str, patterns: tuple[str, ...] = NGRAM_PATTERNS) -> DataFrame:
+    """Each n-gram row tagged with every one of ``patterns`` in its lowercased text."""
+    return tag_patterns(load_ngrams(spark, tables_dir), patterns)
 
 
-def ngram_pattern_avg(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ngram_pattern_avg(spark: SparkSession, tables_dir: str, patterns: tuple[str, ...] = NGRAM_PATTERNS) -> DataFrame:
     """Mean volume by year and pattern over unigrams and bigrams pooled."""
-    tagged = tag_substrings(spark, tables_dir)
+    tagged = tag_substrings(spark, tables_dir, patterns)
     return tagged.groupBy("year", "pattern").agg(F.avg("volume_count").alias("avg_volume"))
 
 

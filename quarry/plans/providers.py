@@ -7,6 +7,8 @@ with a null npi, are dropped. Every other row is its own data point, repeats inc
 
 from __future__ import annotations
 
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -176,9 +178,9 @@ class KMeansRun:
         return assign_clusters(self.points(), final)
 
 
-def kmeans_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """(iteration, cluster, center) for the seeds and the centres after each of five rounds."""
-    return KMeansRun(spark, tables_dir).history()
+def kmeans_fit(spark: SparkSession, tables_dir: str, rounds: int = KMEANS_ROUNDS) -> DataFrame:
+    """(iteration, cluster, center) for the seeds and the centres after each round."""
+    return KMeansRun(spark, tables_dir, rounds=rounds).history()
 
 
 def kmeans_cost_by_iteration(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -206,6 +208,48 @@ def cluster_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def provider_segments(spark: SparkSession, tables_dir: str, groups: int = 6, starts: int = 3) -> DataFrame:
+    """(cluster, center, points): provider services in up to ``groups`` groups, without starting centres.
+
+    Spark's k-means finds the starting centres among the points. Of several such starts, the one that
+    leaves the least total squared distance counts. Points of no more than ``groups`` different places
+    are a group for each place; no points give no groups.
+    """
+    points = saved_points(spark, tables_dir)
+    centers = _different_points(points, groups + 1)
+    if len(centers) > groups:
+        vectors = points.select(array_to_vector("features").alias("features")).persist()
+        try:
+            # Each step of the search adds a new place at least, so ``groups`` steps find enough of them.
+            fits = [KMeans(k=groups, seed=seed, initSteps=groups, maxIter=40).fit(vectors) for seed in range(starts)]
+        finally:
+            vectors.unpersist()
+        centers = min(fits, key=lambda fit: fit.summary.trainingCost).clusterCenters()
+    # Means of values up to 1 can exceed 1 in their last digit.
+    rows = [(i, [min(max(float(x), 0.0), 1.0) for x in center]) for i, center in enumerate(centers)]
+    found = spark.createDataFrame(rows, "cluster bigint, center array<double>")
+    if not rows:
+        return found.withColumn("points", F.lit(0).cast("bigint"))
+    sizes = assign_clusters(points, found).groupBy("cluster").agg(F.count(F.lit(1)).alias("points"))
+    return sizes.join(F.broadcast(found), "cluster").select("cluster", "center", "points")
+
+
+def _different_points(points: DataFrame, most: int) -> list[list[float]]:
+    """Up to ``most`` different points; each lookup stops at the first one not seen yet."""
+    found: list[list[float]] = []
+    while len(found) < most and (row := points.first()) is not None:
+        found.append(row.features)
+        points = points.where(F.col("features") != F.array(*(F.lit(x) for x in row.features)))
+    return found
+
+
+def saved_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The scaled points, written once to a work folder of this run."""
+    path = f"{new_work_dir(spark, 'provider-points')}/points"
+    _points(spark, tables_dir).select("features").write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def cluster_text_files(spark: SparkSession, points_path: str, seeds_path: str, rounds: int = KMEANS_ROUNDS, state_dir: str | None = None) -> DataFrame:
     """(cluster, center, points) after ``rounds`` of k-means over a text file of points, from a text
     file of starting centres.

@@ -51,9 +51,9 @@ def songs_in_range(fields: DataFrame, lo: int = YEAR_LO, hi: int = YEAR_HI) -> t
     return rows, bad
 
 
-def songs_in_year_range(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Song, artist and duration of songs from 2000 to 2010, sorted by song then artist."""
-    rows, _ = songs_in_range(_fields(spark, tables_dir))
+def songs_in_year_range(spark: SparkSession, tables_dir: str, first_year: int = YEAR_LO, last_year: int = YEAR_HI) -> DataFrame:
+    """Song, artist and duration of the songs of some years, sorted by song then artist."""
+    rows, _ = songs_in_range(_fields(spark, tables_dir), first_year, last_year)
     return rows.orderBy("song", "artist")
 
 
