@@ -38,7 +38,7 @@ def songs_in_range(fields: DataFrame, lo: int = YEAR_LO, hi: int = YEAR_HI) -> t
     """Songs whose four-character integer year lies in [lo, hi], and the quarantined lines."""
     y = F.col("year_text")
     four = F.length(y) == 4
-    integer = y.rlike("^[+-]?[0-9]+$")
+    integer = y.rlike(r"^[+-]?[0-9]+\z")
     long_enough = F.col("n_fields") >= MIN_SONG_FIELDS
     in_range = long_enough & four & integer & y.try_cast("int").between(lo, hi)
     rows = fields.where(in_range & F.col("duration").isNotNull()).select("song", "artist", "duration")

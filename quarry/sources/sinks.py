@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -77,15 +76,10 @@ def write_rows_and_quarantine(
     write_rows: Callable[[DataFrame], None],
     quarantine_path: str,
 ) -> None:
-    """Write a job's result and its quarantined lines from one parse of the input.
+    """Write a job's result and its quarantined lines; ``derive`` makes both from ``parsed``.
 
-    ``parsed`` (the sliced or split lines) is persisted, ``derive`` turns it into (rows, bad), and
-    both are written before it is released; a lost block is recomputed from the source.
+    Each output reads the input for itself, so that no copy of a large input has to fit on the executors.
     """
-    kept = parsed.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        rows, bad = derive(kept)
-        write_rows(rows)
-        bad.write.mode("overwrite").parquet(quarantine_path)
-    finally:
-        kept.unpersist()
+    rows, bad = derive(parsed)
+    write_rows(rows)
+    bad.write.mode("overwrite").parquet(quarantine_path)
