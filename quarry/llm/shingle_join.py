@@ -233,7 +233,7 @@ def similar_documents(docs: DataFrame, gram: int = 5, percent: int = 80, block_r
     links = saved(_links(texts, groups, gram, percent, block_rows), "similar-documents")
     smallest = links.groupBy(F.col("a").alias("_a")).agg(F.min("b").alias("_b"))
     rows = sets.join(equal, (F.col("n") == F.col("_n")) & (F.col("digest") == F.col("_digest")), "left").join(smallest, F.col("_first") == F.col("_a"), "left")
-    return rows.select(F.col("node").alias("doc_id"), F.col("n").alias("n_shingles"), F.coalesce("_b", "_first", "node").alias("component_id"))
+    return rows.select(F.col("node").alias("doc_id"), F.col("n").alias("n_shingles"), F.when(F.col("node").isNotNull(), F.coalesce("_b", "_first", "node")).alias("component_id"))
 
 
 def similar_document_groups(spark: SparkSession, tables: str) -> DataFrame:

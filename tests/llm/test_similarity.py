@@ -56,7 +56,7 @@ def test_similar_documents_of_an_empty_table_and_of_repeated_rows(spark):
     assert similar_documents(frame(spark, [])).collect() == []
     text = "a b c d e f g h"
     found = similar_documents(frame(spark, [(1, text, None, None, None)] * 2 + [(None, text, None, None, None)])).collect()
-    assert len(found) == 3 and {r.component_id for r in found if r.doc_id == 1} == {1}
+    assert len(found) == 3 and {(r.doc_id, r.component_id) for r in found} == {(1, 1), (None, None)}
 
 
 def test_components_follow_long_chains(spark):
