@@ -17,8 +17,9 @@ from quarry.sources.tables import read_table
 EMAIL = r"(?<![\w.%+-])[\w.%+-]++@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}"
 PHONE = r"(?<![\d+])\+\d{1,3}[ .-]?\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4}(?!\d)"
 ADDRESS = r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\d|\.\d)"
-CARD = r"(?<![\d.-])[2-6]\d{3}(?:[ -]?\d){9,15}(?![\d-])"
 SECRET = r"(?<![A-Za-z0-9])[0-9A-Fa-f]{32,64}(?![A-Za-z0-9])"
+#: A whole run of digit groups, as other numbers may stand right before or after a card number.
+CARD = rf"(?<![\d.-])(?=[2-6]\d{{3}})(?!{SECRET}|{EMAIL})\d{{4}}(?:(?:[ -](?!{ADDRESS}|{SECRET}|{EMAIL}))?\d){{9,}}+"
 MEN, WOMEN = r"Mr|Herr|Monsieur|Señor|господин|г-н", r"Mrs|Ms|Miss|Frau|Madame|Mme|Señora|госпожа|г-жа"
 NAME = rf"(?<![\p{{L}}-])(?:{MEN}|{WOMEN})\.? \p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?"
 #: The first alternative only looks at digits and plus signs, so most characters are passed at once.
@@ -89,13 +90,39 @@ def _address(key: str, value: Column) -> Column:
     return F.concat_ws(".", *(p.cast("long").cast("string") for p in parts))
 
 
+def _is_card(value: Column) -> Column:
+    return value.rlike(r"^[ -]?[2-6]\d{3}(?:[ -]?\d){9,15}$") & F.call_function("luhn_check", _digits(value))
+
+
+def _values(found: Column) -> Column:
+    """``found`` as an array; a run of digit groups is cut into its card numbers and the groups between.
+
+    From left to right, the longest row of whole groups with a right checksum is a card number.
+    """
+    groups = lambda x: F.split(x, "(?=[ -])")
+
+    def cut(parts: Column) -> Column:
+        def step(done: Column, i: Column) -> Column:
+            rows = F.transform(F.sequence(F.lit(1), F.lit(16)), lambda n: F.array_join(F.slice(parts, i + 1, n), ""))
+            # Each row starts with the shorter ones, so the greatest is the longest.
+            value = F.coalesce(F.array_max(F.filter(rows, _is_card)), F.get(parts, i))
+            added = F.transform(F.array(value), lambda v: F.struct(F.concat(done["values"], F.array(v)).alias("values"), (i + F.size(groups(v))).alias("next")))
+            return F.when(i < done["next"], done).otherwise(F.get(added, F.lit(0)))
+
+        start = F.struct(F.array().cast("array<string>").alias("values"), F.lit(0).alias("next"))
+        return F.aggregate(F.sequence(F.lit(0), F.size(parts) - 1), start, step, lambda done: done["values"])
+
+    several = found.rlike(r"^\d+[ -][\d -]+$") & ~_is_card(found)
+    return F.when(several, F.get(F.transform(F.array(groups(found)), cut), F.lit(0))).otherwise(F.array(found))
+
+
 def _card(key: str, value: Column) -> Column:
     """Keeps the first digit and the format; the last digit makes the checksum right."""
     digits = _digits(value)
     body = F.concat(F.substring(digits, 1, 1), _permuted(key, F.substring(digits, F.lit(2), F.char_length(digits) - 2)))
     numbers = F.transform(F.sequence(F.lit(0), F.lit(9)), lambda d: F.concat(body, d.cast("string")))
     number = F.get(F.filter(numbers, lambda x: F.call_function("luhn_check", x)), F.lit(0))
-    return F.when(F.call_function("luhn_check", digits), F.when(digits == value, number).otherwise(_refilled(value, number))).otherwise(value)
+    return F.when(_is_card(value), F.when(digits == value, number).otherwise(_refilled(value, number))).otherwise(value)
 
 
 def _cased(surrogate: Column, value: Column) -> Column:
@@ -139,7 +166,7 @@ def surrogate(key: str, value: Column, draw: int = 0) -> Column:
         .when(value.startswith("+"), _phone(key, value))
         .when(value.rlike(rf"^{ADDRESS}$"), _address(key, value))
         .when(value.rlike(r"^[0-9A-Fa-f]{32,64}$"), _secret(drawn, value))
-        .when(value.rlike(r"^\d"), _card(key, value))
+        .when(value.rlike(r"^[ -]?\d"), _card(key, value))
         .otherwise(_name(drawn, value))
     )
 
@@ -166,9 +193,10 @@ def replace_entities(docs: DataFrame, key: str, carried: tuple[str, ...] = ()) -
     draw = _free_draw(docs, key)
     found = F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0))
     rows = docs.select("doc_id", *carried, "text", F.when(F.col("text").rlike(ENTITY), F.struct(found.alias("old"), F.split("text", ENTITY, -1).alias("between"))).alias("_found"))
-    rows = rows.withColumn("_new", F.transform("_found.old", lambda v: surrogate(key, v, draw)))
-    whole = F.array_join(F.flatten(F.zip_with("_found.between", "_new", lambda a, b: F.array(a, F.coalesce(b, F.lit(""))))), "")
-    changed = F.size(F.filter(F.zip_with("_found.old", "_new", lambda a, b: a != b), lambda x: x))
+    rows = rows.withColumn("_old", F.transform("_found.old", _values))
+    rows = rows.withColumn("_new", F.transform("_old", lambda values: F.transform(values, lambda v: surrogate(key, v, draw))))
+    whole = F.array_join(F.flatten(F.zip_with("_found.between", "_new", lambda a, b: F.concat(F.array(a), F.coalesce(b, F.array(F.lit("")))))), "")
+    changed = F.size(F.filter(F.zip_with(F.flatten("_old"), F.flatten("_new"), lambda a, b: a != b), lambda x: x))
     return rows.select("doc_id", *carried, F.when(F.col("_found").isNull(), F.col("text")).otherwise(whole).alias("text"), F.when(F.col("_found").isNull(), 0).otherwise(changed).cast("long").alias("n_entities"))
 
 

@@ -70,6 +70,20 @@ def test_surrogates_keep_format_and_identity(spark):
     assert swapped(spark, text, key="other") != [new]
 
 
+def test_card_numbers_beside_other_numbers(spark):
+    # Card numbers, addresses and secrets made up for the test.
+    card, spaced = "4111111111111111", "4111 1111 1111 1111"
+    texts = [f"{card} 12/27", f"{spaced} 123", f"2024 {spaced}", f"{card}-2027", f"{card} {spaced} 5", f"{card} 10.20.30.40", f"{card} {'0a1b' * 10}", f"{card} 12jo@b.example", "4111111111111112 123"]
+    rows = sorted(replace_entities(table(spark, *texts), "k").collect())
+    new, counts = [r.text for r in rows], [r.n_entities for r in rows]
+    own = new[0].split()[0]
+    split = " ".join(own[i : i + 4] for i in range(0, 16, 4))
+    assert own != card and len(own) == 16
+    assert new[:5] == [f"{own} 12/27", f"{split} 123", f"2024 {split}", f"{own}-2027", f"{own} {split} 5"]
+    assert all(t.startswith(own) for t in new[5:8]) and not re.search(r"10\.20\.30|0a1b0a1b|12jo@", " ".join(new))
+    assert new[8] == texts[8] and counts == [1, 1, 1, 1, 2, 2, 2, 2, 0]
+
+
 def test_surrogates_never_merge_values(spark):
     # Made-up phone numbers and addresses.
     phones = [f"+1 (20{i % 10}) 555-{i:04d}" for i in range(600)]
