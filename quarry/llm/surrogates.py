@@ -25,17 +25,15 @@ NAME = rf"(?<![\p{{L}}-])(?:{MEN}|{WOMEN})\.? \p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{L
 #: The first alternative only looks at digits and plus signs, so most characters are passed at once.
 ENTITY = rf"(?=[+\d])(?:{PHONE}|{ADDRESS}|{CARD})|(?<![\p{{L}}\d_])(?:{SECRET}|{NAME}|{EMAIL})"
 
-#: Given names by script and gender; family names are built from syllables of the same script.
+#: Given names by script and gender; the rest of a name is built from syllables of the same script.
 GIVEN = {
     ("latin", "m"): "Adam Bruno Carl David Emil Felix Georg Hugo Ivan Jonas Karl Leo Martin Noah Oscar Paul",
     ("latin", "f"): "Anna Berta Clara Diana Emma Flora Greta Helena Ida Julia Klara Lena Maria Nora Olga Paula",
     ("cyrillic", "m"): "Адам Борис Виктор Глеб Денис Егор Захар Иван Кирилл Лев Максим Никита Олег Павел Роман Семён",
     ("cyrillic", "f"): "Анна Белла Вера Галина Дарья Ева Жанна Зоя Ирина Клара Лидия Мария Нина Ольга Полина Рита",
 }
-SYLLABLES = {
-    "latin": "ba de fi go hu ka le mi no pu ra se ti vo wu za",
-    "cyrillic": "ба де фи го ху ка ле ми но пу ра се ти во ву за",
-}
+#: Consonants and vowels for the 16 hexadecimal digits.
+LETTERS = {"latin": ("bdfghklmnprstvwz", "aeiouaeiouaeioua"), "cyrillic": ("бвгджзклмнпрстфх", "аеиоуаеиоуаеиоуа")}
 
 
 def _digits(value: Column) -> Column:
@@ -143,6 +141,17 @@ def _chosen(words: str, number: Column) -> Column:
     return F.get(F.array(*(F.lit(w) for w in words.split())), (number % len(words.split())).cast("int"))
 
 
+def _syllables(key: str, role: str | Column, word: Column) -> Column:
+    """Ten keyed syllables in the script of ``word``; they have room for hundreds of millions of names."""
+    digest = _keyed(key, role, F.lower(word))
+
+    def spelled(script: str) -> Column:
+        letters = (F.split(F.translate(F.substring(digest, at, 10), "0123456789abcdef", x), "") for at, x in zip((1, 11), LETTERS[script]))
+        return F.array_join(F.zip_with(*letters, lambda a, b: F.concat(a, b)), "")
+
+    return F.when(word.rlike(r"\p{IsCyrillic}"), spelled("cyrillic")).otherwise(spelled("latin"))
+
+
 def _name(key: str, value: Column) -> Column:
     """Keeps the title; a family name has one surrogate whatever title or given name precedes it."""
     title = F.regexp_extract(value, rf"^(?:{MEN}|{WOMEN})\.?(?= )", 0)
@@ -150,10 +159,9 @@ def _name(key: str, value: Column) -> Column:
     family = F.element_at(names, -1)
 
     def in_script(script: str) -> Column:
-        parts = [_chosen(SYLLABLES[script], _number(key, "family", str(i), family)) for i in range(8)]
         given = F.when(title.rlike(rf"^(?:{MEN})\.?$"), _chosen(GIVEN[script, "m"], _number(key, "given", F.get(names, F.lit(0)))))
         given = given.otherwise(_chosen(GIVEN[script, "f"], _number(key, "given", F.get(names, F.lit(0)))))
-        return F.concat_ws(" ", title, F.when(F.size(names) > 1, given), F.initcap(F.concat(*parts)))
+        return F.concat_ws(" ", title, F.when(F.size(names) > 1, given), F.initcap(_syllables(key, "family", family)))
 
     return F.when(family.rlike(r"\p{IsCyrillic}"), in_script("cyrillic")).otherwise(in_script("latin"))
 

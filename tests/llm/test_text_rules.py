@@ -8,6 +8,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from quarry.llm.line_quality import clean_lines
 from quarry.llm.surrogates import replace_entities
@@ -94,6 +95,13 @@ def test_surrogates_never_merge_values(spark):
     assert replace_entities(frame(spark, []), "k").collect() == []
 
 
+def test_surrogates_for_very_many_family_names(spark):
+    # Made-up names, one for each number.
+    name = F.initcap(F.translate(F.lpad(F.col("id").cast("string"), 6, "0"), "0123456789", "abcdefghij"))
+    docs = spark.range(300_000).select(F.col("id").alias("doc_id"), F.concat(F.lit("Mr "), name).alias("text"))
+    assert replace_entities(docs, "k").agg(F.count_distinct("text")).first()[0] == 300_000
+
+
 def test_chain_marginals_match_all_labellings():
     rng = np.random.default_rng(4)
     weights = rng.normal(size=LEVELS + 5)
