@@ -152,18 +152,21 @@ def _syllables(key: str, role: str | Column, word: Column) -> Column:
     return F.when(word.rlike(r"\p{IsCyrillic}"), spelled("cyrillic")).otherwise(spelled("latin"))
 
 
+def _name_words(value: Column) -> Column:
+    return F.split(F.regexp_replace(value, rf"^(?:{MEN}|{WOMEN})\.? ", ""), " ")
+
+
 def _name(key: str, value: Column) -> Column:
-    """Keeps the title; a family name has one surrogate whatever title or given name precedes it."""
+    """Keeps the title; each name has one surrogate whatever title or other names stand beside it."""
     title = F.regexp_extract(value, rf"^(?:{MEN}|{WOMEN})\.?(?= )", 0)
-    names = F.split(F.ltrim(F.substring(value, F.char_length(title) + 1, F.char_length(value))), " ")
-    family = F.element_at(names, -1)
+    words = _name_words(value)
 
-    def in_script(script: str) -> Column:
-        given = F.when(title.rlike(rf"^(?:{MEN})\.?$"), _chosen(GIVEN[script, "m"], _number(key, "given", F.get(names, F.lit(0)))))
-        given = given.otherwise(_chosen(GIVEN[script, "f"], _number(key, "given", F.get(names, F.lit(0)))))
-        return F.concat_ws(" ", title, F.when(F.size(names) > 1, given), F.initcap(_syllables(key, "family", family)))
+    def given(word: Column) -> Column:
+        first = lambda script: F.when(title.rlike(rf"^(?:{MEN})\.?$"), _chosen(GIVEN[script, "m"], _number(key, "first", F.lower(word)))).otherwise(_chosen(GIVEN[script, "f"], _number(key, "first", F.lower(word))))
+        return F.concat(F.when(word.rlike(r"\p{IsCyrillic}"), first("cyrillic")).otherwise(first("latin")), _syllables(key, "given", word))
 
-    return F.when(family.rlike(r"\p{IsCyrillic}"), in_script("cyrillic")).otherwise(in_script("latin"))
+    new = F.transform(words, lambda w, i: F.when(i == F.size(words) - 1, F.initcap(_syllables(key, "family", w))).otherwise(given(w)))
+    return F.concat_ws(" ", title, new)
 
 
 def surrogate(key: str, value: Column, draw: int = 0) -> Column:
@@ -180,13 +183,17 @@ def surrogate(key: str, value: Column, draw: int = 0) -> Column:
 
 
 def _free_draw(docs: DataFrame, key: str, most: int = 8) -> int:
-    """The first draw under which no two e-mail addresses, secrets or family names share a surrogate."""
-    found = F.explode(F.regexp_extract_all("text", F.lit("|".join((EMAIL, SECRET, NAME))), F.lit(0)))
-    family = F.concat(F.lit("Mr "), F.regexp_extract("value", r"\S+$", 0))
-    values = docs.select(found.alias("value")).select(F.when(F.col("value").contains(" "), family).otherwise(F.lower("value")).alias("value")).distinct()
+    """The first draw under which no two e-mail addresses, secrets, given or family names share a surrogate."""
+    found = docs.select(F.explode(F.regexp_extract_all("text", F.lit("|".join((EMAIL, SECRET, NAME))), F.lit(0))).alias("value"))
+    part = lambda role, value: F.struct(role.alias("role"), F.lower(value).alias("value"))
+    words = _name_words(F.col("value"))
+    names = F.transform(words, lambda w, i: part(F.when(i == F.size(words) - 1, "family").otherwise("given"), w))
+    values = found.select(F.inline(F.when(F.col("value").contains(" "), names).otherwise(F.array(part(F.lit("whole"), F.col("value")))))).distinct()
+    role, value = F.col("role"), F.col("value")
     for draw in range(most):
-        shared = values.groupBy(surrogate(key, F.col("value"), draw)).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-        if shared.isEmpty():
+        drawn = f"{key}/{draw}"
+        new = F.when(role != "whole", _syllables(drawn, role, value)).when(value.contains("@"), _email(drawn, value)).otherwise(_secret(drawn, value))
+        if values.groupBy("role", new).agg(F.count(F.lit(1)).alias("n")).where("n > 1").isEmpty():
             return draw
     raise ValueError(f"{most} draws all gave two values the same surrogate")
 

@@ -102,6 +102,13 @@ def test_surrogates_for_very_many_family_names(spark):
     assert replace_entities(docs, "k").agg(F.count_distinct("text")).first()[0] == 300_000
 
 
+def test_surrogates_keep_given_names_apart(spark):
+    # Made-up persons of one family.
+    given = ["".join(x).capitalize() for x in zip("abcdefghijklmnopqrst", "oeiuaoeiuaoeiuaoeiua", "nrslmnrslmnrslmnrslm")]
+    new = swapped(spark, "\n".join(f"Mr {x} Smith" for x in given))[0].split("\n")
+    assert len(set(new)) == len(given) and len({x.split()[-1] for x in new}) == 1
+
+
 def test_chain_marginals_match_all_labellings():
     rng = np.random.default_rng(4)
     weights = rng.normal(size=LEVELS + 5)
