@@ -21,7 +21,11 @@ SECRET = r"(?<![A-Za-z0-9])[0-9A-Fa-f]{32,64}(?![A-Za-z0-9])"
 #: A whole run of digit groups, as other numbers may stand right before or after a card number.
 CARD = rf"(?<![\d.-])(?=[2-6]\d{{3}})(?!{SECRET}|{EMAIL})\d{{4}}(?:(?:[ -](?!{ADDRESS}|{SECRET}|{EMAIL}))?\d){{9,}}+"
 MEN, WOMEN = r"Mr|Herr|Monsieur|Señor|господин|г-н", r"Mrs|Ms|Miss|Frau|Madame|Mme|Señora|госпожа|г-жа"
-NAME = rf"(?<![\p{{L}}-])(?:{MEN}|{WOMEN})\.? \p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?"
+#: Words within names that tell nothing about a person and stay.
+KEPT = r"(?:Dr|Prof)\.?|van|von|vom|zu|zur|de|del|della|der|den|di|da|dos|du|la|le|ter|ten|bin|ibn|al|el"
+#: Letters of any case with hyphens and apostrophes, but without a possessive ending; or initials.
+WORD = r"(?:(?:\p{Lu}\.)++(?= \p{L})|\p{Lu}[\p{L}\p{M}]*+(?:['’-](?!s(?!\p{L}))[\p{L}\p{M}]++)*+)"
+NAME = rf"(?<![\p{{L}}-])(?:{MEN}|{WOMEN})\.?(?: (?:(?:{KEPT}) )*{WORD}){{1,4}}"
 #: The first alternative only looks at digits and plus signs, so most characters are passed at once.
 ENTITY = rf"(?=[+\d])(?:{PHONE}|{ADDRESS}|{CARD})|(?<![\p{{L}}\d_])(?:{SECRET}|{NAME}|{EMAIL})"
 
@@ -156,6 +160,10 @@ def _name_words(value: Column) -> Column:
     return F.split(F.regexp_replace(value, rf"^(?:{MEN}|{WOMEN})\.? ", ""), " ")
 
 
+def _cased_name(surrogate: Column, word: Column) -> Column:
+    return F.when(word.rlike(r"^\P{Ll}*\p{Lu}\p{Lu}\P{Ll}*$"), F.upper(surrogate)).otherwise(surrogate)
+
+
 def _name(key: str, value: Column) -> Column:
     """Keeps the title; each name has one surrogate whatever title or other names stand beside it."""
     title = F.regexp_extract(value, rf"^(?:{MEN}|{WOMEN})\.?(?= )", 0)
@@ -165,7 +173,7 @@ def _name(key: str, value: Column) -> Column:
         first = lambda script: F.when(title.rlike(rf"^(?:{MEN})\.?$"), _chosen(GIVEN[script, "m"], _number(key, "first", F.lower(word)))).otherwise(_chosen(GIVEN[script, "f"], _number(key, "first", F.lower(word))))
         return F.concat(F.when(word.rlike(r"\p{IsCyrillic}"), first("cyrillic")).otherwise(first("latin")), _syllables(key, "given", word))
 
-    new = F.transform(words, lambda w, i: F.when(i == F.size(words) - 1, F.initcap(_syllables(key, "family", w))).otherwise(given(w)))
+    new = F.transform(words, lambda w, i: F.when(w.rlike(rf"^(?:{KEPT})$"), w).otherwise(_cased_name(F.when(i == F.size(words) - 1, F.initcap(_syllables(key, "family", w))).otherwise(given(w)), w)))
     return F.concat_ws(" ", title, new)
 
 

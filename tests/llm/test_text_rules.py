@@ -109,6 +109,19 @@ def test_surrogates_keep_given_names_apart(spark):
     assert len(set(new)) == len(given) and len({x.split()[-1] for x in new}) == 1
 
 
+def test_surrogates_replace_whole_names(spark):
+    # Made-up persons.
+    names = ["Mr McDonald", "Frau Müller-Schmidt", "Mr O'Brien", "Mr D’Arcy Smith", "Herr Dr. Karl von der Heide", "Mr J. R. Smith", "Mr Lee Ann Jo Smith", "Mr SMITH"]
+    new = swapped(spark, *(f"{x}'s house, said {x}." for x in names))
+    for old, text in zip(names, new):
+        first, second = re.fullmatch(r"(.+)'s house, said (.+)\.", text).groups()
+        assert first == second and not set(re.findall(r"\w{3,}", old)[1:]) & set(re.findall(r"\w+", text)) - {"von", "der"}
+        assert len(first.split()) == len(old.split())
+    family = [x.split("'s house")[0].split()[-1] for x in new]
+    assert family[3] == family[5] == family[6] == family[7].capitalize() and family[7].isupper()
+    assert re.match(r"Herr Dr\. \w+ von der \w+'s", new[4])
+
+
 def test_chain_marginals_match_all_labellings():
     rng = np.random.default_rng(4)
     weights = rng.normal(size=LEVELS + 5)
