@@ -109,14 +109,16 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, span: int = 13, gram: i
     A window is ``span`` consecutive words of an item, or all words of a shorter one. Items without
     words match nothing; null texts have no words. The benchmark is sent to the tasks in blocks of
     bounded size. Usually one block holds it all; a larger benchmark takes one pass over the
-    documents for each block, and the hits of a document are put together at the end. Repeated
-    document rows each keep their own result row when there is one block.
+    documents for each block, and the hits of a document are put together at the end. Every document
+    row has its own result row, also if its id is missing or repeated.
     """
     spark = docs.sparkSession
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), F.coalesce("text", F.lit("")).alias("text")).where("item_id is not null")
     n, size = items.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
     blocks = max(1, -(-n // block_items), -(-size // block_bytes))
-    docs = docs.select("doc_id", "text")
+    docs, schema = docs.select("doc_id", "text"), RESULT
+    if blocks > 1:
+        docs, schema = docs.withColumn("digest", F.md5(F.coalesce("text", F.lit("")).cast("binary"))), f"{RESULT}, digest string"
     parts = []
     for block in range(blocks):
         own = items if blocks == 1 else items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block)
@@ -134,29 +136,39 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, span: int = 13, gram: i
                         pa.array(np.diff(first)),
                         pa.array([_merged(s) for s, _ in found], pa.list_(pa.struct([("first", pa.int64()), ("last", pa.int64())]))),
                         pa.array([sorted(index.value.names[i] for i in x) for _, x in found], pa.list_(pa.string())),
+                        *batch.columns[2:],
                     ],
-                    ["doc_id", "n_words", "hits", "items"],
+                    ["doc_id", "n_words", "hits", "items", *batch.schema.names[2:]],
                 )
 
-        parts.append(docs.mapInArrow(search, RESULT))
+        parts.append(docs.mapInArrow(search, schema))
     if blocks == 1:
         return parts[0]
     return _put_together(parts)
 
 
 def _put_together(parts: list[DataFrame]) -> DataFrame:
-    """One row per document from the results of several blocks."""
+    """One row per document row from the results of several blocks.
+
+    Rows with one id and text have equal results: these are put together once and then repeated.
+    """
     rows = parts[0]
     for part in parts[1:]:
         rows = rows.unionByName(part)
-    rows = rows.groupBy("doc_id").agg(F.max("n_words").alias("n_words"), F.array_sort(F.flatten(F.collect_list("hits"))).alias("hits"), F.array_distinct(F.flatten(F.collect_list("items"))).alias("items"))
+    rows = rows.groupBy("doc_id", "digest").agg(
+        F.max("n_words").alias("n_words"),
+        F.array_sort(F.flatten(F.collect_set("hits"))).alias("hits"),
+        F.array_distinct(F.flatten(F.collect_set("items"))).alias("items"),
+        (F.count(F.lit(1)) / len(parts)).cast("long").alias("copies"),
+    )
     joined = F.expr(
         "aggregate(hits, cast(array() as array<struct<first:bigint,last:bigint>>), (a, x) -> "
         "if(size(a) > 0 and x.first <= a[size(a) - 1].last + 1, "
         "concat(slice(a, 1, size(a) - 1), array(struct(a[size(a) - 1].first as first, greatest(a[size(a) - 1].last, x.last) as last))), "
         "concat(a, array(x))))"
     )
-    return rows.select("doc_id", "n_words", joined.alias("hits"), "items")
+    whole = rows.select("doc_id", "n_words", joined.alias("hits"), "items", "copies")
+    return whole.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).drop("copies", "copy")
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, **options: int) -> DataFrame:

@@ -137,6 +137,14 @@ def test_contamination_matches_looking_up_every_window(spark, block_items):
     assert {r.doc_id: tuple(r)[1:] for r in found} == contaminated(rows, items, 13)
 
 
+def test_contamination_keeps_rows_with_missing_or_repeated_ids(spark):
+    texts = ["a b c", "d e f", "g h", "a b c", None]
+    docs = frame(spark, [(i, t, None, None, None) for t in texts for i in (None, 7)])
+    benchmark = spark.createDataFrame([(i, t) for i, t in enumerate(["a b c", "e f", "x", "b c"])], "item_id long, text string")
+    one, several = (sorted(map(str, contamination(docs, benchmark, block_items=n).collect())) for n in (50_000, 1))
+    assert one == several and len(one) == 10
+
+
 def test_contamination_of_empty_tables(spark):
     none = spark.createDataFrame([], "item_id long, text string")
     assert [r.n_hit for r in contamination(table(spark, "a b", None), none).collect()] == [0, 0]
