@@ -2,7 +2,8 @@
 
 The stages clean lines and reject poor documents, keep one document of each group of near copies,
 drop documents that quote benchmarks, replace personal data, and pack what remains into sequences.
-Each stage's result is written before the next one reads it.
+Each stage's result is written before the next one reads it. The first stage numbers the rows, and
+the next two go by these numbers, so ids may be missing or repeated.
 """
 
 from __future__ import annotations
@@ -26,22 +27,31 @@ def _with_text(docs: DataFrame, rows: DataFrame, text: str) -> DataFrame:
     return rows.select(*(changed.get(c, F.col(c)).alias(c) for c in docs.columns))
 
 
+def _by_row(docs: DataFrame) -> DataFrame:
+    """``docs`` with the row number as id."""
+    return docs.select(F.col("_row").alias("doc_id"), "text")
+
+
 def keep_good_text(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Good lines of the documents that the quality rules keep."""
+    """Good lines of the documents that the quality rules keep, with a number in ``_row``."""
     carried = tuple(c for c in docs.columns if c not in ("doc_id", "text", "n_chars"))
-    return _with_text(docs, clean_lines(docs, carried).where("kept"), "clean_text")
+    return _with_text(docs, clean_lines(docs, carried).where("kept"), "clean_text").withColumn("_row", F.monotonically_increasing_id())
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """The document with the smallest id of each group that shares 80 % of five-word shingles."""
-    copies = similar_documents(docs).where("component_id < doc_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    groups = similar_documents(_by_row(docs)).select(F.col("doc_id").alias("_row"), "component_id")
+    rows = docs.select("_row", "doc_id").join(groups, "_row")
+    kept = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "_row"))["_row"]
+    first = rows.groupBy("component_id").agg(kept.alias("_kept"), F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    copies = rows.join(first, "component_id").where("_row != _kept").select("_row")
+    return docs.join(copies, "_row", "left_anti").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents of which less than 5 % of the words lie in benchmark passages."""
-    found = contamination(docs, read_table(spark, tables, "benchmark")).where("contaminated").select("doc_id")
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    found = contamination(_by_row(docs), read_table(spark, tables, "benchmark")).where("contaminated").select(F.col("doc_id").alias("_row"))
+    return docs.join(found, "_row", "left_anti").select(docs.columns).drop("_row")
 
 
 def replace_private_data(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
