@@ -4,7 +4,8 @@ A suffix array of all texts would show every repeated string, but cannot be buil
 texts are first cut into zones. Among the fixed-length pieces of a string, the one with the least
 hash marks its zone: equal strings have equal marks wherever they stand. Zones whose mark occurs
 once hold nothing repeated. Of the others, equal zones repeat as a whole, and only zones that share
-a mark but differ are sorted together, each group of them in a suffix array of its own.
+a mark but differ are sorted together, each group of them in a suffix array of its own. Where very
+many do, as around a licence text, the hashes of their strings are counted instead.
 """
 
 from __future__ import annotations
@@ -61,11 +62,11 @@ def _zones(rows: DataFrame, length: int, gram: int) -> DataFrame:
     return saved(rows.select("row", "text").mapInArrow(cut, "row long, first long, last long, mark long, content long"), "text-zones")
 
 
-def _repeats_in_unequal_zones(zones: DataFrame, rows: DataFrame, length: int, fine_gram: int, block: int) -> DataFrame:
+def _repeats_in_unequal_zones(zones: DataFrame, rows: DataFrame, length: int, block: int) -> DataFrame:
     """``(mark, content, from, to)``: runs of repeated starts within zones, counted from their start.
 
     ``zones`` has one zone of each mark and content. Marks with very many different zones (``often``)
-    get finer zones first, so that they spread over many tasks.
+    would be too much for one task. Each of their strings is routed by its own hash.
     """
     wanted = zones.groupBy("row").agg(F.collect_list(F.struct("first", "last", "mark", "content", "often")).alias("zones"))
 
@@ -76,12 +77,12 @@ def _repeats_in_unequal_zones(zones: DataFrame, rows: DataFrame, length: int, fi
             for start, own in zip(offsets[:-1].tolist(), batch.column("zones").to_pylist()):
                 for z in own:
                     zone = data[start + z["first"] : start + z["last"] + length]
-                    parts = [(0, len(zone), z["mark"])]
+                    parts = [(z["mark"], 0, zone.tobytes())]
                     if z["often"]:
-                        _, first, last, mark, _ = find_zones(zone, np.array([0, len(zone)]), length, fine_gram)
-                        parts = list(zip(first.tolist(), (last + length).tolist(), mark.view(np.int64).tolist()))
-                    for a, b, route in parts:
-                        for column, value in zip(out, (route, z["mark"], z["content"], a, zone[a:b].tobytes())):
+                        at = np.arange(len(zone) - length + 1)
+                        parts = [(route, a, None) for a, route in enumerate(k.SpanHasher(zone)(at, at + length).view(np.int64).tolist())]
+                    for route, a, content in parts:
+                        for column, value in zip(out, (route, z["mark"], z["content"], a, content)):
                             column.append(value)
             yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(out, [pa.int64()] * 4 + [pa.binary()])], ["route", "mark", "content", "at", "bytes"])
 
@@ -100,7 +101,20 @@ def _repeats_in_unequal_zones(zones: DataFrame, rows: DataFrame, length: int, fi
 
     texts = rows.select("row", "text").join(wanted.hint("shuffle_hash"), "row")
     cut = texts.select("text", "zones").mapInArrow(extract, "route long, mark long, content long, at long, bytes binary")
-    return cut.repartition("route").sortWithinPartitions("route").mapInArrow(compare, "mark long, content long, from long, to long")
+    sort = lambda parts: parts.repartition("route").sortWithinPartitions("route").mapInArrow(compare, "mark long, content long, from long, to long")
+    if zones.where("often").isEmpty():
+        return sort(cut)
+    cut = saved(cut, "zone-parts")
+    return sort(cut.where("bytes is not null")).unionByName(_repeated_hashes(cut.where("bytes is null")))
+
+
+def _repeated_hashes(starts: DataFrame) -> DataFrame:
+    """Runs of starts whose string, known by mark and hash, has another start as well."""
+    several = starts.groupBy("mark", "route").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").drop("_n")
+    zones = starts.join(several, ["mark", "route"], "left_semi").groupBy("mark", "content").agg(F.sort_array(F.collect_list("at")).alias("at"))
+    # Starts are at least 0, so -2 is next to none.
+    edge = lambda step: F.filter("at", lambda x, i: F.coalesce(F.get("at", i + step), F.lit(-2)) != x + step)
+    return zones.select("mark", "content", F.inline(F.arrays_zip(edge(-1).alias("from"), edge(1).alias("to"))).alias("from", "to"))
 
 
 def _compared(parts: list[list], length: int) -> pa.RecordBatch:
@@ -128,12 +142,13 @@ def _without(text: np.ndarray, spans: list[dict]) -> tuple[int, int, str]:
     return int(gone.sum()), runs, hashlib.sha256(text[~gone]).hexdigest()
 
 
-def remove_repeats(docs: DataFrame, length: int = 400, gram: int = 200, fine_gram: int = 320, often: int = 20_000, block: int = 1 << 19) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 400, gram: int = 200, often: int = 2_000, block: int = 1 << 19) -> DataFrame:
     """One row per document: bytes, bytes removed, runs removed and the SHA-256 of the rest.
 
     A byte goes if a string of ``length`` bytes over it also starts anywhere else, in this document or
     another. What repeats is judged on the texts as they are, so all copies go. Null texts are empty;
-    texts below ``length`` lose nothing. Repeated rows count as copies of each other.
+    texts below ``length`` lose nothing. Repeated rows count as copies of each other. Sorting takes about
+    100 KB for each zone of a group, so groups of more than ``often`` zones are not sorted.
     """
     text = F.coalesce("text", F.lit(""))
     rows = docs.select("doc_id", text.alias("text"), F.xxhash64("doc_id", text).alias("row"))
@@ -144,7 +159,7 @@ def remove_repeats(docs: DataFrame, length: int = 400, gram: int = 200, fine_gra
     kinds = saved(kinds, "zone-kinds")
     many = kinds.groupBy(F.col("mark").alias("_mark")).agg((F.count(F.lit(1)) > often).alias("often"))
     single = kinds.join(many, F.col("mark") == F.col("_mark")).select("_one.*", "mark", "content", "often")
-    partly = _repeats_in_unequal_zones(single, rows, length, fine_gram, block)
+    partly = _repeats_in_unequal_zones(single, rows, length, block)
     partly = partly.join(kinds.where("_copies = 1").select("mark", "content"), ["mark", "content"])
     equal = shared.join(kinds.where("_copies = 1").select("mark", "content"), ["mark", "content"], "left_anti")
     spans = equal.select("row", F.col("first").alias("from"), (F.col("last") + length).alias("to"))

@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 from collections import Counter
 
 import numpy as np
 import pytest
 
+from quarry.llm import repeated_text
 from quarry.llm.components import components
 from quarry.llm.decontamination import contamination, find_overlaps
 from quarry.llm.repeated_text import remove_repeats
 from quarry.llm.shingle_join import similar_documents
+from quarry.llm.storage import saved
 from quarry.llm.suffix_array import repeated_starts, suffix_array
 from tests.llm.texts import frame, invented, table
 
@@ -92,13 +95,26 @@ def without_repeats(rows: list[tuple], length: int) -> dict[int, tuple]:
     return out
 
 
-@pytest.mark.parametrize("length, gram, fine_gram, often", [(400, 200, 320, 20_000), (40, 16, 30, 2)])
-def test_repeats_match_counting_every_string(spark, length, gram, fine_gram, often):
+@pytest.mark.parametrize("length, gram, often", [(400, 200, 20_000), (40, 16, 2)])
+def test_repeats_match_counting_every_string(spark, length, gram, often):
     rows = invented(seed=length)
-    found = remove_repeats(frame(spark, rows), length, gram, fine_gram, often, block=2000).collect()
+    found = remove_repeats(frame(spark, rows), length, gram, often, block=2000).collect()
     assert {r.doc_id: tuple(r)[1:] for r in found} == without_repeats(rows, length)
 
 
+def test_a_passage_in_many_documents_is_not_one_group(spark, monkeypatch):
+    rng = random.Random(5)
+    letters = lambda n: "".join(rng.choices("abcdefgh ", k=n))
+    passage = letters(700)
+    rows = [(i, letters(300) + passage + letters(300), None, None, None) for i in range(60)]
+    tables = {}
+    monkeypatch.setattr(repeated_text, "saved", lambda rows, name: tables.setdefault(name, saved(rows, name)))
+    found = remove_repeats(frame(spark, rows), often=20).collect()
+    assert {r.doc_id: tuple(r)[1:] for r in found} == without_repeats(rows, 400)
+    sorted_together = tables["zone-parts"].where("bytes is not null").groupBy("route").count()
+    assert sorted_together.where("count > 20").isEmpty()
+
+
 def test_repeats_of_an_empty_table_and_of_repeated_rows(spark):
     assert remove_repeats(frame(spark, [])).collect() == []
     row = (1, "".join(map(str, range(300))), None, None, None)
