@@ -1,7 +1,7 @@
 """Line-first cleaning of documents, in column expressions only.
 
-Each line is judged on its own: lines of navigation, boilerplate, shouting or symbols and lines that
-end without punctuation are removed. A document that loses too much of its text that way is
+Lines of navigation, boilerplate, shouting or symbols are removed, and lines that end without
+punctuation, unless the next lines carry on to the end of a sentence. A document that loses too much of its text that way is
 rejected; the rest keep their good lines. Measures of the whole text (length, repetition) reject
 documents as well.
 """
@@ -18,6 +18,9 @@ from quarry.sources.tables import read_table
 SPACES = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
 
+#: Sentence marks of many scripts, with closing quotes and brackets. Thai and Lao write no final mark.
+ENDED = r"[.!?…。！？:;．｡：；।॥؟۔؛։።፧။།។\p{IsThai}\p{IsLao}][\"'”’»›)\]」』）】]*\s*$"
+
 #: Openings and phrases of lines that sites and archives add to texts.
 BOILERPLATE = (
     r"(?i)^\s*(licensed under|copyright|©|\(c\) \d|all rights reserved|cookie|privacy policy|terms of (use|service)|"
@@ -62,13 +65,30 @@ def _repeated_words(words: Column, window: int) -> Column:
     return _let(hashes, lambda h: F.when(F.size(F.array_distinct(h)) < F.size(h), covered(h)).otherwise(F.lit(0)))
 
 
-def good_line(line: Column) -> Column:
+def _continued(line: Column, before: Column, after: Column) -> Column:
+    """Whether a sentence runs on into the line ``after``.
+
+    That line starts in lower case, or its first word had no room in lines of 40 to 100 characters.
+    """
+    length = lambda x: F.coalesce(F.char_length(x), F.lit(0))
+    width = F.greatest(length(before), length(line), length(after))
+    full = width.between(40, 100) & (F.char_length(line) + 1 + F.char_length(F.regexp_extract(after, r"^\s*\S+", 0)) > width)
+    return F.coalesce(_has_word(line) & _has_word(after) & (after.rlike(r"^\s*[\"'“‘«(]?\p{Ll}") | full), F.lit(False))
+
+
+def _good_lines(lines: Column) -> Column:
+    """The good ones of all lines of a text, empty ones included."""
+    marked = F.transform(lines, lambda x, i: F.when(x.rlike(ENDED) | ~_continued(x, F.get(lines, i - 1), F.get(lines, i + 1)), F.concat(x, F.lit("\0"))).otherwise(x))
+    good = lambda part: F.filter(F.split(part, "\n"), lambda x: _has_word(x) & good_line(x, part.rlike(ENDED)))
+    return F.flatten(F.transform(F.split(F.array_join(marked, "\n"), "\0\n?"), good))
+
+
+def good_line(line: Column, ended: Column) -> Column:
     """Whether a line with words reads like prose.
 
-    It must end like a sentence, have less than one symbol of ``#*$%&|<>`` per 20 characters, not be
+    Its sentence must have an end (``ended``). It must have less than one symbol of ``#*$%&|<>`` per 20 characters, not be
     written in capitals throughout (from 20 characters on) and hold no boilerplate phrase.
     """
-    ended = line.rlike(r"[.!?…。！？:;][\"'”’»)\]]*\s*$")
     symbols = line.rlike(r"[#*$%&|<>]") & (_count_of(line, SYMBOLS) * 20 >= F.char_length(line))
     shouted = ~line.rlike(r"\p{Ll}") & line.rlike(r"\p{Lu}") & (F.char_length(line) >= 20)
     return ended & ~symbols & ~shouted & ~line.rlike(BOILERPLATE)
@@ -87,7 +107,7 @@ def clean_lines(docs: DataFrame, carried: tuple[str, ...] = (), most_lost: float
         F.char_length(F.translate(text, SPACES, "")).alias("word_chars"),
         _count_of(text, SYMBOLS).alias("n_symbols"),
         _let(_words(text), lambda w: F.struct(F.size(w).cast("long").alias("n"), _repeated_words(w, window).cast("long").alias("repeated"))).alias("words"),
-        _let(F.filter(F.split(text, "\n"), _has_word), _judged).alias("lines"),
+        _let(F.split(text, "\n"), _judged).alias("lines"),
     )
     # Filters cannot move below explode, so the measures are computed once per text.
     measured = docs.select("doc_id", *carried, F.explode(F.array(measures)).alias("_m"))
@@ -107,16 +127,16 @@ def clean_lines(docs: DataFrame, carried: tuple[str, ...] = (), most_lost: float
     )
 
 
-def _judged(lines: Column) -> Column:
-    """Measures of lines with words, and the good ones as one text."""
+def _judged(every: Column) -> Column:
+    """Measures of the lines with words, and the good ones as one text."""
     chars = lambda x: F.aggregate(x, F.lit(0).cast("long"), lambda a, line: a + F.char_length(line))
     return _let(
-        F.filter(lines, good_line),
-        lambda good: F.struct(
-            (F.size(lines) - F.size(F.array_distinct(lines))).alias("repeated"),
-            chars(lines).alias("chars"),
-            chars(good).alias("good_chars"),
-            F.array_join(good, "\n").alias("clean_text"),
+        F.struct(F.filter(every, _has_word).alias("lines"), _good_lines(every).alias("good")),
+        lambda x: F.struct(
+            (F.size(x["lines"]) - F.size(F.array_distinct(x["lines"]))).alias("repeated"),
+            chars(x["lines"]).alias("chars"),
+            chars(x["good"]).alias("good_chars"),
+            F.array_join(x["good"], "\n").alias("clean_text"),
         ),
     )
 

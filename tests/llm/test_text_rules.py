@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import textwrap
 from collections import Counter
 
 import numpy as np
@@ -45,6 +46,15 @@ def test_bad_lines_go_before_documents_do(spark):
     assert found[0].clean_text == found[1].clean_text == prose and found[2].clean_text == "One good line is left."
 
 
+def test_wrapped_lines_and_other_scripts_stay(spark):
+    prose = "The river was high that spring, and nobody in the village dared to cross it before the old ferry of Martin Hill came back from the town on the other side, where it had been repaired by John and two of his many brothers."
+    wrapped = textwrap.fill(prose, 50)
+    hindi, arabic = "यह एक अच्छा दिन है और हम सब नदी के पास गए।", "هل ذهبت اليوم إلى النهر مع كل إخوتك في الصباح الباكر؟"
+    docs = table(spark, wrapped, f"Contents of this page\n\n{wrapped}\n\nnext page", hindi, arabic)
+    found = {r.doc_id: r for r in clean_lines(docs).collect()}
+    assert [found[i].clean_text for i in range(4)] == [wrapped, wrapped, hindi, arabic] and all(r.kept for r in found.values())
+
+
 def swapped(spark, *texts: str | None, key: str = "k") -> list[str | None]:
     return [r.text for r in sorted(replace_entities(table(spark, *texts), key).collect())]
 
