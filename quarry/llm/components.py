@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.llm.skew import spread_join
 from quarry.llm.storage import saved
 
 
@@ -21,13 +22,14 @@ def components(links: DataFrame) -> DataFrame:
     The links are bent towards smaller nodes until each component is a star around its smallest
     one. The number of passes grows with the logarithm of the longest chain. Each pass keeps as many
     links as there are nodes and links at most, and writes them, so lost executors cost one pass.
+    The centre of a large star has a large share of the links; these are not brought together.
     """
     links = saved(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct(), "links")
     state = None
     while True:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy(F.col("a").alias("_a")).agg(F.least(F.min("b"), F.min("a")).alias("_least"))
-        larger = both.join(least, F.col("a") == F.col("_a")).where("b > a").select(F.col("b").alias("a"), F.col("_least").alias("b")).distinct()
+        least = both.groupBy("a").agg(F.least(F.min("b"), F.min("a")).alias("_least"))
+        larger = spread_join(both, least, "a").where("b > a").select(F.col("b").alias("a"), F.col("_least").alias("b")).distinct()
         links = saved(_centred(larger), "links")
         now = links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first()
         if now == state:
