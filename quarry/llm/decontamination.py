@@ -51,7 +51,7 @@ def _fingerprints(words: np.ndarray, span: int, gram: int) -> np.ndarray:
 class _Index:
     """Windows of one block of benchmark items, by window length."""
 
-    def __init__(self, items: list[tuple[str, str]], span: int, gram: int):
+    def __init__(self, items: list[tuple[str | None, str]], span: int, gram: int):
         self.gram, self.by_span = gram, {}
         found: dict[int, list] = {}
         names = [name for name, _ in items]
@@ -107,13 +107,14 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, span: int = 13, gram: i
     """One row per document: ``n_words``, the hit word ranges ``hits`` and the ``items`` found.
 
     A window is ``span`` consecutive words of an item, or all words of a shorter one. Items without
-    words match nothing; null texts have no words. The benchmark is sent to the tasks in blocks of
+    words match nothing; null texts have no words. Benchmark rows with one id are one item. Rows without an
+    id have their windows found like any other, but are not named in ``items``. The benchmark is sent to the tasks in blocks of
     bounded size. Usually one block holds it all; a larger benchmark takes one pass over the
     documents for each block, and the hits of a document are put together at the end. Every document
     row has its own result row, also if its id is missing or repeated.
     """
     spark = docs.sparkSession
-    items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), F.coalesce("text", F.lit("")).alias("text")).where("item_id is not null")
+    items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), F.coalesce("text", F.lit("")).alias("text"))
     n, size = items.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
     blocks = max(1, -(-n // block_items), -(-size // block_bytes))
     docs, schema = docs.select("doc_id", "text"), RESULT
@@ -121,7 +122,7 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, span: int = 13, gram: i
         docs, schema = docs.withColumn("digest", F.md5(F.coalesce("text", F.lit("")).cast("binary"))), f"{RESULT}, digest string"
     parts = []
     for block in range(blocks):
-        own = items if blocks == 1 else items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block)
+        own = items if blocks == 1 else items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
         index = spark.sparkContext.broadcast(_Index([tuple(r) for r in own.collect()], span, gram))
 
         def search(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
@@ -135,7 +136,7 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, span: int = 13, gram: i
                         batch.column("doc_id").cast(pa.int64()),
                         pa.array(np.diff(first)),
                         pa.array([_merged(s) for s, _ in found], pa.list_(pa.struct([("first", pa.int64()), ("last", pa.int64())]))),
-                        pa.array([sorted(index.value.names[i] for i in x) for _, x in found], pa.list_(pa.string())),
+                        pa.array([sorted({index.value.names[i] for i in x} - {None}) for _, x in found], pa.list_(pa.string())),
                         *batch.columns[2:],
                     ],
                     ["doc_id", "n_words", "hits", "items", *batch.schema.names[2:]],

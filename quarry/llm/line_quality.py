@@ -18,8 +18,9 @@ from quarry.sources.tables import read_table
 SPACES = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
 
-#: Sentence marks of many scripts, with closing quotes and brackets. Thai and Lao write no final mark.
-ENDED = r"[.!?…。！？:;．｡：；।॥؟۔؛։።፧။།។\p{IsThai}\p{IsLao}][\"'”’»›)\]」』）】]*\s*$"
+#: Sentence marks of many scripts, and the quotes and brackets that may follow. Thai and Lao write no final mark.
+ENDED = r"[.!?…。！？:;．｡：；।॥؟۔؛։።፧။།។\p{IsThai}\p{IsLao}]"
+CLOSING = "\"'”’»›)]」』）】"
 
 #: Openings and phrases of lines that sites and archives add to texts.
 BOILERPLATE = (
@@ -76,11 +77,21 @@ def _continued(line: Column, before: Column, after: Column) -> Column:
     return F.coalesce(_has_word(line) & _has_word(after) & (after.rlike(r"^\s*[\"'“‘«(]?\p{Ll}") | full), F.lit(False))
 
 
+def _ended(line: Column) -> Column:
+    """Whether a line ends with a sentence mark, before closing quotes, brackets and white space."""
+    return F.substring(F.rtrim(F.rtrim(line, F.lit(SPACES)), F.lit(CLOSING)), -1, 1).rlike(ENDED)
+
+
 def _good_lines(lines: Column) -> Column:
-    """The good ones of all lines of a text, empty ones included."""
-    marked = F.transform(lines, lambda x, i: F.when(x.rlike(ENDED) | ~_continued(x, F.get(lines, i - 1), F.get(lines, i + 1)), F.concat(x, F.lit("\0"))).otherwise(x))
-    good = lambda part: F.filter(F.split(part, "\n"), lambda x: _has_word(x) & good_line(x, part.rlike(ENDED)))
-    return F.flatten(F.transform(F.split(F.array_join(marked, "\n"), "\0\n?"), good))
+    """The good ones of all lines of a text, empty ones included.
+
+    Each line has a letter: E if it ends a sentence, C if the sentence runs on into the next line, else
+    X. A row of C before an E has its end there.
+    """
+    letter = lambda x, i: F.when(_ended(x), "E").when(_continued(x, F.get(lines, i - 1), F.get(lines, i + 1)), "C").otherwise("X")
+    sentences = F.split(F.array_join(F.transform(lines, letter), ""), "(?<=[EX])")
+    letters = F.array_join(F.transform(sentences, lambda x: F.when(x.endswith("E"), F.translate(x, "C", "E")).otherwise(x)), "")
+    return _let(F.split(letters, ""), lambda end: F.filter(lines, lambda x, i: _has_word(x) & good_line(x, F.get(end, i) == "E")))
 
 
 def good_line(line: Column, ended: Column) -> Column:

@@ -5,9 +5,12 @@ such partners (T-occurrence) reads inverted lists: the short lists of a set's el
 and counted, and only documents found there often enough are probed, by binary search, in the long
 lists. Very common n-grams have the longest lists, which are therefore never read through.
 
-Spark brings together the documents that can be similar. Each set is cut into more segments than
-similar sets can have differences, so similar sets agree in at least one whole segment. Documents
-with a segment in common form a group, and each group is searched by one task, or in blocks if it is large.
+Spark brings together the documents that can be similar. Small sets meet by their rarest n-grams, of
+which each has more than similar sets can differ in; so a phrase that many texts share brings nothing
+together. Larger sets are cut into more segments than similar sets can have differences, so similar
+sets agree in at least one whole segment; segments that hold only very common n-grams are left out
+where enough others remain. Documents with a rare n-gram or a segment in common form a group, and
+each group is searched by one task, or in blocks if it is large.
 """
 
 from __future__ import annotations
@@ -22,6 +25,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm import kernels as k
 from quarry.llm.components import components
+from quarry.llm.skew import spread_join
 from quarry.llm.storage import saved
 from quarry.sources.tables import read_table
 
@@ -58,30 +62,41 @@ def shingle_sets(column: pa.Array, gram: int) -> tuple[np.ndarray, np.ndarray]:
 class _Segments:
     """How finely sets are cut, by size: more segments than similar sets of that size can differ in.
 
-    A few more than needed are cut, as a segment without elements cannot show agreement.
+    A few more than needed are cut, as a segment without elements cannot show agreement. Pairs with a
+    set of up to ``short`` elements meet elsewhere.
     """
 
-    def __init__(self, percent: int):
-        self.percent, top, self.tops, self.counts = percent, 0, [], []
+    def __init__(self, percent: int, short: int):
+        self.percent, self.short, top, self.tops, self.counts, self.differ = percent, short, short, [short], [1], [0]
         while top < 1 << 40:
             top = max(top + 1, (top + 1) * 3 // 2)
             self.tops.append(top)
-            self.counts.append(top * (100 - percent) // percent + max(7, 64 - top))
+            self.differ.append(top * (100 - percent) // percent)
+            self.counts.append(self.differ[-1] + max(7, 64 - top))
 
-    def keys(self, sets: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """A key for each segment that has elements, and its row."""
+    def keys(self, sets: np.ndarray, first: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """A key for each segment that has elements, and its row.
+
+        A set with more segments that hold an uncommon element than similar sets can differ in agrees
+        with these in one such segment, and needs no others. ``common`` tells for each element.
+        """
         sizes = np.diff(first)
         own = np.searchsorted(self.tops, sizes)
         smaller = np.searchsorted(self.tops, -(-sizes * self.percent // 100))
         keys, rows = [], []
-        for band, use in ((own, sizes > 0), (smaller, (sizes > 0) & (smaller < own))):
+        for band, use in ((own, own > 0), (smaller, (smaller > 0) & (smaller < own))):
             row = np.repeat(np.flatnonzero(use), sizes[use])
-            x = sets[k.ranges(first[:-1][use], sizes[use])]
+            at = k.ranges(first[:-1][use], sizes[use])
+            x, rare = sets[at], ~common[at]
             if not len(x):
                 continue
             segment = ((x >> np.uint64(32)) * np.array(self.counts, np.uint64)[band[row]]) >> np.uint64(32)
             start = np.flatnonzero(np.concatenate([[True], (segment[1:] != segment[:-1]) | (row[1:] != row[:-1])]))
+            rare = np.logical_or.reduceat(rare, start)
+            enough = np.bincount(row[start][rare], minlength=len(sizes)) > np.array(self.differ)[band]
             total = np.add.reduceat(k.mix(x ^ _SALT), start)
+            kept = rare | ~enough[row[start]]
+            start, total = start[kept], total[kept]
             keys.append(k.mix(total + k.mix(segment[start] * np.uint64(64) + band[row[start]].astype(np.uint64))))
             rows.append(row[start])
         return (np.concatenate(keys), np.concatenate(rows)) if keys else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
@@ -133,6 +148,25 @@ def divide_skip(sets: np.ndarray, first: np.ndarray, percent: int, label: np.nda
     return out
 
 
+def _common_shingles(docs: DataFrame, gram: int, bits: int = 18) -> np.ndarray:
+    """For each value of a shingle's first ``bits``, whether far more shingles than usual have it.
+
+    That is so where a phrase stands in very many documents. The table has the same size for any collection.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << bits, np.int64)
+        for batch in k.small_batches(batches):
+            total += np.bincount((shingle_sets(batch.column("text"), gram)[0] >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits)
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["bucket", "n"])
+
+    found = docs.select("text").mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
+    total = np.zeros(1 << bits, np.int64)
+    total[found.column("bucket").to_numpy()] = found.column("n").to_numpy()
+    return total > 2 * total.mean() + 50
+
+
 def _search(rows: DataFrame, gram: int, percent: int) -> DataFrame:
     """Links within each ``(group, block)`` of rows ``(group, block, node, label, text)``."""
 
@@ -145,15 +179,15 @@ def _search(rows: DataFrame, gram: int, percent: int) -> DataFrame:
         return pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        nodes, labels, sets, last = [], [], [], None
+        nodes, labels, sets, last, size = [], [], [], None, 0
         for batch in k.small_batches(batches):
             found, first = shingle_sets(batch.column("text"), gram)
             columns = (batch.column(c).to_pylist() for c in ("group", "block", "node", "label"))
             for i, (group, block, node, label) in enumerate(zip(*columns)):
-                if (group, block) != last and len(nodes) >= 1000:
+                if (group, block) != last and (len(nodes) >= 1000 or size >= 1 << 20):
                     yield linked(nodes, labels, sets)
-                    nodes, labels, sets = [], [], []
-                last = group, block
+                    nodes, labels, sets, size = [], [], [], 0
+                last, size = (group, block), size + int(first[i + 1] - first[i])
                 nodes.append(node)
                 labels.append(label)
                 sets.append(found[first[i] : first[i + 1]].copy())
@@ -164,24 +198,43 @@ def _search(rows: DataFrame, gram: int, percent: int) -> DataFrame:
     return placed.select("group", "block", "node", "label", "text").mapInArrow(search, _LINKS)
 
 
-def _links(texts: DataFrame, groups: DataFrame, gram: int, percent: int, block_rows: int) -> DataFrame:
+def _groups_by_rare_shingles(elements: DataFrame, percent: int) -> DataFrame:
+    """``(node, group, n)`` for small sets, given by their ``elements (key, node, n, digest)``.
+
+    Sets of ``n`` elements share at least ``percent`` of them with any similar set. So of all but these,
+    plus one, at least one is shared, whichever are taken. These are the rarest ones. Elements of one
+    set alone are the rarest of all and need no group. Equal sets take part once, and elements that
+    are found in the same sets make one group.
+    """
+    elements = saved(elements.groupBy("key", "digest").agg(F.min("node").alias("node"), F.min("n").alias("n")), "short-shingles")
+    common = elements.groupBy("key").agg(F.count(F.lit(1)).alias("often")).where("often > 1")
+    shared = spread_join(elements, common, "key").groupBy("node", "digest", "n").agg(F.sort_array(F.collect_set(F.struct("often", "key"))).alias("shared"))
+    taken = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1 - (F.col("n") - F.size("shared"))
+    rare = F.slice("shared", F.lit(1), F.greatest(taken, F.lit(0)).cast("int"))
+    rare = saved(shared.select("node", "n", F.explode(rare["key"]).alias("key")), "rare-shingles")
+    met = rare.groupBy("key").agg(F.count(F.lit(1)).alias("_sets"), F.bit_xor(F.xxhash64("node")).alias("group")).where("_sets > 1")
+    return spread_join(rare, met.drop("_sets"), "key").select("node", "group", "n").distinct()
+
+
+def _links(texts: DataFrame, groups: DataFrame, gram: int, percent: int, block_rows: int, block_size: int = 1 << 22) -> DataFrame:
     """Each node linked with the smallest one of its component, for ``groups`` of ``(node, group, n)``.
 
-    A group above ``block_rows`` is first divided by set size ``n``. A part that is still larger is dealt
+    A group above ``block_rows`` sets or ``block_size`` elements is first divided by set size ``n``. A part that is still larger is dealt
     out to blocks, and some of its members to all of them, so that most of it becomes one component.
     The members outside that component are then compared with every block, which leaves no pair of
     different components unchecked.
     """
 
     def with_blocks(rows: DataFrame) -> DataFrame:
-        sizes = rows.groupBy(F.col("group").alias("_group")).agg(F.ceil(F.count(F.lit(1)) / block_rows).alias("blocks"))
+        blocks = F.ceil(F.greatest(F.count(F.lit(1)) / block_rows, F.sum("n") / block_size))
+        sizes = rows.groupBy(F.col("group").alias("_group")).agg(blocks.alias("blocks"))
         return rows.join(sizes, F.col("group") == F.col("_group")).drop("_group")
 
     # Similar sets differ by less than one step in size, so they meet in the step of the smaller one.
     step = F.floor(F.log(F.col("n").cast("double")) / math.log(101 / percent)).cast("int")
     steps = F.when(F.col("blocks") > 1, F.array(step, step - 1)).otherwise(F.array(F.lit(None).cast("int")))
-    groups = with_blocks(groups).select("node", "group", F.explode(steps).alias("step"))
-    groups = with_blocks(groups.select("node", F.when(F.col("step").isNull(), F.col("group")).otherwise(F.xxhash64("group", "step")).alias("group")))
+    groups = with_blocks(groups).select("node", "group", "n", F.explode(steps).alias("step"))
+    groups = with_blocks(groups.select("node", "n", F.when(F.col("step").isNull(), F.col("group")).otherwise(F.xxhash64("group", "step")).alias("group"))).drop("n")
     near = saved(texts.join(groups.hint("shuffle_hash"), "node"), "similar-texts")
     own = F.array(F.pmod(F.xxhash64("node"), "blocks").cast("int"))
     every = F.sequence(F.lit(0), (F.col("blocks") - 1).cast("int"))
@@ -201,34 +254,42 @@ def _links(texts: DataFrame, groups: DataFrame, gram: int, percent: int, block_r
     return components(links.unionByName(more)).select(F.col("node").alias("a"), F.col("component").alias("b")).where("a > b")
 
 
-def similar_documents(docs: DataFrame, gram: int = 5, percent: int = 80, block_rows: int = 4000) -> DataFrame:
+def similar_documents(docs: DataFrame, gram: int = 5, percent: int = 80, block_rows: int = 4000, short: int = 60) -> DataFrame:
     """One row per document: ``n_shingles`` and ``component_id``, the smallest id it is linked with.
 
     Two documents are linked when their sets of ``gram``-word shingles share at least ``percent`` of
     all their elements; links are followed through any number of documents. Documents without words
     are linked with nothing. Documents with equal sets are searched once. Rows repeated under one id
     count as one document with the texts of all of them; each row gets a result. Rows without an id
-    get no component.
+    get no component. Sets of up to ``short`` shingles are brought together by single ones.
     """
-    segments = _Segments(percent)
+    segments = _Segments(percent, short)
+    common = _common_shingles(docs, gram)
+    bits, common = len(common).bit_length() - 1, docs.sparkSession.sparkContext.broadcast(common)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in k.small_batches(batches):
             sets, first = shingle_sets(batch.column("text"), gram)
             node = batch.column("doc_id").cast(pa.int64())
-            keys, rows = segments.keys(sets, first)
+            keys, rows = segments.keys(sets, first, common.value[(sets >> np.uint64(64 - bits)).astype(np.int64)])
             sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(k.mix(sets), dtype=np.uint64)])
             digest = (sums[first[1:]] - sums[first[:-1]]).view(np.int64)
             yield pa.RecordBatch.from_arrays([node, pa.array(np.diff(first)), pa.array(digest), pa.nulls(len(node), pa.int64())], names)
             yield pa.RecordBatch.from_arrays([node.take(pa.array(rows)), *(pa.nulls(len(rows), pa.int64()) for _ in range(2)), pa.array(keys.view(np.int64))], names)
+            # A set similar to one of ``short`` elements can be larger by this much.
+            size = np.diff(first)
+            few = np.flatnonzero((size > 0) & (size * percent <= short * 100))
+            row, own = pa.array(np.repeat(few, size[few])), sets[k.ranges(first[:-1][few], size[few])]
+            yield pa.RecordBatch.from_arrays([node.take(row), pa.array(size).take(row), pa.array(digest).take(row), pa.array(own.view(np.int64))], names)
 
     names = ["node", "n", "digest", "key"]
     signed = saved(docs.select("doc_id", "text").mapInArrow(sign, "node long, n long, digest long, key long"), "shingle-segments")
-    sets, keys = signed.where("key is null").select("node", "n", "digest"), signed.where("key is not null").select("key", "node")
+    sets, keys = signed.where("key is null").select("node", "n", "digest"), signed.where("key is not null and n is null").select("key", "node")
+    few = _groups_by_rare_shingles(signed.where("key is not null and n is not null"), percent)
     equal = sets.where("n > 0").groupBy(F.col("n").alias("_n"), F.col("digest").alias("_digest")).agg(F.min("node").alias("_first"))
     heads = keys.groupBy(F.col("key").alias("_key")).agg(F.min("node").alias("b"), F.max("node").alias("_last")).where("b < _last").drop("_last")
     near = keys.join(heads, F.col("key") == F.col("_key")).where("node > b").select(F.col("node").alias("a"), "b").distinct()
-    groups = components(near).withColumnRenamed("component", "group").join(equal.select(F.col("_first").alias("node"), F.col("_n").alias("n")), "node")
+    groups = components(near).withColumnRenamed("component", "group").join(equal.select(F.col("_first").alias("node"), F.col("_n").alias("n")), "node").select("node", "group", "n").unionByName(few)
     texts = docs.select(F.col("doc_id").alias("node"), "text")
     links = saved(_links(texts, groups, gram, percent, block_rows), "similar-documents")
     smallest = links.groupBy(F.col("a").alias("_a")).agg(F.min("b").alias("_b"))

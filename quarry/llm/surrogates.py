@@ -9,13 +9,24 @@ for collisions first, and the digest is drawn anew until there is none.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.sources.tables import read_table
 
 EMAIL = r"(?<![\w.%+-])[\w.%+-]++@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}"
-PHONE = r"(?<![\d+])\+\d{1,3}[ .-]?\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4}(?!\d)"
+#: With a country code: ten digits as 3-3-4, or 8 to 15 digits in all.
+ABROAD = r"\+(?:\d{1,3}[ .-]?\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4}|[1-9](?:[ ().-]{0,2}\d){7,14})(?!\d)"
+#: Without one: (212) 555-0143, 212-555-0143, 01 42 68 53 00, 020 7946 0958 and 030/1234567.
+AT_HOME = (
+    r"(?:\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}(?:-\d{3}-|\.\d{3}\.)\d{4}|0\d(?: \d\d){4}|0\d(?:\.\d\d){4}"
+    r"|0\d{2,4} \d{3,4} \d{3,4}|\(?0\d{2,4}\)?[ /-]\d{5,8})(?![\d-]|[.,]\d)"
+)
+PHONE = rf"(?:(?<![\d+]){ABROAD}|(?<![\d.,/+-]){AT_HOME})"
+#: Social security numbers.
+INSURED = r"(?<![\d.-])(?!000|666|9)\d{3}-\d{2}-\d{4}(?![\d-])"
 ADDRESS = r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\d|\.\d)"
 SECRET = r"(?<![A-Za-z0-9])[0-9A-Fa-f]{32,64}(?![A-Za-z0-9])"
 #: A whole run of digit groups, as other numbers may stand right before or after a card number.
@@ -26,8 +37,8 @@ KEPT = r"(?:Dr|Prof)\.?|van|von|vom|zu|zur|de|del|della|der|den|di|da|dos|du|la|
 #: Letters of any case with hyphens and apostrophes, but without a possessive ending; or initials.
 WORD = r"(?:(?:\p{Lu}\.)++(?= \p{L})|\p{Lu}[\p{L}\p{M}]*+(?:['’-](?!s(?!\p{L}))[\p{L}\p{M}]++)*+)"
 NAME = rf"(?<![\p{{L}}-])(?:{MEN}|{WOMEN})\.?(?: (?:(?:{KEPT}) )*{WORD}){{1,4}}"
-#: The first alternative only looks at digits and plus signs, so most characters are passed at once.
-ENTITY = rf"(?=[+\d])(?:{PHONE}|{ADDRESS}|{CARD})|(?<![\p{{L}}\d_])(?:{SECRET}|{NAME}|{EMAIL})"
+#: The first alternative only looks at digits, plus signs and brackets, so most characters are passed at once.
+ENTITY = rf"(?=[+(\d])(?:{PHONE}|{INSURED}|{ADDRESS}|{CARD})|(?<![\p{{L}}\d_])(?:{SECRET}|{NAME}|{EMAIL})"
 
 #: Given names by script and gender; the rest of a name is built from syllables of the same script.
 GIVEN = {
@@ -78,11 +89,17 @@ def _refilled(shape: Column, digits: Column) -> Column:
 
 
 def _phone(key: str, value: Column) -> Column:
-    """Keeps country code, format and exchange; permutes area code and line number together."""
+    """Keeps the format and the country code.
+
+    Of numbers written 3-3-4 it keeps the exchange and permutes area code and line number together, alike
+    with and without a country code. Of others it permutes the last seven digits.
+    """
     digits = _digits(value)
     n = F.char_length(digits)
+    last = F.concat(F.substring(digits, F.lit(1), n - 7), _permuted(f"{key}/line", F.substring(digits, n - 6, F.lit(7))))
     moved = _permuted(key, F.concat(F.substring(digits, n - 9, F.lit(3)), F.substring(digits, n - 3, F.lit(4))))
-    return _refilled(value, F.concat(F.substring(digits, F.lit(1), n - 10), F.substring(moved, 1, 3), F.substring(digits, n - 6, F.lit(3)), F.substring(moved, 4, 4)))
+    whole = F.concat(F.substring(digits, F.lit(1), n - 10), F.substring(moved, 1, 3), F.substring(digits, n - 6, F.lit(3)), F.substring(moved, 4, 4))
+    return _refilled(value, F.when(value.rlike(r"^(?:\+\d{1,3}[ .-]?)?\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4}$"), whole).otherwise(last))
 
 
 def _address(key: str, value: Column) -> Column:
@@ -114,7 +131,7 @@ def _values(found: Column) -> Column:
         start = F.struct(F.array().cast("array<string>").alias("values"), F.lit(0).alias("next"))
         return F.aggregate(F.sequence(F.lit(0), F.size(parts) - 1), start, step, lambda done: done["values"])
 
-    several = found.rlike(r"^\d+[ -][\d -]+$") & ~_is_card(found)
+    several = found.rlike(r"^\d+[ -][\d -]+$") & ~found.rlike(rf"^(?:{AT_HOME}|{INSURED})$") & ~_is_card(found)
     return F.when(several, F.get(F.transform(F.array(groups(found)), cut), F.lit(0))).otherwise(F.array(found))
 
 
@@ -182,7 +199,8 @@ def surrogate(key: str, value: Column, draw: int = 0) -> Column:
     drawn = f"{key}/{draw}"
     return (
         F.when(value.contains("@"), _email(drawn, value))
-        .when(value.startswith("+"), _phone(key, value))
+        .when(value.startswith("+") | value.rlike(rf"^{AT_HOME}$"), _phone(key, value))
+        .when(value.rlike(rf"^{INSURED}$"), _refilled(value, _permuted(f"{key}/insured", _digits(value))))
         .when(value.rlike(rf"^{ADDRESS}$"), _address(key, value))
         .when(value.rlike(r"^[0-9A-Fa-f]{32,64}$"), _secret(drawn, value))
         .when(value.rlike(r"^[ -]?\d"), _card(key, value))
@@ -206,23 +224,49 @@ def _free_draw(docs: DataFrame, key: str, most: int = 8) -> int:
     raise ValueError(f"{most} draws all gave two values the same surrogate")
 
 
+def _names(old: Column, new: Column) -> Column:
+    """The words of all titled names in ``old``, each with its surrogate, from the same places in ``new``."""
+    pairs = lambda a, b: F.struct(a.alias("old"), b.alias("new"))
+    titled = F.filter(F.zip_with(old, new, pairs), lambda x: x["old"].rlike(rf"^(?:{MEN}|{WOMEN})\.? "))
+    words = F.flatten(F.transform(titled, lambda x: F.zip_with(_name_words(x["old"]), _name_words(x["new"]), pairs)))
+    # Of several that start alike the longest comes first.
+    return F.sort_array(F.array_distinct(F.filter(words, lambda x: (x["old"] != x["new"]) & x["old"].rlike(r"^[^.]{2,}$"))), asc=False)
+
+
+def surrogate_key(spark: SparkSession) -> str:
+    """The secret in the setting ``spark.quarry.surrogateKey``; without one, a new secret for each run.
+
+    Whoever has the key can turn the surrogates of numbers back.
+    """
+    return spark.conf.get("spark.quarry.surrogateKey", None) or secrets.token_hex(16)
+
+
 def replace_entities(docs: DataFrame, key: str, carried: tuple[str, ...] = ()) -> DataFrame:
     """``doc_id``, ``carried`` columns, the ``text`` with surrogates, and ``n_entities``, how many values were replaced.
 
-    Found are e-mail addresses, phone numbers with a country code, IPv4 addresses, card numbers with a
-    right checksum, hexadecimal secrets, and names after a title. All other text stays as it is, to
-    the byte. Null texts stay null and hold nothing. Repeated rows are replaced alike.
+    Found are e-mail addresses, phone numbers, social security numbers, IPv4 addresses, card numbers with a
+    right checksum, hexadecimal secrets, and names after a title with all other mentions of these names
+    in the same text. Bank accounts (IBAN) and IPv6 addresses are not looked for. All other text stays as
+    it is, to the byte. Null texts stay null and hold nothing. Repeated rows are replaced alike.
     """
     draw = _free_draw(docs, key)
     found = F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0))
     rows = docs.select("doc_id", *carried, "text", F.when(F.col("text").rlike(ENTITY), F.struct(found.alias("old"), F.split("text", ENTITY, -1).alias("between"))).alias("_found"))
     rows = rows.withColumn("_old", F.transform("_found.old", _values))
     rows = rows.withColumn("_new", F.transform("_old", lambda values: F.transform(values, lambda v: surrogate(key, v, draw))))
-    whole = F.array_join(F.flatten(F.zip_with("_found.between", "_new", lambda a, b: F.concat(F.array(a), F.coalesce(b, F.array(F.lit("")))))), "")
+    rows = rows.withColumn("_names", _names(F.flatten("_old"), F.flatten("_new")))
+    again = F.concat(F.lit(r"(?<![\p{L}\p{M}])(?:"), F.array_join("_names.old", "|"), F.lit(r")(?![\p{L}\p{M}])"))
+    rows = rows.withColumn("_again", F.when(F.size("_names") > 0, again))
+    known = lambda word: F.get(F.filter("_names", lambda x: x["old"] == word), F.lit(0))["new"]
+    mentions = lambda part: F.transform(F.regexp_extract_all(part, F.col("_again"), F.lit(0)), known)
+    renamed = lambda part: F.array_join(F.flatten(F.zip_with(F.split(part, F.col("_again"), -1), mentions(part), lambda a, b: F.array(a, F.coalesce(b, F.lit(""))))), "")
+    between = F.when(F.col("_again").isNull(), F.col("_found.between")).otherwise(F.transform("_found.between", renamed))
+    repeated = F.when(F.col("_again").isNull(), 0).otherwise(F.aggregate("_found.between", F.lit(0), lambda n, part: n + F.regexp_count(part, F.col("_again"))))
+    whole = F.array_join(F.flatten(F.zip_with(between, "_new", lambda a, b: F.concat(F.array(a), F.coalesce(b, F.array(F.lit("")))))), "")
     changed = F.size(F.filter(F.zip_with(F.flatten("_old"), F.flatten("_new"), lambda a, b: a != b), lambda x: x))
-    return rows.select("doc_id", *carried, F.when(F.col("_found").isNull(), F.col("text")).otherwise(whole).alias("text"), F.when(F.col("_found").isNull(), 0).otherwise(changed).cast("long").alias("n_entities"))
+    return rows.select("doc_id", *carried, F.when(F.col("_found").isNull(), F.col("text")).otherwise(whole).alias("text"), F.when(F.col("_found").isNull(), 0).otherwise(changed + repeated).cast("long").alias("n_entities"))
 
 
 def private_surrogates(spark: SparkSession, tables: str) -> DataFrame:
     """Every document with its personal data replaced."""
-    return replace_entities(read_table(spark, tables, "documents"), key="documents")
+    return replace_entities(read_table(spark, tables, "documents"), surrogate_key(spark))

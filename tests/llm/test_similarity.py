@@ -10,7 +10,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from quarry.llm import repeated_text
+from quarry.llm import repeated_text, shingle_join
 from quarry.llm.components import components
 from quarry.llm.decontamination import contamination, find_overlaps
 from quarry.llm.repeated_text import remove_repeats
@@ -165,3 +165,23 @@ def test_contamination_of_empty_tables(spark):
     none = spark.createDataFrame([], "item_id long, text string")
     assert [r.n_hit for r in contamination(table(spark, "a b", None), none).collect()] == [0, 0]
     assert find_overlaps(frame(spark, []), none).collect() == []
+
+
+def test_unrelated_documents_with_a_common_phrase_are_not_compared(spark, monkeypatch):
+    rng, searched, real = random.Random(4), [], shingle_join._search
+    monkeypatch.setattr(shingle_join, "_search", lambda rows, *rest: searched.append(rows.count()) or real(rows, *rest))
+    words = lambda n: [str(rng.randrange(10**6)) for _ in range(n)]
+    rows = [(i, " ".join(words(n) + "all of this is said once".split() + words(n)), None, None, None) for i, n in enumerate([10, 45] * 1000)]
+    rows.append((5000, rows[0][1] + " more", None, None, None))
+    found = {r.doc_id for r in similar_documents(frame(spark, rows)).collect() if r.component_id != r.doc_id}
+    assert found == {5000} and sum(searched) < 300
+
+
+@pytest.mark.parametrize("options", [{}, {"block_items": 2}], ids=["one block", "several"])
+def test_items_with_repeated_or_missing_ids(spark, options):
+    prose = lambda word: " ".join(f"{word}{i}" for i in range(20))
+    items = spark.createDataFrame([("b", prose("one")), ("b", prose("two")), ("a", prose("two")), (None, prose("three")), (None, prose("four"))], "item_id string, text string")
+    docs = table(spark, f"{prose('one')} {prose('two')}", prose("three"), prose("other"))
+    found = {r.doc_id: (r.n_hit, r.n_items, r.items_sha256, r.contaminated) for r in contamination(docs, items, **options).collect()}
+    digest = lambda names: hashlib.sha256(names.encode()).hexdigest()
+    assert found == {0: (40, 2, digest("a,b"), True), 1: (20, 0, digest(""), True), 2: (0, 0, digest(""), False)}

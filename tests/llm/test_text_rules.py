@@ -171,3 +171,25 @@ def test_toxicity_of_held_out_texts(spark, labelled):
         spans = [(rows[i][1].encode()[s.start : s.end].decode()) for i in toxic for s in found[i].spans]
         assert spans and np.mean([s.lower().startswith(("grobian", "schuf")) for s in spans]) > 0.95
         assert max(found[5000].score, found[5001].score) < 0.5
+
+
+def test_phone_numbers_and_later_mentions(spark):
+    # All numbers and people are made up.
+    texts = [
+        "Call +49 30 1234567, +44 20 7946 0958, +33 1 42 68 53 00, (212) 555-0143, 01 42 68 53 00 or 030/1234567. SSN 078-05-1120.",
+        "Mr John Smith left. John Smith came back; Smith said no. Smithers and Johnson's stay, Smith's goes.",
+        "John Smith without a title. On 01-02-2020 at 12:30 we had 1,234,567 or 0.123 456 789 of 10.11.2012.",
+    ]
+    phones, names, clean = (r.text for r in replace_entities(table(spark, *texts), "key").orderBy("doc_id").collect())
+    shape = lambda text: re.sub(r"\d", "0", text)
+    assert shape(phones) == shape(texts[0]) and clean == texts[2]
+    old, new = (re.findall(r"[+(\d][\d /()-]+\d", text) for text in (texts[0], phones))
+    assert len(old) == 7 and not set(old) & set(new) and new[2][-11:] == new[4][-11:]
+    given, family = re.match(r"Mr (\w+) (\w+) left", names).groups()
+    assert names == texts[1].replace("John Smith", f"{given} {family}").replace("Smith said", f"{family} said").replace("Smith's", f"{family}'s")
+
+
+def test_lines_around_nul_stay(spark):
+    text = "One line\0 with a NUL, and it ends here.\nA sentence that runs on\0\0 into\nthe next line.\nNo end\0"
+    (row,) = clean_lines(table(spark, text), least_words=1).collect()
+    assert row.clean_text == text.removesuffix("\nNo end\0")
