@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.vectors import nearest_centre
-from quarry.session import path_exists, reliable_checkpoint
+from quarry.session import finished_steps, mark_finished, reliable_checkpoint
 
 # Every task gets all centres of one pass; more of them take several passes over the points.
 MAX_CENTRES = 100_000
@@ -134,12 +134,14 @@ def _fit(spark: SparkSession, points: DataFrame, seeds: DataFrame, state_dir: st
         raise ValueError("k-means has no points: every row has a null feature (a constant measure?)")
     passes = centre_passes(seeds)
     dim = seeds.select(F.max(F.size("center"))).first()[0]
-    if not path_exists(spark, _iteration_path(state_dir, 0) + "/_SUCCESS"):
+    done = finished_steps(spark, state_dir)
+    if "round 0" not in done:
         seeds.select(F.col("cluster").cast("bigint"), F.col("center").cast("array<double>")).write.mode(
             "overwrite"
         ).parquet(_iteration_path(state_dir, 0))
+        mark_finished(spark, state_dir, "round 0")
     for i in range(1, iterations + 1):
-        if path_exists(spark, _iteration_path(state_dir, i) + "/_SUCCESS"):
+        if f"round {i}" in done:
             continue
         previous = spark.read.parquet(_iteration_path(state_dir, i - 1))
         # Each round has at most as many centres as the seeds.
@@ -147,6 +149,7 @@ def _fit(spark: SparkSession, points: DataFrame, seeds: DataFrame, state_dir: st
         update_centroids(assigned, dim, features).select("cluster", "center").write.mode("overwrite").parquet(
             _iteration_path(state_dir, i)
         )
+        mark_finished(spark, state_dir, f"round {i}")
     history = spark.read.parquet(f"{state_dir}/centres")
     return history.where(F.col("iteration") <= iterations).select(
         F.col("iteration").cast("int"), "cluster", "center"

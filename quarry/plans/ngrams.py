@@ -7,11 +7,15 @@ are set aside.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.text import NGRAM_PATTERNS, matching_patterns
 from quarry.operators.aggregates import top_k_per_group
+from quarry.operators.joins import bounded_broadcast
+from quarry.session import reliable_checkpoint
 from quarry.sources.records import load_ngrams as _load_ngrams
 from quarry.sources.records import split_ngrams, unify_ngrams
 from quarry.sources.sinks import write_rows_and_quarantine
@@ -84,6 +88,98 @@ def approx_distinct_grams_by_year(spark: SparkSession, tables_dir: str) -> DataF
     return rows.groupBy("year").agg(F.approx_count_distinct(F.lower("gram"), DISTINCT_RSD).alias("distinct_grams"))
 
 
+def _parts(text: Column, length: int) -> Column:
+    """The distinct pieces of ``length`` characters of a text."""
+    starts = F.sequence(F.lit(1), F.greatest(F.char_length(text) - length + 1, F.lit(1)))
+    return F.array_distinct(F.transform(starts, lambda at: F.substring(text, at, F.lit(length))))
+
+
+def find_patterns(texts: DataFrame, patterns: DataFrame, most: int = 3) -> DataFrame:
+    """(text, pattern): each distinct ``text`` with every ``pattern`` that it contains.
+
+    A text can only hold a pattern if it holds the pattern's rarest piece of three characters (or
+    the whole of a shorter one). So texts and patterns are joined on these pieces, and only the pairs
+    found are tested. The work hardly grows with the number of patterns.
+    """
+    pieces = lambda text: F.flatten(F.array(*(_parts(text, n) for n in range(1, most + 1))))
+    own = patterns.select("pattern", F.explode(F.when(F.char_length("pattern") < most, F.array("pattern")).otherwise(_parts(F.col("pattern"), most))).alias("piece"))
+    wanted = bounded_broadcast(own.select("piece").distinct())
+    held = reliable_checkpoint(texts.select("text", F.explode(F.array_distinct(pieces(F.col("text")))).alias("piece")).join(wanted, "piece", "left_semi"))
+    often = held.groupBy("piece").agg(F.count(F.lit(1)).alias("n"))
+    # A piece that no text holds is the rarest, and its patterns are found nowhere.
+    rarest = own.join(often, "piece", "left").groupBy("pattern").agg(F.min(F.struct(F.coalesce("n", F.lit(0)), "piece"))["piece"].alias("piece"))
+    return held.join(bounded_broadcast(rarest), "piece").where(F.contains("text", "pattern")).select("text", "pattern")
+
+
+def family_volumes(rows: DataFrame, patterns: DataFrame) -> DataFrame:
+    """(pattern, year, rows, avg_volume) over ``rows (gram, year, volume_count)`` that contain each pattern.
+
+    Each distinct gram is searched once, whatever the number of its years.
+    """
+    years = rows.groupBy(F.lower("gram").alias("text"), "year").agg(F.count(F.lit(1)).alias("rows"), F.sum("volume_count").alias("volume"))
+    years = reliable_checkpoint(years)
+    found = find_patterns(years.select("text").distinct(), patterns)
+    whole = years.join(found, "text").groupBy("pattern", "year").agg(F.sum("rows").alias("rows"), F.sum("volume").alias("volume"))
+    return whole.select("pattern", "year", "rows", (F.col("volume").cast("double") / F.col("rows")).alias("avg_volume"))
+
+
+def word_family_volume(spark: SparkSession, tables_dir: str, words: list[str] | None = None) -> DataFrame:
+    """Mean volume by year of all grams that contain each of many words, those of the dictionary by default."""
+    if words is None:
+        patterns = read_table(spark, tables_dir, "word_lists").where("list = 'dictionary'").select("word")
+    else:
+        patterns = spark.createDataFrame([(w,) for w in words], "word string")
+    patterns = patterns.where("word != ''").select(F.lower("word").alias("pattern")).distinct()
+    return family_volumes(load_ngrams(spark, tables_dir), patterns)
+
+
+def cheapest_cut(levels: np.ndarray, stretch_cost: float = 1.0) -> tuple[float, list[int]]:
+    """The least cost of cutting ``levels`` into stretches, and where all but the first one start.
+
+    A stretch costs ``stretch_cost`` plus the squared differences of its levels from their mean. The
+    best cut up to each place is found from those before it.
+    """
+    levels = levels - levels.mean()
+    n = len(levels)
+    sums, squares = np.concatenate([[0], np.cumsum(levels)]), np.concatenate([[0], np.cumsum(levels**2)])
+    best, start = np.zeros(n + 1), np.zeros(n + 1, int)
+    for end in range(1, n + 1):
+        length = end - np.arange(end)
+        spread = squares[end] - squares[:end] - (sums[end] - sums[:end]) ** 2 / length
+        cost = best[:end] + stretch_cost + np.maximum(spread, 0)
+        start[end] = cost.argmin()
+        best[end] = cost[start[end]]
+    cuts, at = [], start[n]
+    while at:
+        cuts.append(int(at))
+        at = start[at]
+    return float(best[n]), cuts[::-1]
+
+
+def turning_points(unigrams: DataFrame) -> DataFrame:
+    """(word, years, cost, turning_years): the years from which each lower-cased word has a new level.
+
+    A level is the logarithm of a year's volume. There is one value for each word and year, so even the
+    most frequent word is a short list.
+    """
+    totals = unigrams.groupBy(F.lower("gram").alias("word"), "year").agg(F.sum("volume_count").alias("volume")).where("volume > 0")
+    level = F.struct("year", F.ln(F.col("volume").cast("double")).alias("level"))
+    words = totals.groupBy("word").agg(F.sort_array(F.collect_list(level)).alias("levels"))
+
+    @F.pandas_udf("cost double, turning_years array<int>")
+    def cut(years: pd.Series, levels: pd.Series) -> pd.DataFrame:
+        found = [cheapest_cut(np.asarray(x, float)) for x in levels]
+        return pd.DataFrame({"cost": [c for c, _ in found], "turning_years": [[int(y[i]) for i in cuts] for y, (_, cuts) in zip(years, found)]})
+
+    cuts = words.select("word", F.size("levels").cast("long").alias("years"), cut("levels.year", "levels.level").alias("cut"))
+    return cuts.select("word", "years", "cut.cost", "cut.turning_years")
+
+
+def word_turning_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The years in which the use of each word jumps to a new level."""
+    return turning_points(read_table(spark, tables_dir, "ngram_unigrams"))
+
+
 _ROWS_SQL = """
 SELECT gram, 1 AS n, year, volume_count FROM ngram_unigrams WHERE year IS NOT NULL AND volume_count IS NOT NULL
 UNION ALL
@@ -152,3 +248,10 @@ SELECT first, second, n::BIGINT AS n,
        round(log2((n / sum(n) OVER (PARTITION BY first)) * (sum(n) OVER () / sum(n) OVER (PARTITION BY second))), 6) AS pmi
 FROM p
 """
+
+
+WORD_FAMILY_VOLUME_SQL = f"""
+SELECT pattern, year, count(*) AS rows, avg(volume_count) AS avg_volume
+FROM ({_ROWS_SQL}) r JOIN (SELECT DISTINCT lower(word) AS pattern FROM word_lists WHERE list = 'dictionary' AND word <> '') p ON contains(lower(r.gram), p.pattern)
+GROUP BY ALL
+"""

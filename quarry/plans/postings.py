@@ -38,15 +38,19 @@ def list_words(word_lists: DataFrame, name: str) -> DataFrame:
 class Inputs:
     """The tables one cleaning run reads, with the derived token tables it shares."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
-        self.postings = read_table(spark, tables_dir, "job_postings")
-        self.word_lists = read_table(spark, tables_dir, "word_lists")
+    def __init__(self, postings: DataFrame, word_lists: DataFrame):
+        self.postings = postings
+        self.word_lists = word_lists
         self.stopwords = list_words(self.word_lists, STOPWORDS_LIST)
         self.dictionary_rows = list_words(self.word_lists, DICTIONARY_LIST)
         self.dictionary = word_set(self.dictionary_rows)
         self._stop_side: DataFrame | None = None
         self._dictionary_side: DataFrame | None = None
 
+    @classmethod
+    def read(cls, spark: SparkSession, tables_dir: str) -> Inputs:
+        return cls(read_table(spark, tables_dir, "job_postings"), read_table(spark, tables_dir, "word_lists"))
+
     def stop_side(self) -> DataFrame:
         """The stop-word set, size-checked once per run and broadcast when it fits."""
         if self._stop_side is None:
@@ -95,56 +99,56 @@ def load_word_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def tokenize_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(id, word) for every lowercased token of every non-null description."""
-    return Inputs(spark, tables_dir).tokens()
+    return Inputs.read(spark, tables_dir).tokens()
 
 
 def remove_stopwords(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Description tokens that match no stop-word entry."""
-    return Inputs(spark, tables_dir).remaining()
+    return Inputs.read(spark, tables_dir).remaining()
 
 
 def known_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token occurrences, stop words removed, that are dictionary words."""
-    return Inputs(spark, tables_dir).known()
+    return Inputs.read(spark, tables_dir).known()
 
 
 def unknown_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token occurrences, stop words removed, that are not dictionary words."""
-    return Inputs(spark, tables_dir).unknown()
+    return Inputs.read(spark, tables_dir).unknown()
 
 
 def cogroup_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per word: the ids of every occurrence (sorted, repeats kept) and its dictionary copies."""
-    i = Inputs(spark, tables_dir)
+    i = Inputs.read(spark, tables_dir)
     return joins.cogroup_words(i.remaining(), i.dictionary_rows)
 
 
 def edit_distance_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Edit distance between every distinct unknown word and every dictionary word."""
-    i = Inputs(spark, tables_dir)
+    i = Inputs.read(spark, tables_dir)
     return _edit_distance_pairs(i.unknown(), i.dictionary)
 
 
 def spelling_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Nearest dictionary word for each distinct unknown word; ties to the smallest word."""
-    i = Inputs(spark, tables_dir)
+    i = Inputs.read(spark, tables_dir)
     return nearest_word(i.unknown(), i.dictionary)
 
 
 def distinct_unknown_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct (id, unknown word) pairs."""
-    return Inputs(spark, tables_dir).unknown().select("id", "word").distinct()
+    return Inputs.read(spark, tables_dir).unknown().select("id", "word").distinct()
 
 
 def description_inverted_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each word left after stop-word removal, the distinct posting ids holding it, sorted."""
-    pairs = Inputs(spark, tables_dir).remaining().select("word", "id").distinct()
+    pairs = Inputs.read(spark, tables_dir).remaining().select("word", "id").distinct()
     return pairs.groupBy("word").agg(F.array_sort(F.collect_list("id")).alias("ids"))
 
 
 def description_term_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Occurrences and distinct postings of each word left after stop-word removal."""
-    per_id = Inputs(spark, tables_dir).remaining().groupBy("word", "id").agg(F.count(F.lit(1)).alias("n"))
+    per_id = Inputs.read(spark, tables_dir).remaining().groupBy("word", "id").agg(F.count(F.lit(1)).alias("n"))
     return per_id.groupBy("word").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("postings"))
 
 
@@ -154,7 +158,7 @@ def description_word_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     ``weight`` is n * ln(postings / postings with the word), so a word that every posting uses has
     none. Each row holds one posting, so common words make many rows, not one large one.
     """
-    pairs = Inputs(spark, tables_dir).remaining().groupBy("word", "id").agg(F.count(F.lit(1)).alias("n"))
+    pairs = Inputs.read(spark, tables_dir).remaining().groupBy("word", "id").agg(F.count(F.lit(1)).alias("n"))
     users = pairs.groupBy("word").agg(F.count(F.lit(1)).alias("_users"))
     postings = pairs.select("id").distinct().select(F.count(F.lit(1))).scalar()
     return pairs.join(users, "word").select("word", "id", "n", (F.col("n") * F.ln(postings / F.col("_users"))).alias("weight"))
@@ -163,7 +167,7 @@ def description_word_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
 def spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs of description words, of letters only, that are one or two edits apart; the more frequent
     word (or the smaller, if they are equally frequent) comes first."""
-    words = Inputs(spark, tables_dir).remaining().where(F.col("word").rlike(r"^\p{L}+\z"))
+    words = Inputs.read(spark, tables_dir).remaining().where(F.col("word").rlike(r"^\p{L}+\z"))
     return near_pairs(words.groupBy("word").agg(F.count(F.lit(1)).alias("n")))
 
 
@@ -186,7 +190,7 @@ def duplicate_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return groups.where(F.col("rows") >= 2).select("ids", "rows", F.length("description").alias("length"))
 
 
-def _clean_words(spark: SparkSession, tables_dir: str, drop_empty: bool = False) -> DataFrame:
+def clean_words(i: Inputs, drop_empty: bool = False) -> DataFrame:
     """(id, word, n): how often each cleaned word stands in a posting; a word may have several rows.
 
     Tokens are counted per (id, word), and everything after works on those pairs: the stem map is
@@ -194,7 +198,6 @@ def _clean_words(spark: SparkSession, tables_dir: str, drop_empty: bool = False)
     dictionary marker splits known stems from the distinct unknown ones that go to the nearest-word
     search. Needs ``spark.checkpoint.dir``.
     """
-    i = Inputs(spark, tables_dir)
     pairs = i.remaining().groupBy("id", "word").agg(F.count(F.lit(1)).alias("n"))
     stems = stem_tokens(pairs).where(F.col("stem").isNotNull())
     if drop_empty:
@@ -225,7 +228,7 @@ def clean_descriptions(spark: SparkSession, tables_dir: str, drop_empty: bool =
     shortest dictionary word unless ``drop_empty`` is set. An id with no word left has no row, and
     an empty dictionary gives no rows at all.
     """
-    words = _clean_words(spark, tables_dir, drop_empty).select("id", F.array_repeat("word", F.col("n").cast("int")).alias("ws"))
+    words = clean_words(Inputs.read(spark, tables_dir), drop_empty).select("id", F.array_repeat("word", F.col("n").cast("int")).alias("ws"))
     return words.groupBy("id").agg(F.array_sort(F.flatten(F.collect_list("ws"))).alias("words"))
 
 
@@ -234,14 +237,14 @@ def stemmed_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Words are made distinct first, so the stemmer runs once per word of the vocabulary.
     """
-    per_id = Inputs(spark, tables_dir).remaining().groupBy("word", "id").agg(F.count(F.lit(1)).alias("n"))
+    per_id = Inputs.read(spark, tables_dir).remaining().groupBy("word", "id").agg(F.count(F.lit(1)).alias("n"))
     vocab = per_id.groupBy("word").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("postings"))
     return vocab.select("word", stem_column("word").alias("stem"), "n", "postings")
 
 
 def clean_word_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Occurrences and postings of each word of the cleaned descriptions."""
-    per_id = _clean_words(spark, tables_dir).groupBy("word", "id").agg(F.sum("n").alias("n"))
+    per_id = clean_words(Inputs.read(spark, tables_dir)).groupBy("word", "id").agg(F.sum("n").alias("n"))
     return per_id.groupBy("word").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("postings"))
 
 

@@ -9,14 +9,14 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.filters import drop_header_rows
 from quarry.operators.clustering import assign_clusters, fit_kmeans, kmeans_costs, update_centroids
 from quarry.operators.scaling import global_min_max as _global_min_max
 from quarry.operators.scaling import minmax_scale
-from quarry.session import checkpoint_root, input_fingerprint, new_work_dir, path_exists
+from quarry.session import checkpoint_root, finished_steps, input_fingerprint, mark_finished, new_work_dir
 from quarry.sources.sinks import write_tsv
 from quarry.sources.tables import read_table, table_path
 from quarry.sources.text import scan_centroids, scan_vectors
@@ -161,8 +161,9 @@ class KMeansRun:
     def points(self) -> DataFrame:
         if self._points is None:
             path = f"{self.state_dir}/points"
-            if not path_exists(self.spark, path + "/_SUCCESS"):
+            if "points" not in finished_steps(self.spark, self.state_dir):
                 _points(self.spark, self.tables_dir).write.mode("overwrite").parquet(path)
+                mark_finished(self.spark, self.state_dir, "points")
             self._points = self.spark.read.parquet(path)
         return self._points
 
@@ -374,3 +375,44 @@ WITH r AS (
 SELECT npi, sum(n) AS services, sum(charge) AS charged, sum(n * usual) AS expected, sum(charge) / sum(n * usual) AS price_index
 FROM r JOIN u USING (hcpcs_code, place_of_service) GROUP BY npi
 """
+
+
+def outliers(rows: DataFrame, group: list[str], value: str) -> DataFrame:
+    """``rows`` whose ``value`` lies above the third quartile by over 1.5 times the quartiles' distance.
+
+    Adds ``usual``, the median of the row's ``group``, and ``service_rows``, the group's rows. Quartiles
+    are exact: values are counted in narrow ranges first, then those of each range are put in order
+    apart, so a group of any size is shared among tasks.
+    """
+    counts = rows.groupBy(*group, value).agg(F.count(F.lit(1)).alias("n")).withColumn("range", F.floor(F.log2(value) * 16))
+    ranges = counts.groupBy(*group, "range").agg(F.sum("n").alias("n"))
+    all_ranges = Window.partitionBy(*group)
+    below = F.coalesce(F.sum("n").over(all_ranges.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    ranges = ranges.select(*group, "range", below.alias("below"), F.sum("n").over(all_ranges).alias("service_rows"))
+    inside = Window.partitionBy(*group, "range").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    placed = counts.withColumn("upto", F.sum("n").over(inside)).join(ranges, [*group, "range"]).withColumn("upto", F.col("below") + F.col("upto"))
+    quartile = lambda k: F.min(F.when(F.col("upto") * 4 >= F.col("service_rows") * k, F.col(value)))
+    stats = placed.groupBy(*group).agg(quartile(1).alias("q1"), quartile(2).alias("usual"), quartile(3).alias("q3"), F.max("service_rows").alias("service_rows"))
+    return rows.join(stats, group).where(F.col(value) > F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))).drop("q1", "q3")
+
+
+def charge_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Services for which a provider charges far more than is usual for the same service and place."""
+    charge = F.col("average_submitted_chrg_amt").cast("double").alias("charge")
+    rows = _rows(spark, tables_dir).select("npi", "hcpcs_code", "place_of_service", charge)
+    rows = rows.where("hcpcs_code is not null and place_of_service is not null").where((F.col("charge") > 0) & (F.col("charge") < float("inf")))
+    found = outliers(rows, ["hcpcs_code", "place_of_service"], "charge")
+    return found.select("npi", "hcpcs_code", "place_of_service", "charge", "usual", "service_rows")
+
+
+CHARGE_OUTLIERS_SQL = f"""
+WITH charges AS (
+  SELECT npi, hcpcs_code, place_of_service, average_submitted_chrg_amt AS charge FROM ({_ROWS_SQL})
+  WHERE hcpcs_code IS NOT NULL AND place_of_service IS NOT NULL AND average_submitted_chrg_amt > 0 AND isfinite(average_submitted_chrg_amt)
+), stats AS (
+  SELECT hcpcs_code, place_of_service, quantile_disc(charge, 0.25) AS q1, quantile_disc(charge, 0.5) AS usual, quantile_disc(charge, 0.75) AS q3, count(*) AS service_rows
+  FROM charges GROUP BY ALL
+)
+SELECT npi, hcpcs_code, place_of_service, charge, usual, service_rows
+FROM charges JOIN stats USING (hcpcs_code, place_of_service) WHERE charge > q3 + 1.5 * (q3 - q1)
+"""

@@ -8,7 +8,7 @@ one of 0 1 4 5 9. Invalid readings keep their line, so the year of such a line s
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.aggregates import max_with_floor
@@ -111,6 +111,81 @@ def write_weather_records(spark: SparkSession, tables_dir: str, out_path: str, q
     )
 
 
+def minutes_of(time: str) -> Column:
+    """Minutes since 1970 of a time without zone, whatever the session's time zone is."""
+    return F.unix_date(F.col(time).cast("date")).cast("long") * 1440 + F.hour(time) * 60 + F.minute(time)
+
+
+def fill_gaps(rows: DataFrame) -> DataFrame:
+    """(station, observed_at, estimate, gap_hours) for the times of a station without a valid reading.
+
+    The estimate lies on the line between the last valid reading before and the first one after it. A
+    station's readings are sorted year by year, and what lies beyond a year comes from one row for each
+    year, so a busy station is shared among tasks.
+    """
+    valid = F.when(F.col("valid"), F.col("air_temp"))
+    times = rows.where("observed_at is not null").groupBy("station", "observed_at").agg(F.avg(valid).alias("temp"))
+    times = times.withColumns({"year": F.year("observed_at"), "minute": minutes_of("observed_at")})
+    reading = F.when(F.col("temp").isNotNull(), F.struct("minute", "temp"))
+    own = Window.partitionBy("station", "year").orderBy("minute")
+    beside = times.select(
+        "*",
+        F.last(reading, True).over(own.rowsBetween(Window.unboundedPreceding, -1)).alias("_before"),
+        F.first(reading, True).over(own.rowsBetween(1, Window.unboundedFollowing)).alias("_after"),
+    ).where("temp is null")
+    years = times.groupBy("station", "year").agg(F.min(reading).alias("_first"), F.max(reading).alias("_last"))
+    station = Window.partitionBy("station").orderBy("year")
+    years = years.select(
+        "station",
+        "year",
+        F.last("_last", True).over(station.rowsBetween(Window.unboundedPreceding, -1)).alias("_earlier"),
+        F.first("_first", True).over(station.rowsBetween(1, Window.unboundedFollowing)).alias("_later"),
+    )
+    found = beside.join(years, ["station", "year"]).select("station", "observed_at", "minute", F.coalesce("_before", "_earlier").alias("a"), F.coalesce("_after", "_later").alias("b"))
+    gap = F.col("b.minute") - F.col("a.minute")
+    line = F.col("a.temp") + (F.col("b.temp") - F.col("a.temp")) * ((F.col("minute") - F.col("a.minute")) / gap)
+    return found.select("station", "observed_at", F.round(F.coalesce(line, "a.temp", "b.temp"), 6).alias("estimate"), (gap / 60).alias("gap_hours"))
+
+
+def fill_missing_temperatures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """An estimate for each missing or suspect temperature from the station's valid readings around it."""
+    rows, _ = parse_weather(_lines(spark, tables_dir))
+    return fill_gaps(rows)
+
+
+FILL_MISSING_TEMPERATURES_SQL = r"""
+WITH lines AS (
+  SELECT line, regexp_replace(line, '\r$', '') AS text FROM weather_lines
+), rows AS (
+  SELECT line[5:10] || '-' || line[11:15] AS station, try_strptime(line[16:27], '%Y%m%d%H%M') AS observed_at,
+    CASE WHEN line[89:92] <> '9999' AND line[93:93] IN ('0', '1', '4', '5', '9') THEN try_cast(line[88:92] AS INTEGER) END AS temp
+  FROM lines
+  WHERE length(text) >= 93 AND regexp_full_match(line[5:15] || line[16:27] || line[89:92], '[0-9]{27}')
+), times AS (
+  SELECT station, observed_at, avg(temp) AS temp FROM rows WHERE observed_at IS NOT NULL GROUP BY ALL
+), valid AS (SELECT * FROM times WHERE temp IS NOT NULL)
+SELECT t.station, t.observed_at,
+  round(CASE WHEN a.temp IS NULL THEN b.temp WHEN b.temp IS NULL THEN a.temp
+    ELSE a.temp + (b.temp - a.temp) * (epoch(t.observed_at) - epoch(a.observed_at)) / (epoch(b.observed_at) - epoch(a.observed_at)) END, 6) AS estimate,
+  (epoch(b.observed_at) - epoch(a.observed_at)) / 3600 AS gap_hours
+FROM (SELECT * FROM times WHERE temp IS NULL) t
+ASOF LEFT JOIN valid a ON t.station = a.station AND t.observed_at > a.observed_at
+ASOF LEFT JOIN valid b ON t.station = b.station AND t.observed_at < b.observed_at
+"""
+
+STATION_SILENCES_SQL = r"""
+SELECT * FROM (
+  SELECT station, observed_at AS silent_from, lead(observed_at) OVER (PARTITION BY station ORDER BY observed_at) AS silent_until,
+    (epoch(lead(observed_at) OVER (PARTITION BY station ORDER BY observed_at)) - epoch(observed_at)) / 3600 AS hours
+  FROM (
+    SELECT DISTINCT line[5:10] || '-' || line[11:15] AS station, try_strptime(line[16:27], '%Y%m%d%H%M') AS observed_at
+    FROM weather_lines
+    WHERE length(regexp_replace(line, '\r$', '')) >= 93 AND regexp_full_match(line[5:15] || line[16:27] || line[89:92], '[0-9]{27}')
+  ) WHERE observed_at IS NOT NULL
+) WHERE hours > 720
+"""
+
+
 # Usable lines in DuckDB, with the same layout (1-based substrings).
 _USABLE_SQL = r"""
 SELECT year, sign || mag AS signed, mag, quality, station, month,

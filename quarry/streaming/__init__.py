@@ -5,6 +5,7 @@ from quarry.streaming.jobs import (
     stream_hashtag_counts,
     stream_max_temperature_by_year,
     stream_sentiment_counts,
+    stream_station_silences,
     stream_tweet_scores_upsert,
     stream_word_count,
 )
@@ -14,6 +15,7 @@ __all__ = [
     "stream_hashtag_counts",
     "stream_max_temperature_by_year",
     "stream_sentiment_counts",
+    "stream_station_silences",
     "stream_tweet_scores_upsert",
     "stream_word_count",
 ]

@@ -9,7 +9,9 @@ of the last finished batch as a table. The ``(spark, tables_dir)`` forms read th
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -17,12 +19,13 @@ from quarry.functions.text import whitespace_tokens, word_tokens
 from quarry.operators.aggregates import max_with_floor
 from quarry.operators.joins import bounded_broadcast
 from quarry.plans.tweets import count_by_sign, hashtags, keyed_messages, lexicon
-from quarry.plans.weather import TEMPERATURE_FLOOR
-from quarry.session import is_directory, list_subdirs, new_work_dir, path_exists
-from quarry.sources.records import weather_readings
+from quarry.plans.weather import TEMPERATURE_FLOOR, minutes_of
+from quarry.session import finished_steps, is_single_file, mark_finished, new_work_dir
+from quarry.sources.records import parse_weather, weather_readings
 from quarry.sources.tables import read_table
 
 MAX_FILES_PER_BATCH = 1000
+SILENT_DAYS = 30
 
 
 def stream_table(spark: SparkSession, folder: str, name: str | None = None, max_files_per_trigger: int = MAX_FILES_PER_BATCH) -> DataFrame:
@@ -30,7 +33,7 @@ def stream_table(spark: SparkSession, folder: str, name: str | None = None, max_
     of part files, or a single file picked out of ``folder``), else every file under ``folder``."""
     path = f"{folder.rstrip('/')}/{name}.parquet" if name else folder
     reader = spark.readStream.schema(spark.read.parquet(path).schema).option("maxFilesPerTrigger", max_files_per_trigger)
-    if name and not is_directory(spark, path):
+    if name and is_single_file(spark, path):
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
     return reader.parquet(path)
 
@@ -48,11 +51,11 @@ def keep_totals(totals: DataFrame, state_dir: str, available_now: bool = True) -
     return _run(totals.writeStream.outputMode("update").format("noop"), f"{state_dir}/checkpoint", available_now)
 
 
-def stored_totals(spark: SparkSession, state_dir: str, value: str) -> DataFrame:
-    """The keys of ``keep_totals`` and their one aggregate, named ``value``, after the last finished batch."""
+def stored_totals(spark: SparkSession, state_dir: str, *values: str) -> DataFrame:
+    """The keys of ``keep_totals`` and their aggregates, named ``values``, after the last finished batch."""
     state = spark.read.format("statestore").load(f"{state_dir}/checkpoint")
-    aggregate = state.schema["value"].dataType.names[0]
-    return state.select("key.*", F.col("value")[aggregate].alias(value))
+    aggregates = state.schema["value"].dataType.names
+    return state.select("key.*", *(F.col("value")[old].alias(new) for old, new in zip(aggregates, values)))
 
 
 def streamed_words(lines: DataFrame) -> DataFrame:
@@ -92,6 +95,33 @@ def stream_max_temperature_by_year(spark: SparkSession, tables_dir: str, state_d
     return year_maxima(spark, state_dir)
 
 
+def streamed_observation_times(lines: DataFrame) -> DataFrame:
+    """First and last observation of each station in each stretch of 30 days, from a stream of lines."""
+    rows, _ = parse_weather(lines)
+    stretch = F.floor(F.unix_date(F.col("observed_at").cast("date")) / SILENT_DAYS)
+    return rows.where("observed_at is not null").withColumn("stretch", stretch).groupBy("station", "stretch").agg(F.min("observed_at"), F.max("observed_at"))
+
+
+def station_silences(spark: SparkSession, state_dir: str) -> DataFrame:
+    """(station, silent_from, silent_until, hours): more than 30 days between two observations.
+
+    No silence fits into a stretch of 30 days, so the first and last times of the stretches show them
+    all. A late line changes these times, and with them the silences it shortens, splits or ends.
+    """
+    times = stored_totals(spark, state_dir, "first", "last")
+    following = F.lead("first").over(Window.partitionBy("station").orderBy("stretch"))
+    gaps = times.select("station", F.col("last").alias("silent_from"), following.alias("silent_until"))
+    hours = (minutes_of("silent_until") - minutes_of("silent_from")) / 60
+    return gaps.withColumn("hours", hours.cast("double")).where(F.col("hours") > SILENT_DAYS * 24)
+
+
+def stream_station_silences(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Stretches of more than 30 days without any observation of a station, over streamed ``weather_lines``."""
+    state_dir = state_dir or new_work_dir(spark, "stream-station-silences")
+    keep_totals(streamed_observation_times(stream_table(spark, tables_dir, "weather_lines")), state_dir)
+    return station_silences(spark, state_dir)
+
+
 def streamed_scores(messages: DataFrame, word_lists: DataFrame) -> DataFrame:
     """Sum of the lexicon scores of each message key in a stream; a key seen again adds its matches."""
     tokens = keyed_messages(messages).select("msg_key", F.explode(word_tokens("text")).alias("word"))
@@ -125,31 +155,32 @@ def stream_hashtag_counts(spark: SparkSession, tables_dir: str, state_dir: str |
 class IncrementalWordCount:
     """Word totals kept as per-file counts, so reprocessing a file replaces its words, never adds.
 
-    Each call of ``process`` writes the counts of its files to a new folder under ``state_dir/runs``.
-    Nothing is overwritten: a run that stops leaves an unfinished folder, which is ignored, and all
-    earlier counts. ``totals`` takes each file from the newest finished run that has it.
+    Each call of ``process`` writes the counts of its files to a new folder under ``state_dir/runs`` and
+    then records it as finished. Nothing is overwritten: a run that stops leaves a folder without a
+    record, which is ignored, and all earlier counts. ``totals`` takes each file from the newest finished run that has it.
     """
 
     def __init__(self, spark: SparkSession, lines: DataFrame, state_dir: str):
         self.spark = spark
         self.lines = lines
-        self.runs = f"{state_dir}/runs"
+        self.state_dir = state_dir
 
     def process(self, files: DataFrame) -> None:
         """(Re)count the files named in ``files`` (column ``file_name``); nulls name no file."""
         names = files.select("file_name").where(F.col("file_name").isNotNull()).distinct()
-        run = 1 + max((int(n) for n in list_subdirs(self.spark, self.runs)), default=0)
+        run = 1 + len(finished_steps(self.spark, self.state_dir))
         lines = self.lines.join(bounded_broadcast(names), "file_name", "left_semi")
         words = lines.select("file_name", F.explode(whitespace_tokens("value")).alias("word"))
         counts = words.groupBy("file_name", "word").agg(F.count(F.lit(1)).alias("n"))
         # A row without a word for each file says that this run has it, even if it holds no words.
         seen = names.select("file_name", F.lit(None).cast("string").alias("word"), F.lit(0).cast("bigint").alias("n"))
-        counts.unionByName(seen).withColumn("run", F.lit(run)).write.parquet(f"{self.runs}/{run:09d}")
+        folder = f"{run:09d}-{uuid.uuid4().hex[:12]}"
+        counts.unionByName(seen).withColumn("run", F.lit(run)).write.parquet(f"{self.state_dir}/runs/{folder}")
+        mark_finished(self.spark, self.state_dir, folder)
 
     def totals(self) -> DataFrame:
         """Occurrences of each word over all files processed so far."""
-        paths = [f"{self.runs}/{n}" for n in list_subdirs(self.spark, self.runs)]
-        finished = [p for p in paths if path_exists(self.spark, f"{p}/_SUCCESS")]
+        finished = [f"{self.state_dir}/runs/{folder}" for folder in finished_steps(self.spark, self.state_dir)]
         if not finished:
             return self.spark.createDataFrame([], "word string, n bigint")
         counts = self.spark.read.parquet(*finished)

@@ -6,12 +6,17 @@ import os
 
 import pytest
 
-from quarry.plans import flags, ngrams, postings, providers, songs, tweets, weather, words
+from quarry.plans import flags, mentions, ngrams, postings, providers, songs, tweets, weather, words
 from quarry import streaming
 
 from .conftest import assert_same_rows, data_root, duck_for
 
 CASES = [
+    (mentions.mention_circles, mentions.MENTION_CIRCLES_SQL),
+    (providers.charge_outliers, providers.CHARGE_OUTLIERS_SQL),
+    (weather.fill_missing_temperatures, weather.FILL_MISSING_TEMPERATURES_SQL),
+    (streaming.stream_station_silences, weather.STATION_SILENCES_SQL),
+    (ngrams.word_family_volume, ngrams.WORD_FAMILY_VOLUME_SQL),
     (ngrams.bigram_association, ngrams.BIGRAM_ASSOCIATION_SQL),
     (weather.temperature_anomaly_by_year, weather.TEMPERATURE_ANOMALY_BY_YEAR_SQL),
     (providers.provider_price_index, providers.PROVIDER_PRICE_INDEX_SQL),

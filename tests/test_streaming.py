@@ -109,14 +109,13 @@ def test_incremental_word_count_reprocessing_replaces(spark, scratch):
     assert_same_rows(job.totals().collect(), list(expected.items()))
 
 
-def test_incremental_word_count_ignores_a_run_that_stopped(spark, scratch):
-    import os
-
+def test_incremental_word_count_ignores_a_run_that_stopped(spark, scratch, monkeypatch):
     lines = spark.createDataFrame([("a", 1, "x y"), ("b", 1, "y")], LINES)
     job = IncrementalWordCount(spark, lines, scratch)
     job.process(lines.where("file_name = 'a'"))
-    job.process(lines.where("file_name = 'b'"))
-    os.remove(f"{scratch}/runs/000000002/_SUCCESS")
+    with monkeypatch.context() as stopped:
+        stopped.setattr("quarry.streaming.jobs.mark_finished", lambda *_: None)
+        job.process(lines.where("file_name = 'b'"))
     assert_same_rows(job.totals().collect(), [("x", 1), ("y", 1)])
     job.process(lines.where("file_name = 'b'"))
     assert_same_rows(job.totals().collect(), [("x", 1), ("y", 2)])
