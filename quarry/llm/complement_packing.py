@@ -52,10 +52,22 @@ def encode_pieces(docs: DataFrame, model_file: str, capacity: int = 4096, end_id
 
 
 class _Supply:
-    """How many pieces of each length are left, with lookups of lengths that sum to a gap."""
+    """How many pieces of each length are left, with an index of the sums of two and three lengths.
+
+    For each sum the index has the longest length that begins such a pair or triple. Pieces only
+    become fewer, so an entry that has run out is moved down to the next one that has not.
+    """
 
     def __init__(self, counts: np.ndarray):
         self.counts, self.any = counts.copy(), counts > 0
+        self.two, self.three = np.zeros(len(counts), np.int64), np.zeros(len(counts), np.int64)
+        lengths = np.flatnonzero(counts)
+        for i, longest in enumerate(lengths.tolist()):
+            # So far the index has the pairs of shorter lengths; this length may begin longer sums.
+            pairs = longest + lengths[: i + 1]
+            self.two[pairs[pairs < len(counts)]] = longest
+            triples = longest + np.flatnonzero(self.two)
+            self.three[triples[triples < len(counts)]] = longest
 
     def take(self, lengths: list[int]) -> int:
         """Uses up ``lengths`` together as often as possible, and says how often."""
@@ -67,11 +79,15 @@ class _Supply:
 
     def pair(self, gap: int, most: int) -> list[int] | None:
         """The two lengths up to ``most`` with this sum whose longer one is longest."""
-        low, high = (gap + 1) // 2, min(gap - 1, most)
+        indexed = int(self.two[gap])
+        low, high = (gap + 1) // 2, min(indexed, most)
         if high < low:
             return None
         found = np.flatnonzero(self.any[low : high + 1] & self.any[gap - high : gap - low + 1][::-1])
-        return [low + int(found[-1]), gap - low - int(found[-1])] if len(found) else None
+        longer = low + int(found[-1]) if len(found) else 0
+        if high == indexed:
+            self.two[gap] = longer
+        return [longer, gap - longer] if longer else None
 
     def complement(self, gap: int) -> Iterator[list[int]]:
         """One length, then two, then three whose sum is ``gap``, as far as such pieces are left."""
@@ -79,10 +95,12 @@ class _Supply:
             yield [gap]
         if (two := self.pair(gap, gap)) is not None:
             yield two
-        for first in np.flatnonzero(self.any[: max(0, gap - 1)])[::-1].tolist():
+        indexed, self.three[gap] = int(self.three[gap]), 0
+        for first in np.flatnonzero(self.any[: indexed + 1])[::-1].tolist():
             if 3 * first < gap:
                 break
             if self.any[first] and (two := self.pair(gap - first, first)) is not None:
+                self.three[gap] = max(self.three[gap], first)
                 yield [first, *two]
 
 

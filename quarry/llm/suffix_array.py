@@ -52,6 +52,22 @@ def suffix_array(data: np.ndarray, depth: int) -> np.ndarray:
     return np.concatenate(out)
 
 
+def common_prefixes(data: np.ndarray, order: np.ndarray, most: int) -> np.ndarray:
+    """How many bytes, up to ``most``, each suffix in ``order`` shares with the next one.
+
+    The length is found by halving: if hashes of the next bytes agree, these are shared as well.
+    """
+    hasher, left, right = SpanHasher(data), order[:-1], order[1:]
+    shared, step = np.zeros(len(left), np.int64), 1 << most.bit_length() - 1
+    while step:
+        longer = shared + step
+        fits = np.flatnonzero((longer <= most) & (np.maximum(left, right) + longer <= len(data)))
+        a, b, at = left[fits], right[fits], shared[fits]
+        shared[fits] += step * (hasher(a + at, a + at + step) == hasher(b + at, b + at + step))
+        step //= 2
+    return shared
+
+
 def repeated_starts(data: np.ndarray, usable: np.ndarray, length: int) -> np.ndarray:
     """The ``usable`` starts whose ``length`` bytes also start at another usable place.
 
@@ -62,6 +78,5 @@ def repeated_starts(data: np.ndarray, usable: np.ndarray, length: int) -> np.nda
     order = order[usable[order]]
     if not len(order):
         return order
-    own = SpanHasher(data)(order, order + length)
-    shared = own[1:] == own[:-1]
+    shared = common_prefixes(data, order, length) >= length
     return np.sort(order[np.append(shared, False) | np.append(False, shared)])

@@ -16,7 +16,7 @@ from quarry.llm.decontamination import contamination, find_overlaps
 from quarry.llm.repeated_text import remove_repeats
 from quarry.llm.shingle_join import similar_documents
 from quarry.llm.storage import saved
-from quarry.llm.suffix_array import repeated_starts, suffix_array
+from quarry.llm.suffix_array import common_prefixes, repeated_starts, suffix_array
 from tests.llm.texts import frame, invented, table
 
 
@@ -185,3 +185,10 @@ def test_items_with_repeated_or_missing_ids(spark, options):
     found = {r.doc_id: (r.n_hit, r.n_items, r.items_sha256, r.contaminated) for r in contamination(docs, items, **options).collect()}
     digest = lambda names: hashlib.sha256(names.encode()).hexdigest()
     assert found == {0: (40, 2, digest("a,b"), True), 1: (20, 0, digest(""), True), 2: (0, 0, digest(""), False)}
+
+
+def test_common_prefixes_of_neighbours():
+    data = np.random.default_rng(5).integers(0, 2, 500).astype(np.uint8)
+    order, raw, most = suffix_array(data, 20), data.tobytes(), 20
+    shared = lambda a, b: next((i for i in range(most) if max(a, b) + i >= len(raw) or raw[a + i] != raw[b + i]), most)
+    assert common_prefixes(data, order, most).tolist() == [shared(a, b) for a, b in zip(order, order[1:])]
