@@ -180,11 +180,11 @@ def _search(rows: DataFrame, gram: int, percent: int) -> DataFrame:
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         nodes, labels, sets, last, size = [], [], [], None, 0
-        for batch in k.small_batches(batches):
+        for batch in k.small_batches(batches, most=1 << 20):
             found, first = shingle_sets(batch.column("text"), gram)
             columns = (batch.column(c).to_pylist() for c in ("group", "block", "node", "label"))
             for i, (group, block, node, label) in enumerate(zip(*columns)):
-                if (group, block) != last and (len(nodes) >= 1000 or size >= 1 << 20):
+                if (group, block) != last and (len(nodes) >= 1000 or size >= 1 << 19):
                     yield linked(nodes, labels, sets)
                     nodes, labels, sets, size = [], [], [], 0
                 last, size = (group, block), size + int(first[i + 1] - first[i])
@@ -216,7 +216,7 @@ def _groups_by_rare_shingles(elements: DataFrame, percent: int) -> DataFrame:
     return spread_join(rare, met.drop("_sets"), "key").select("node", "group", "n").distinct()
 
 
-def _links(texts: DataFrame, groups: DataFrame, gram: int, percent: int, block_rows: int, block_size: int = 1 << 22) -> DataFrame:
+def _links(texts: DataFrame, groups: DataFrame, gram: int, percent: int, block_rows: int, block_size: int = 1 << 20) -> DataFrame:
     """Each node linked with the smallest one of its component, for ``groups`` of ``(node, group, n)``.
 
     A group above ``block_rows`` sets or ``block_size`` elements is first divided by set size ``n``. A part that is still larger is dealt
