@@ -110,13 +110,19 @@ def divide_skip(sets: np.ndarray, first: np.ndarray, percent: int, label: np.nda
     """
     order = np.argsort(np.diff(first), kind="stable")
     sizes = np.diff(first)[order]
-    owner = np.repeat(np.arange(len(order)), sizes)
-    elements, lists = np.unique(sets[k.ranges(first[:-1][order], sizes)], return_inverse=True)
+    sets = sets[k.ranges(first[:-1][order], sizes)]
     begin = np.concatenate([[0], np.cumsum(sizes)])
-    by_list = np.argsort(lists, kind="stable")
-    posted, length = owner[by_list], np.bincount(lists, minlength=len(elements))
+    by_list = np.argsort(sets, kind="stable")
+    sets = sets[by_list]
+    of_list = np.cumsum(np.concatenate([[False], sets[1:] != sets[:-1]]), dtype=np.int32)
+    del sets
+    posted, length = np.repeat(np.arange(len(order), dtype=np.int32), sizes)[by_list], np.bincount(of_list)
+    lists = np.empty_like(of_list)
+    lists[by_list] = of_list
+    del by_list
     head = np.concatenate([[0], np.cumsum(length)])
-    probe = lists[by_list] * len(order) + posted
+    probe = of_list * np.int64(len(order)) + posted
+    del of_list
     label = label[order].copy()
     scale = 0.0085 * math.log(max(2, int(length.max(initial=2)))) + 1
     for q, n in enumerate(sizes.tolist()):
@@ -134,7 +140,7 @@ def divide_skip(sets: np.ndarray, first: np.ndarray, percent: int, label: np.nda
         while at < len(found):
             some, shared = found[at : at + step], seen[at : at + step].copy()
             if len(long):
-                wanted = (long[:, None] * len(order) + some).ravel()
+                wanted = (long[:, None] * np.int64(len(order)) + some).ravel()
                 place = np.searchsorted(probe, wanted).clip(max=len(probe) - 1)
                 shared += (probe[place] == wanted).reshape(len(long), -1).sum(0)
             for other in some[shared * 100 >= percent * (n + sizes[some] - shared)]:
@@ -149,7 +155,7 @@ def divide_skip(sets: np.ndarray, first: np.ndarray, percent: int, label: np.nda
 
 
 def _common_shingles(docs: DataFrame, gram: int, bits: int = 18) -> np.ndarray:
-    """For each value of a shingle's first ``bits``, whether far more shingles than usual have it.
+    """For each value of a shingle's first ``bits``, whether more shingles than by chance have it.
 
     That is so where a phrase stands in very many documents. The table has the same size for any collection.
     """
@@ -164,7 +170,7 @@ def _common_shingles(docs: DataFrame, gram: int, bits: int = 18) -> np.ndarray:
     found = docs.select("text").mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
     total = np.zeros(1 << bits, np.int64)
     total[found.column("bucket").to_numpy()] = found.column("n").to_numpy()
-    return total > 2 * total.mean() + 50
+    return total > total.mean() + 4 * math.sqrt(total.mean()) + 20
 
 
 def _search(rows: DataFrame, gram: int, percent: int) -> DataFrame:
@@ -172,8 +178,9 @@ def _search(rows: DataFrame, gram: int, percent: int) -> DataFrame:
 
     def linked(nodes: list, labels: list, sets: list) -> pa.RecordBatch:
         node, label = np.array(nodes, np.int64), np.array(labels, np.int64)
-        first = np.concatenate([[0], np.cumsum([len(x) for x in sets])])
-        joined = divide_skip(np.concatenate(sets), first, percent, label)
+        first, together = np.concatenate([[0], np.cumsum([len(x) for x in sets])]), np.concatenate(sets)
+        sets.clear()
+        joined = divide_skip(together, first, percent, label)
         a, b = np.concatenate([node, label]), np.concatenate([joined, joined])
         pairs = np.unique(np.stack([a[a != b], b[a != b]]), axis=1)
         return pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
@@ -216,7 +223,7 @@ def _groups_by_rare_shingles(elements: DataFrame, percent: int) -> DataFrame:
     return spread_join(rare, met.drop("_sets"), "key").select("node", "group", "n").distinct()
 
 
-def _links(texts: DataFrame, groups: DataFrame, gram: int, percent: int, block_rows: int, block_size: int = 1 << 20) -> DataFrame:
+def _links(texts: DataFrame, groups: DataFrame, gram: int, percent: int, block_rows: int, block_size: int = 1 << 23) -> DataFrame:
     """Each node linked with the smallest one of its component, for ``groups`` of ``(node, group, n)``.
 
     A group above ``block_rows`` sets or ``block_size`` elements is first divided by set size ``n``. A part that is still larger is dealt
