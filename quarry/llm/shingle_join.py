@@ -178,9 +178,10 @@ def _search(rows: DataFrame, gram: int, percent: int) -> DataFrame:
 
     def linked(nodes: list, labels: list, sets: list) -> pa.RecordBatch:
         node, label = np.array(nodes, np.int64), np.array(labels, np.int64)
-        first, together = np.concatenate([[0], np.cumsum([len(x) for x in sets])]), np.concatenate(sets)
+        first, together = np.concatenate([[0], np.cumsum([len(x) for x in sets])]), [np.concatenate(sets)]
+        # Only the search holds the sets from here on, so it can let go of them.
         sets.clear()
-        joined = divide_skip(together, first, percent, label)
+        joined = divide_skip(together.pop(), first, percent, label)
         a, b = np.concatenate([node, label]), np.concatenate([joined, joined])
         pairs = np.unique(np.stack([a[a != b], b[a != b]]), axis=1)
         return pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
@@ -223,7 +224,7 @@ def _groups_by_rare_shingles(elements: DataFrame, percent: int) -> DataFrame:
     return spread_join(rare, met.drop("_sets"), "key").select("node", "group", "n").distinct()
 
 
-def _links(texts: DataFrame, groups: DataFrame, gram: int, percent: int, block_rows: int, block_size: int = 1 << 23) -> DataFrame:
+def _links(texts: DataFrame, groups: DataFrame, gram: int, percent: int, block_rows: int, block_size: int = 6_000_000) -> DataFrame:
     """Each node linked with the smallest one of its component, for ``groups`` of ``(node, group, n)``.
 
     A group above ``block_rows`` sets or ``block_size`` elements is first divided by set size ``n``. A part that is still larger is dealt
