@@ -20,10 +20,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry import streaming
-from quarry.plans import flags, mentions, ngrams, overview, postings, providers, songs, tweets, weather, words
+from quarry.plans import flags, mentions, ngrams, overview, phrases, postings, providers, songs, tweets, value_sets, weather, words
 from quarry.sources.sinks import write_tsv
 
-_MODULES = (words, weather, ngrams, flags, songs, tweets, mentions, postings, providers, overview, streaming)
+_MODULES = (words, weather, ngrams, flags, value_sets, songs, tweets, mentions, postings, phrases, providers, overview, streaming)
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
