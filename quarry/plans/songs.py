@@ -11,9 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.text import alpha_bucket
+from quarry.functions.text import alpha_bucket, to_double
 from quarry.operators.aggregates import max_with_floor, non_nan, top_k_per_group
-from quarry.sources.records import MIN_SONG_FIELDS, four_digit_year, parse_songs, parse_songs_from_fields, song_fields
+from quarry.operators.neighbours import nearest_neighbours
+from quarry.session import reliable_checkpoint
+from quarry.sources.records import MIN_SONG_FIELDS, field, four_digit_year, parse_songs, parse_songs_from_fields, song_fields, with_fields
 from quarry.sources.sinks import write_alpha_buckets, write_rows_and_quarantine, write_tsv
 from quarry.sources.tables import read_table
 
@@ -22,6 +24,9 @@ DURATION_FLOOR = 0.0
 TOP_SONGS = 10
 QUANTILES = (0.5, 0.9, 0.99)
 QUANTILE_ACCURACY = 10_000
+SOUND_FIELDS = range(4, 165)
+CODE_FIELD = 166
+SIMILAR_SONGS = 5
 
 
 def _fields(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -105,6 +110,52 @@ def artist_song_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def song_sounds(lines: DataFrame) -> DataFrame:
+    """``(song, features)``: each song's code and its sound measures, scaled to mean 0 and deviation 1.
+
+    Only lines with a duration and a code count; the first line in byte order stands for a code. A measure
+    that is no finite number, or is the same for all songs, becomes 0.
+    """
+    split, fields = with_fields(lines, "line"), F.col("_fields")
+    code = field(fields, CODE_FIELD)
+    usable = (F.size(fields) >= MIN_SONG_FIELDS) & to_double(field(fields, 3)).isNotNull() & (code != "")
+    first = split.where(usable).groupBy(code.alias("song")).agg(F.min("line").alias("line"))
+    measures = F.transform(F.slice(F.split("line", ",", -1), SOUND_FIELDS.start + 1, len(SOUND_FIELDS)), to_double)
+    finite = F.transform(measures, lambda x: F.when(F.abs(x) < float("inf"), x))
+    songs = reliable_checkpoint(first.select("song", finite.alias("measures")))
+    values = songs.select(F.posexplode("measures").alias("i", "x")).groupBy("i")
+    found = {r.i: r for r in values.agg(F.avg("x").alias("mean"), F.stddev_pop("x").alias("deviation"), (F.min("x") < F.max("x")).alias("varies")).collect()}
+    scales = [(r.mean, r.deviation) if r is not None and r.varies else (0.0, None) for r in map(found.get, range(len(SOUND_FIELDS)))]
+    means, deviations = (F.array(*[F.lit(x).cast("double") for x in part]) for part in zip(*scales))
+    centred = F.zip_with("measures", means, lambda x, mean: x - mean)
+    return songs.select("song", F.zip_with(centred, deviations, lambda x, deviation: F.coalesce(x / deviation, F.lit(0.0))).alias("features"))
+
+
+def most_similar(songs: DataFrame, k: int = SIMILAR_SONGS) -> DataFrame:
+    """The ``k`` songs nearest to each of ``songs (song, features)``, nearest first.
+
+    Songs with the same features are searched as one point, of which ``k + 1`` names are enough for all.
+    """
+    songs = reliable_checkpoint(songs.withColumn("sound", F.struct(F.xxhash64("features").alias("a"), F.xxhash64(F.lit(1), "features").alias("b"))))
+    named = top_k_per_group(songs, ["sound"], [F.col("song")], k + 1)
+    points = named.groupBy("sound").agg(F.min("song").alias("node"), F.sort_array(F.collect_list("song")).alias("names"), F.min_by("features", "song").alias("features"))
+    points = reliable_checkpoint(points)
+    near = nearest_neighbours(points, k).select("node", F.inline("found"))
+    others = near.join(points.select(F.col("node").alias("other"), "names"), "other").select("node", "distance", F.explode("names").alias("similar"))
+    others = top_k_per_group(others, ["node"], [F.col("distance"), F.col("similar")], k)
+    others = others.groupBy("node").agg(F.sort_array(F.collect_list(F.struct("distance", "similar"))).alias("others"))
+    lists = points.select("sound", "node", "names").join(others, "node", "left")
+    copies = F.transform(F.array_remove("names", F.col("song")), lambda name: F.struct(F.lit(0.0).alias("distance"), name.alias("similar")))
+    best = F.slice(F.concat(copies, F.coalesce("others", F.array().cast("array<struct<distance: double, similar: string>>"))), 1, k)
+    ranked = songs.select("song", "sound").join(lists, "sound").select("song", F.posexplode(best).alias("at", "near"))
+    return ranked.select("song", (F.col("at") + 1).alias("rank"), "near.similar", "near.distance")
+
+
+def similar_songs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every song, the five others that sound most like it, to recommend them."""
+    return most_similar(song_sounds(read_table(spark, tables_dir, "song_lines")))
+
+
 def _bucketed_songs(spark: SparkSession, tables_dir: str) -> DataFrame:
     ok, _ = _durations(_fields(spark, tables_dir))
     return ok.where(~F.isnan("duration")).select(alpha_bucket("artist").alias("bucket"), "song", "artist", "duration")
