@@ -8,8 +8,9 @@ lists. Very common n-grams have the longest lists, which are therefore never rea
 Spark brings together the documents that can be similar. Small sets meet by their rarest n-grams, of
 which each has more than similar sets can differ in; so a phrase that many texts share brings nothing
 together. Larger sets are cut into more segments than similar sets can have differences, so similar
-sets agree in at least one whole segment; segments that hold only very common n-grams are left out
-where enough others remain. Documents with a rare n-gram or a segment in common form a group, and
+sets agree in a known number of whole segments; segments that hold only very common n-grams are left out
+where enough others remain. Sets that share fewer segments with all others together have no partner;
+so chance matches do not chain unrelated documents. Documents with a rare n-gram or a segment in common form a group, and
 each group is searched by one task, or in blocks if it is large.
 """
 
@@ -17,6 +18,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -62,8 +64,8 @@ def shingle_sets(column: pa.Array, gram: int) -> tuple[np.ndarray, np.ndarray]:
 class _Segments:
     """How finely sets are cut, by size: more segments than similar sets of that size can differ in.
 
-    A few more than needed are cut, as a segment without elements cannot show agreement. Pairs with a
-    set of up to ``short`` elements meet elsewhere.
+    A quarter more than needed are cut, as a segment without elements cannot show agreement, and so
+    that similar sets must agree in many. Pairs with a set of up to ``short`` elements meet elsewhere.
     """
 
     def __init__(self, percent: int, short: int):
@@ -72,10 +74,10 @@ class _Segments:
             top = max(top + 1, (top + 1) * 3 // 2)
             self.tops.append(top)
             self.differ.append(top * (100 - percent) // percent)
-            self.counts.append(self.differ[-1] + max(7, 64 - top))
+            self.counts.append(self.differ[-1] + max(7, 64 - top, self.differ[-1] // 4))
 
-    def keys(self, sets: np.ndarray, first: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """A key for each segment that has elements, and its row.
+    def keys(self, sets: np.ndarray, first: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """A key for each segment that has elements, its row, and how many keys a similar set shares at least.
 
         A set with more segments that hold an uncommon element than similar sets can differ in agrees
         with these in one such segment, and needs no others. ``common`` tells for each element.
@@ -83,7 +85,9 @@ class _Segments:
         sizes = np.diff(first)
         own = np.searchsorted(self.tops, sizes)
         smaller = np.searchsorted(self.tops, -(-sizes * self.percent // 100))
-        keys, rows = [], []
+        keys, rows, least = [], [], []
+        # Each element that only one of two sets has changes one segment at most.
+        most = sizes * (100 - self.percent) // self.percent
         for band, use in ((own, own > 0), (smaller, (smaller > 0) & (smaller < own))):
             row = np.repeat(np.flatnonzero(use), sizes[use])
             at = k.ranges(first[:-1][use], sizes[use])
@@ -99,7 +103,10 @@ class _Segments:
             start, total = start[kept], total[kept]
             keys.append(k.mix(total + k.mix(segment[start] * np.uint64(64) + band[row[start]].astype(np.uint64))))
             rows.append(row[start])
-        return (np.concatenate(keys), np.concatenate(rows)) if keys else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
+            least.append(np.maximum(np.bincount(row[start], minlength=len(sizes)) - most, 1)[row[start]])
+        if not keys:
+            return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        return np.concatenate(keys), np.concatenate(rows), np.concatenate(least)
 
 
 def divide_skip(sets: np.ndarray, first: np.ndarray, percent: int, label: np.ndarray) -> np.ndarray:
@@ -224,6 +231,25 @@ def _groups_by_rare_shingles(elements: DataFrame, percent: int) -> DataFrame:
     return spread_join(rare, met.drop("_sets"), "key").select("node", "group", "n").distinct()
 
 
+def _segment_links(keys: DataFrame, parts: int = 4) -> DataFrame:
+    """``(a, b)``: links between sets that may be similar, from ``keys (key, digest, least)``.
+
+    A set takes part if it shares at least ``least`` of its keys with others; similar sets do. Nearly
+    all keys belong to one set only, but all must be shuffled to tell. They are taken in ``parts``, so
+    that the disk holds the shuffle of one part at a time.
+    """
+
+    def met(rows: DataFrame) -> DataFrame:
+        heads = rows.groupBy(F.col("key").alias("_key")).agg(F.min("digest").alias("head"), F.max("digest").alias("_last")).where("head < _last").drop("_last")
+        return rows.join(heads, F.col("key") == F.col("_key")).drop("_key")
+
+    found = [saved(met(keys.where(F.pmod("key", F.lit(parts)) == part)).drop("head").distinct(), "shared-segments") for part in range(parts)]
+    shared = reduce(DataFrame.unionByName, found)
+    enough = shared.groupBy("digest", "least").agg(F.count(F.lit(1)).alias("_n")).where("_n >= least").select("digest", "least")
+    links = met(shared.join(enough, ["digest", "least"]).select("key", "digest"))
+    return links.where("digest > head").select(F.col("digest").alias("a"), F.col("head").alias("b")).distinct()
+
+
 def _links(texts: DataFrame, groups: DataFrame, gram: int, percent: int, block_rows: int, block_size: int = 6_000_000) -> DataFrame:
     """Each node linked with the smallest one of its component, for ``groups`` of ``(node, group, n)``.
 
@@ -279,25 +305,24 @@ def similar_documents(docs: DataFrame, gram: int = 5, percent: int = 80, block_r
         for batch in k.small_batches(batches):
             sets, first = shingle_sets(batch.column("text"), gram)
             node = batch.column("doc_id").cast(pa.int64())
-            keys, rows = segments.keys(sets, first, common.value[(sets >> np.uint64(64 - bits)).astype(np.int64)])
+            keys, rows, least = segments.keys(sets, first, common.value[(sets >> np.uint64(64 - bits)).astype(np.int64)])
             sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(k.mix(sets), dtype=np.uint64)])
             digest = (sums[first[1:]] - sums[first[:-1]]).view(np.int64)
-            yield pa.RecordBatch.from_arrays([node, pa.array(np.diff(first)), pa.array(digest), pa.nulls(len(node), pa.int64())], names)
-            yield pa.RecordBatch.from_arrays([node.take(pa.array(rows)), *(pa.nulls(len(rows), pa.int64()) for _ in range(2)), pa.array(keys.view(np.int64))], names)
+            yield pa.RecordBatch.from_arrays([node, pa.array(np.diff(first)), pa.array(digest), *(pa.nulls(len(node), pa.int64()) for _ in range(2))], names)
+            yield pa.RecordBatch.from_arrays([*(pa.nulls(len(rows), pa.int64()) for _ in range(2)), pa.array(digest[rows]), pa.array(keys.view(np.int64)), pa.array(least)], names)
             # A set similar to one of ``short`` elements can be larger by this much.
             size = np.diff(first)
             few = np.flatnonzero((size > 0) & (size * percent <= short * 100))
             row, own = pa.array(np.repeat(few, size[few])), sets[k.ranges(first[:-1][few], size[few])]
-            yield pa.RecordBatch.from_arrays([node.take(row), pa.array(size).take(row), pa.array(digest).take(row), pa.array(own.view(np.int64))], names)
+            yield pa.RecordBatch.from_arrays([node.take(row), pa.array(size).take(row), pa.array(digest).take(row), pa.array(own.view(np.int64)), pa.nulls(len(row), pa.int64())], names)
 
-    names = ["node", "n", "digest", "key"]
-    signed = saved(docs.select("doc_id", "text").mapInArrow(sign, "node long, n long, digest long, key long"), "shingle-segments")
-    sets, keys = signed.where("key is null").select("node", "n", "digest"), signed.where("key is not null and n is null").select("key", "node")
-    few = _groups_by_rare_shingles(signed.where("key is not null and n is not null"), percent)
+    names = ["node", "n", "digest", "key", "least"]
+    signed = saved(docs.select("doc_id", "text").mapInArrow(sign, "node long, n long, digest long, key long, least long"), "shingle-segments")
+    sets, keys = signed.where("key is null").select("node", "n", "digest"), signed.where("least is not null").select("key", "digest", "least")
+    few = _groups_by_rare_shingles(signed.where("key is not null and least is null").drop("least"), percent)
     equal = sets.where("n > 0").groupBy(F.col("n").alias("_n"), F.col("digest").alias("_digest")).agg(F.min("node").alias("_first"))
-    heads = keys.groupBy(F.col("key").alias("_key")).agg(F.min("node").alias("b"), F.max("node").alias("_last")).where("b < _last").drop("_last")
-    near = keys.join(heads, F.col("key") == F.col("_key")).where("node > b").select(F.col("node").alias("a"), "b").distinct()
-    groups = components(near).withColumnRenamed("component", "group").join(equal.select(F.col("_first").alias("node"), F.col("_n").alias("n")), "node").select("node", "group", "n").unionByName(few)
+    chained = components(_segment_links(keys)).select(F.col("node").alias("_digest"), F.col("component").alias("group"))
+    groups = chained.join(equal, "_digest").select(F.col("_first").alias("node"), "group", F.col("_n").alias("n")).unionByName(few)
     texts = docs.select(F.col("doc_id").alias("node"), "text")
     links = saved(_links(texts, groups, gram, percent, block_rows), "similar-documents")
     smallest = links.groupBy(F.col("a").alias("_a")).agg(F.min("b").alias("_b"))

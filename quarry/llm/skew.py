@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.llm.storage import freed_shuffles
+
 
 def spread_join(rows: DataFrame, table: DataFrame, key: str, share: int = 500, least: int = 1000) -> DataFrame:
     """Inner join of ``rows`` with a ``table`` that has one row per ``key``.
@@ -13,9 +15,10 @@ def spread_join(rows: DataFrame, table: DataFrame, key: str, share: int = 500, l
     than ``share`` of them, so their part of the table is broadcast and their rows stay where they
     are. ``rows`` is read several times: save it first if it is costly.
     """
-    counted = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    often = max(least, rows.count() // share)
-    hot = [r[0] for r in counted.where((F.col("_n") > often) & F.col(key).isNotNull()).select(key).collect()]
+    with freed_shuffles(rows.sparkSession):
+        counted = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+        often = max(least, rows.count() // share)
+        hot = [r[0] for r in counted.where((F.col("_n") > often) & F.col(key).isNotNull()).select(key).collect()]
     if not hot:
         return rows.join(table, key)
     is_hot = F.col(key).isin(hot)

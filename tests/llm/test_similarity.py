@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -177,6 +178,34 @@ def test_unrelated_documents_with_a_common_phrase_are_not_compared(spark, monkey
     assert found == {5000} and sum(searched) < 300
 
 
+def test_chains_of_quotes_are_not_one_group(spark, monkeypatch):
+    rng, searched, real = random.Random(6), [], shingle_join._search
+    monkeypatch.setattr(shingle_join, "_search", lambda rows, *rest: searched.append(rows.count()) or real(rows, *rest))
+    words = lambda n: [str(rng.randrange(10**6)) for _ in range(n)]
+    quotes = [words(30) for _ in range(301)]
+    rows = [(i, " ".join(quotes[i] + words(90) + quotes[i + 1]), None, None, None) for i in range(300)]
+    rows.append((5000, rows[0][1] + " more", None, None, None))
+    found = {r.doc_id for r in similar_documents(frame(spark, rows)).collect() if r.component_id != r.doc_id}
+    assert found == {5000} and sum(searched) < 30
+
+
+def _items(found) -> list:
+    """The elements of a Scala sequence."""
+    return [found.apply(i) for i in range(found.size())]
+
+
+def test_written_tables_leave_no_shuffle_files(spark):
+    files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    names = lambda: {f.getName() for f in _items(files.getAllFiles()) if f.getName().startswith("shuffle_")}
+    before = names()
+    saved(spark.range(1000).repartition(3), "numbers")
+    end = time.time() + 10
+    while (left := names() - before) and time.time() < end:
+        time.sleep(0.1)
+    assert not left
+    assert spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled") == "false"
+
+
 @pytest.mark.parametrize("options", [{}, {"block_items": 2}], ids=["one block", "several"])
 def test_items_with_repeated_or_missing_ids(spark, options):
     prose = lambda word: " ".join(f"{word}{i}" for i in range(20))
