@@ -114,6 +114,9 @@ def test_a_passage_in_many_documents_is_not_one_group(spark, monkeypatch):
     assert {r.doc_id: tuple(r)[1:] for r in found} == without_repeats(rows, 400)
     sorted_together = tables["zone-parts"].where("bytes is not null").groupBy("route").count()
     assert sorted_together.where("count > 20").isEmpty()
+    # Nor does each of the up to 201 strings of a zone become a row.
+    zones = tables["text-zones"].count()
+    assert tables["zone-parts"].count() <= zones
 
 
 def test_repeats_of_an_empty_table_and_of_repeated_rows(spark):
